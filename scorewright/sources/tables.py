@@ -32,3 +32,27 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Table ``name`` of ``data_dir`` as a file stream with its declared schema.
+
+    A table stored as a folder of Parquet files is streamed file by file as
+    files land in it; a table stored as one file is streamed from its parent
+    folder with a filter on the file name.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -9,7 +9,6 @@ configured does the library choose a temporary one, as tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -58,12 +57,5 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
