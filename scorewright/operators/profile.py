@@ -343,32 +343,35 @@ def correlation_variables(raw: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair over pairwise-complete rows, in one pass.
 
-    r is null with fewer than two complete rows or a constant variable; the
-    diagonal is 1 or null.
+    Each row becomes one narrow (pair, a, b) row per unordered pair inside the
+    map task, and one aggregation with four co-moment functions per pair runs
+    on it; r is null with fewer than two complete rows or a constant
+    variable, and the diagonal is 1 or null.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for i, (a, b) in enumerate(pairs):
-        ya, xb = F.col(a), F.col(b)
-        aggs += [
-            F.regr_count(ya, xb).alias(f"n{i}"),
-            F.regr_sxy(ya, xb).alias(f"sxy{i}"),
-            F.regr_sxx(ya, xb).alias(f"sbb{i}"),
-            F.regr_syy(ya, xb).alias(f"saa{i}"),
-        ]
-    row = df.agg(*aggs)
-    items = []
-    for i, (a, b) in enumerate(pairs):
-        n, sxy, sbb, saa = F.col(f"n{i}"), F.col(f"sxy{i}"), F.col(f"sbb{i}"), F.col(f"saa{i}")
-        ok = (n >= 2) & (sbb > 0) & (saa > 0)
-        if a == b:
-            r = F.when(ok, F.lit(1.0))
-        else:
-            r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(saa * sbb))))
-        items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            items.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return row.select(F.explode(F.array(*items)).alias("c")).select("c.col_a", "c.col_b", F.col("c.r").cast("double").alias("r"))
+    items = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("ya"), F.col(b).alias("xb"))
+        for a, b in pairs
+    ]
+    moments = (
+        df.select(F.explode(F.array(*items)).alias("v"))
+        .select("v.*")
+        .groupBy("col_a", "col_b")
+        .agg(
+            F.regr_count("ya", "xb").alias("n"),
+            F.regr_sxy("ya", "xb").alias("sxy"),
+            F.regr_syy("ya", "xb").alias("saa"),
+            F.regr_sxx("ya", "xb").alias("sbb"),
+        )
+    )
+    ok = (F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0)
+    r = F.when(ok & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
+        ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("saa") * F.col("sbb"))))
+    )
+    same = F.struct(F.col("col_a"), F.col("col_b"), r.alias("r"))
+    swapped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.alias("r"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(same)).otherwise(F.array(same, swapped))
+    return moments.select(F.explode(both).alias("m")).select("m.col_a", "m.col_b", F.col("m.r").cast("double").alias("r"))
 
 
 def top_correlations(matrix: DataFrame, k: int = 10) -> DataFrame:
