@@ -46,13 +46,8 @@ REJECTS = T.StructType(
 
 def score_batch(batch: DataFrame, state: FrozenState, out_dir: str, batch_id: int) -> None:
     """Validate one micro-batch, write its rejects and its scores."""
-    spark = batch.sparkSession
     checked_path = sinks.batch_path(f"{out_dir}/checked", batch_id)
-    requests.validate(batch).write.mode("overwrite").partitionBy("valid").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    if "valid" not in checked.columns:
-        return
-    checked = checked.withColumn("valid", F.col("valid").cast("boolean"))
+    checked = workspace.write_and_read(requests.validate(batch), checked_path, ["valid"])
     rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "reason", "body")
     sinks.write_batch(rejected, f"{out_dir}/rejected", batch_id)
     flat = requests.flatten(checked.where(F.col("valid")))
