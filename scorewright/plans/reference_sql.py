@@ -523,6 +523,141 @@ LOG_VALUE = """SELECT row_seq,
        CASE WHEN value IS NOT NULL AND NOT isnan(value) AND abs(value) > 0 THEN ln(1 + abs(value)) END AS log_value
 FROM raw_transactions"""
 
+# Request elements: (JSON field, feed column, JSON kind).
+_REQUEST_FIELDS = [
+    ("TransactionId", "transaction_id", "string"),
+    ("BatchId", "batch_id", "string"),
+    ("AccountId", "account_id", "string"),
+    ("SubscriptionId", "subscription_id", "string"),
+    ("CustomerId", "customer_id", "string"),
+    ("CurrencyCode", "currency_code", "string"),
+    ("CountryCode", "country_code", "integer"),
+    ("ProviderId", "provider_id", "integer"),
+    ("ProductId", "product_id", "string"),
+    ("ProductCategory", "product_category", "string"),
+    ("ChannelId", "channel_id", "integer"),
+    ("Amount", "amount", "number"),
+    ("Value", "value", "number"),
+    ("TransactionStartTime", "transaction_start_time", "string"),
+    ("PricingStrategy", "pricing_strategy", "integer"),
+    ("FraudResult", "fraud_result", "integer"),
+]
+
+
+def _type_ok(field: str, kind: str) -> str:
+    t = f"json_type(el, '$.{field}')"
+    if kind == "string":
+        return f"{t} = 'VARCHAR'"
+    if kind == "integer":
+        return (
+            f"({t} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(el, '$.{field}') AS BIGINT) "
+            f"BETWEEN -2147483648 AND 2147483647)"
+        )
+    return f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+_ELEMENT_TIME = _PARSED_TIME.replace("transaction_start_time", "json_extract_string(el, '$.TransactionStartTime')")
+
+_CHECKED = f"""d AS (
+  SELECT request_id, min(received_at) AS received_at, any_value(body) AS body
+  FROM score_requests GROUP BY request_id
+),
+p AS (
+  SELECT request_id, received_at, body, json_valid(body) AS ok_json,
+         CASE WHEN json_valid(body) AND json_type(body, '$.transactions') = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.transactions') AS BIGINT) END AS n
+  FROM d
+),
+idx AS (SELECT request_id, unnest(range(n)) AS i FROM p WHERE n > 0),
+el AS (
+  SELECT idx.request_id, CAST(idx.i AS INTEGER) AS position,
+         json_extract(p.body, '$.transactions[' || idx.i || ']') AS el
+  FROM idx JOIN p USING (request_id)
+),
+codes AS (
+  SELECT request_id, position, el,
+         CASE WHEN {' OR '.join(f"json_type(el, '$.{f}') IS NULL" for f, _, _ in _REQUEST_FIELDS)} THEN 4
+              WHEN {' OR '.join(f"json_type(el, '$.{f}') = 'NULL'" for f, _, _ in _REQUEST_FIELDS)} THEN 5
+              WHEN NOT ({' AND '.join(_type_ok(f, k) for f, _, k in _REQUEST_FIELDS)}) THEN 6
+              WHEN ({_ELEMENT_TIME}) IS NULL THEN 7
+              ELSE 99 END AS code
+  FROM el
+),
+worst AS (SELECT request_id, min(code) AS code FROM codes GROUP BY request_id),
+checked AS (
+  SELECT p.request_id, p.received_at,
+         CASE WHEN NOT p.ok_json THEN 1 WHEN p.n IS NULL THEN 2 WHEN p.n = 0 THEN 3 ELSE w.code END AS code,
+         CAST(p.n AS INTEGER) AS n_transactions
+  FROM p LEFT JOIN worst w USING (request_id)
+)"""
+
+_REASON = """CASE code WHEN 1 THEN 'malformed_json' WHEN 2 THEN 'no_transactions' WHEN 3 THEN 'empty_transactions'
+        WHEN 4 THEN 'missing_field' WHEN 5 THEN 'null_field' WHEN 6 THEN 'bad_type' WHEN 7 THEN 'bad_time' END"""
+
+VALIDATE_REQUESTS = f"""WITH {_CHECKED}
+SELECT request_id, received_at {_UTC} AS received_at, code = 99 AS valid,
+       {_REASON} AS reason, n_transactions
+FROM checked"""
+
+REQUEST_REJECTION_SUMMARY = f"""WITH {_CHECKED}
+SELECT CAST(received_at {_UTC} AS DATE) AS received_date,
+       CASE WHEN code = 99 THEN 'valid' ELSE {_REASON} END AS outcome,
+       count(*) AS requests, CAST(sum(coalesce(n_transactions, 0)) AS BIGINT) AS transactions
+FROM checked GROUP BY 1, 2"""
+
+
+def _typed(field: str, column: str, kind: str) -> str:
+    if column == "transaction_start_time":
+        return f"({_ELEMENT_TIME}) AS event_ts"
+    if kind == "string":
+        return f"json_extract_string(el, '$.{field}') AS {column}"
+    if kind == "integer":
+        return f"CAST(json_extract(el, '$.{field}') AS INTEGER) AS {column}"
+    return f"CAST(json_extract(el, '$.{field}') AS DOUBLE) AS {column}"
+
+
+_FLAT = f"""{_CHECKED},
+flat AS (
+  SELECT c.request_id, c.position, {', '.join(_typed(f, col, k) for f, col, k in _REQUEST_FIELDS)}
+  FROM codes c JOIN checked k USING (request_id) WHERE k.code = 99
+)"""
+
+FLATTEN_REQUESTS = f"""WITH {_FLAT}
+SELECT request_id, position, {', '.join(col if col != 'transaction_start_time' else f'event_ts {_UTC} AS transaction_start_time' for _, col, _ in _REQUEST_FIELDS)}
+FROM flat"""
+
+# Per (request, customer) groups reuse the customer feature SQL through a joint key.
+_REQUEST_CLEAN = f"""{_FLAT},
+clean AS (
+  SELECT position AS row_seq, transaction_id, batch_id, account_id, subscription_id,
+         request_id || chr(31) || customer_id AS customer_id, currency_code, country_code, provider_id,
+         product_id, product_category, channel_id, amount, abs(amount) AS value, event_ts,
+         epoch_us(event_ts) AS us, pricing_strategy, fraud_result, NULL::TIMESTAMPTZ AS loaded_at
+  FROM flat
+)"""
+
+SCORE_REQUESTS_BATCH = f"""WITH {_REQUEST_CLEAN}, {_SCORED}
+SELECT split_part(customer_id, chr(31), 1) AS request_id, split_part(customer_id, chr(31), 2) AS customer_id,
+       risk_probability, credit_score, risk_category
+FROM scored"""
+
+LATEST_REQUEST_SCORES = f"""WITH {_REQUEST_CLEAN}, {_SCORED},
+s AS (
+  SELECT split_part(scored.customer_id, chr(31), 1) AS request_id,
+         split_part(scored.customer_id, chr(31), 2) AS customer_id,
+         risk_probability, credit_score, risk_category
+  FROM scored
+),
+a AS (SELECT s.*, k.received_at FROM s JOIN checked k USING (request_id))
+SELECT customer_id, arg_max(request_id, (received_at, request_id)) AS request_id,
+       arg_max(received_at, (received_at, request_id)) {_UTC} AS received_at,
+       arg_max(risk_probability, (received_at, request_id)) AS risk_probability,
+       arg_max(credit_score, (received_at, request_id)) AS credit_score,
+       arg_max(risk_category, (received_at, request_id)) AS risk_category
+FROM a GROUP BY customer_id"""
+
+SCORE_REQUEST_STREAM = SCORE_REQUESTS_BATCH
+
 STREAMING_CUSTOMER_RFM = CUSTOMER_RFM
 STREAMING_DAILY_VOLUME = DAILY_VOLUME
 
@@ -571,6 +706,12 @@ BY_QUERY = {
     "preview_rows": PREVIEW_ROWS,
     "calendar_labels": CALENDAR_LABELS,
     "log_value": LOG_VALUE,
+    "validate_requests": VALIDATE_REQUESTS,
+    "request_rejection_summary": REQUEST_REJECTION_SUMMARY,
+    "flatten_requests": FLATTEN_REQUESTS,
+    "score_requests_batch": SCORE_REQUESTS_BATCH,
+    "latest_request_scores": LATEST_REQUEST_SCORES,
+    "score_request_stream": SCORE_REQUEST_STREAM,
     "streaming_customer_rfm": STREAMING_CUSTOMER_RFM,
     "streaming_daily_volume": STREAMING_DAILY_VOLUME,
 }

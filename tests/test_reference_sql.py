@@ -8,10 +8,10 @@ from __future__ import annotations
 import pytest
 
 from scorewright.plans import customer_jobs, profile_jobs, reference_sql, request_jobs, scoring_jobs
-from scorewright.streaming import feed_stream
+from scorewright.streaming import feed_stream, request_stream
 from tests.oracle import assert_same, run_sql
 
-MODULES = [customer_jobs, scoring_jobs, profile_jobs, request_jobs, feed_stream]
+MODULES = [customer_jobs, scoring_jobs, profile_jobs, request_jobs, feed_stream, request_stream]
 
 
 def job(name: str):
