@@ -1,10 +1,15 @@
-"""Scoring requests: deduplication, validation and flattening.
+"""Scoring requests: validation, flattening and retry handling.
 
 A request body is JSON text ``{"transactions": [ ... ]}`` whose elements
-carry the 16 feed fields in CamelCase. Bodies are parsed once into Spark's
-VARIANT type, which keeps JSON types, so a missing field, a JSON null and a
-wrongly typed value can be told apart without any Python code. One bad
-element rejects the whole request.
+carry the 16 feed fields in CamelCase. Bodies are parsed into Spark's VARIANT
+type, which keeps JSON types, so a missing field, a JSON null and a wrongly
+typed value can be told apart without any Python code. One bad element
+rejects the whole request.
+
+A retry repeats a request id with the same body. Bodies are large (up to a
+megabyte), so they are never shuffled to find copies: each arrival gets a
+``copy_id`` in the scan, is validated and rolled up on its own inside the
+map task, and only the small per-request results are deduplicated.
 """
 
 from __future__ import annotations
@@ -32,13 +37,40 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id at its earliest arrival (copies share one body)."""
-    return requests.groupBy("request_id").agg(
-        F.min("received_at").alias("received_at"), F.any_value("body").alias("body")
+def with_copy_id(requests: DataFrame) -> DataFrame:
+    """Tags every arrival with an id unique within the run (assigned in the scan)."""
+    return requests.withColumn("copy_id", F.monotonically_increasing_id())
+
+
+def outcomes(checked: DataFrame) -> DataFrame:
+    """One row per request_id: earliest arrival and its (shared) validation result."""
+    return checked.groupBy("request_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.bool_and("valid").alias("valid"),
+        F.max("reason").alias("reason"),
+        F.max("n_transactions").alias("n_transactions"),
     )
 
 
+def quarantine(checked: DataFrame) -> DataFrame:
+    """Rejected requests, one row each, with reason and body."""
+    return (
+        checked.where(~F.col("valid"))
+        .groupBy("request_id")
+        .agg(
+            F.min("received_at").alias("received_at"),
+            F.max("reason").alias("reason"),
+            F.any_value("body").alias("body"),
+        )
+    )
+
+
+def one_per_request(scored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per-copy results reduced to one row per ``keys`` (copies score alike)."""
+    pick = F.min_by(F.struct(*values), F.col("copy_id"))
+    return scored.groupBy(*keys).agg(pick.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
 def _field(e: Column, name: str) -> Column:
     return F.variant_get(e, f"$.{name}", "variant")
 
@@ -106,11 +138,11 @@ def validate(requests: DataFrame) -> DataFrame:
     )
     names = F.array(*[F.lit(r) for r in REASONS])
     valid = F.col("_code") == _OK
+    passthrough = [c for c in requests.columns if c not in ("body",)]
     return (
         with_elems.withColumn("_code", code)
         .select(
-            "request_id",
-            "received_at",
+            *passthrough,
             valid.alias("valid"),
             F.when(~valid, F.element_at(names, F.col("_code"))).alias("reason"),
             F.when(F.col("_e").isNotNull(), F.size("_e")).cast("int").alias("n_transactions"),

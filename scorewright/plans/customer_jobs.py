@@ -41,8 +41,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     annotated = cleaning.with_outcome(raw_transactions(spark, data_dir)).withColumn(
         "outcome", F.when(F.col("drop_reason").isNull(), "clean").otherwise("quarantine")
     )
-    annotated.drop("time_status").write.mode("overwrite").partitionBy("outcome").parquet(out)
-    written = spark.read.parquet(out)
+    written = workspace.write_and_read(annotated.drop("time_status"), out, ["outcome"])
     return cleaning.clean_from_outcome(written.where(F.col("outcome") == "clean"))
 
 
@@ -85,10 +84,15 @@ def last_vs_latest_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row widened with its customer's amount statistics.
 
-    The aggregator customer's rows are spread over salt buckets for the join.
+    The per-customer statistics are written once (a table 1/28 the size of
+    the feed) and read back, so the feed is scanned twice in all: once for
+    the statistics and once for the rows. The aggregator customer's rows are
+    spread over salt buckets for the join.
     """
+    out = workspace.run_dir(spark, "attach_customer_stats")
     clean = clean_feed(spark, data_dir)
     stats = customers.amount_stats(customers.customer_rollup(clean))
+    stats = workspace.write_and_read(stats, f"{out}/customer_stats")
     rows = clean.select("row_seq", KEY, *customers.kept_time_parts(prefix=""))
     joined = joins.attach_per_key(rows, stats, KEY, "transaction_count", "row_seq")
     return joined.select(

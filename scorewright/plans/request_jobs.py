@@ -1,9 +1,10 @@
 """Batch jobs over the table of scoring requests.
 
-Requests are deduplicated by ``request_id`` once (one shuffle of the bodies),
-validated and flattened in the map tasks, and each (request, customer) is
-rolled up from its own elements. All elements of a request sit in one
-partition after the dedup, so the rollup's aggregation needs no new shuffle.
+Every arrival is validated and flattened in the map task that reads it; the
+large bodies are never shuffled. A (request copy, customer) rollup has all
+its elements in one input row, so its aggregation collapses on the map side,
+and retried copies are reduced to one result per request only at the end,
+on small rows.
 """
 
 from __future__ import annotations
@@ -20,54 +21,53 @@ from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import score_requests
 
 KEYS = ["request_id", "customer_id"]
+SCORES = ["risk_probability", "credit_score", "risk_category"]
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate(requests.distinct_requests(score_requests(spark, data_dir)))
+    """Every arrival with its validation result and typed elements."""
+    return requests.validate(requests.with_copy_id(score_requests(spark, data_dir)))
 
 
 def validation_result(checked: DataFrame) -> DataFrame:
-    return checked.select("request_id", "received_at", "valid", "reason", "n_transactions")
+    return requests.outcomes(checked).select("request_id", "received_at", "valid", "reason", "n_transactions")
 
 
 def write_checked(checked: DataFrame, path: str) -> DataFrame:
-    """Write validated requests partitioned by ``valid``; read them back.
-
-    The ``valid=false`` partition is the quarantine: each rejected request with
-    its reason and body. The ``valid=true`` partition holds typed elements.
-    """
+    """Write validated arrivals partitioned by ``valid``; read them back."""
     return workspace.write_and_read(checked, path, ["valid"])
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid / rejected per distinct request; rejects land in the quarantine partition."""
+    """Valid / rejected per distinct request; rejects written to a quarantine table."""
     out = workspace.run_dir(spark, "validate_requests")
     checked = write_checked(checked_requests(spark, data_dir), f"{out}/requests_checked")
+    requests.quarantine(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
     return validation_result(checked)
 
 
 def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed element rows of each valid request, once per request_id."""
     valid = checked_requests(spark, data_dir).where(F.col("valid"))
-    return requests.flatten(valid)
+    flat = requests.flatten(valid, keep=("request_id", "copy_id"))
+    return flat.dropDuplicates(["request_id", "position"]).drop("copy_id")
 
 
-def score_checked(checked: DataFrame, state: FrozenState, keys: list[str] = KEYS) -> DataFrame:
-    """Scores per (request, customer) from validated requests.
-
-    ``keys`` may add columns that depend on the request alone (its arrival).
-    """
-    request_cols = tuple(k for k in keys if k != "customer_id")
-    flat = requests.flatten(checked.where(F.col("valid")), keep=request_cols)
-    rows = requests.as_clean_rows(flat)
-    matrix = features.apply_feature_state(rows, state, keys=keys, order_col="position")
-    return features.score(matrix, state.weights, keys)
+def score_checked(checked: DataFrame, state: FrozenState) -> DataFrame:
+    """Scores per (request, customer) from validated arrivals, one row per pair."""
+    flat = requests.flatten(checked.where(F.col("valid")), keep=("request_id", "copy_id"))
+    group = ["request_id", "copy_id", "customer_id"]
+    matrix = features.apply_feature_state(requests.as_clean_rows(flat), state, keys=group, order_col="position")
+    scored = features.score(matrix, state.weights, group)
+    return requests.one_per_request(scored, KEYS, SCORES)
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score stored requests in one run; rejected requests are kept apart."""
+    """Score stored requests in one run; rejected requests go to their own table."""
     state = load_frozen_state(spark, data_dir, weights=True)
     out = workspace.run_dir(spark, "score_requests_batch")
     checked = write_checked(checked_requests(spark, data_dir), f"{out}/requests_checked")
+    requests.quarantine(checked).write.mode("overwrite").parquet(f"{out}/rejected")
     return workspace.write_and_read(score_checked(checked, state), f"{out}/scores")
 
 
@@ -118,9 +118,10 @@ def latest_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     a replay of requests already applied changes no row.
     """
     state = load_frozen_state(spark, data_dir, weights=True)
-    checked = checked_requests(spark, data_dir)
-    scored = score_checked(checked, state, ["request_id", "received_at", "customer_id"])
-    updates = scored.select(
+    out = workspace.run_dir(spark, "latest_request_scores")
+    checked = write_checked(checked_requests(spark, data_dir), f"{out}/requests_checked")
+    arrivals = requests.outcomes(checked).where(F.col("valid")).select("request_id", "received_at")
+    updates = score_checked(checked, state).join(arrivals, "request_id").select(
         "customer_id", "request_id", "received_at", "risk_probability", "credit_score", "risk_category"
     )
     root = _latest_table_root(spark, data_dir)

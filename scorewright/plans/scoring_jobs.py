@@ -39,7 +39,9 @@ def assign_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen segment's label on every clean row (hot customers salted)."""
     state = load_frozen_state(spark, data_dir, woe=False)
+    out = workspace.run_dir(spark, "proxy_risk_label")
     labels = _frozen_customers(spark, data_dir, state).select(KEY, "frequency", "is_high_risk")
+    labels = workspace.write_and_read(labels, f"{out}/customer_labels")
     rows = clean_feed(spark, data_dir).select("row_seq", KEY)
     joined = joins.attach_per_key(rows, labels, KEY, "frequency", "row_seq")
     return joined.select("row_seq", KEY, "is_high_risk")

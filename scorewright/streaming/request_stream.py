@@ -13,17 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewright import workspace
-from scorewright.operators import features, requests
+from scorewright.operators import requests
+from scorewright.plans import request_jobs
 from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import stream_table
 from scorewright.streaming import sinks
 
-KEYS = ["request_id", "customer_id"]
-
 SCORES = T.StructType(
     [
         T.StructField("request_id", T.StringType()),
@@ -47,12 +45,9 @@ REJECTS = T.StructType(
 def score_batch(batch: DataFrame, state: FrozenState, out_dir: str, batch_id: int) -> None:
     """Validate one micro-batch, write its rejects and its scores."""
     checked_path = sinks.batch_path(f"{out_dir}/checked", batch_id)
-    checked = workspace.write_and_read(requests.validate(batch), checked_path, ["valid"])
-    rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "reason", "body")
-    sinks.write_batch(rejected, f"{out_dir}/rejected", batch_id)
-    flat = requests.flatten(checked.where(F.col("valid")))
-    matrix = features.apply_feature_state(requests.as_clean_rows(flat), state, keys=KEYS, order_col="position")
-    sinks.write_batch(features.score(matrix, state.weights, KEYS), f"{out_dir}/scores", batch_id)
+    checked = workspace.write_and_read(requests.validate(requests.with_copy_id(batch)), checked_path, ["valid"])
+    sinks.write_batch(requests.quarantine(checked), f"{out_dir}/rejected", batch_id)
+    sinks.write_batch(request_jobs.score_checked(checked, state), f"{out_dir}/scores", batch_id)
 
 
 def start_request_scoring(

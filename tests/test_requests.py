@@ -81,7 +81,8 @@ def request_table(spark):
 
 
 def test_reasons(request_table):
-    got = {r.request_id: r for r in requests.validate(requests.distinct_requests(request_table)).collect()}
+    checked = requests.validate(requests.with_copy_id(request_table))
+    got = {r.request_id: r for r in requests.outcomes(checked).collect()}
     assert len(got) == len(CASES)
     for rid, _, reason, n in CASES:
         assert got[rid].reason == reason, rid
@@ -91,9 +92,10 @@ def test_reasons(request_table):
 
 
 def test_flatten_keeps_position_types_and_text(request_table):
-    checked = requests.validate(requests.distinct_requests(request_table))
+    checked = requests.validate(requests.with_copy_id(request_table))
     flat = requests.flatten(checked.where("valid")).where(F.col("request_id") == "ok").orderBy("position").collect()
-    assert [r.position for r in flat] == [0, 1]
+    assert [r.position for r in flat] == [0, 0, 1, 1]
+    flat = flat[::2]
     assert [r.customer_id for r in flat] == ["CU1", "CU2"]
     assert flat[0].amount == -1000.5 and flat[0].value == 1000.5 and flat[0].country_code == 255
     assert flat[0].transaction_start_time == dt.datetime(2025, 3, 4, 7, 11, 12)
@@ -121,12 +123,21 @@ def test_request_scores_match_feed_scoring(spark, mid_dir):
         for r in rows
     ]
     reqs = spark.createDataFrame([("one", T0, body(*elems))], SCORE_REQUESTS)
-    scored = request_jobs.score_checked(requests.validate(requests.distinct_requests(reqs)), state).first()
+    scored = request_jobs.score_checked(requests.validate(requests.with_copy_id(reqs)), state).first()
     expected = feed_scores.where(F.col("customer_id") == customer).first()
     assert scored.risk_probability == pytest.approx(expected.risk_probability, rel=1e-9)
     assert scored.credit_score == expected.credit_score
 
 
+def test_retried_copies_score_once(spark, request_table, mid_dir):
+    state = load_frozen_state(spark, mid_dir, weights=True)
+    scored = request_jobs.score_checked(requests.validate(requests.with_copy_id(request_table)), state)
+    pairs = [(r.request_id, r.customer_id) for r in scored.collect()]
+    assert sorted(pairs) == sorted([("ok", "CU1"), ("ok", "CU2"), ("extra-field", "CU1")])
+    quarantined = requests.quarantine(requests.validate(requests.with_copy_id(request_table)))
+    assert quarantined.count() == sum(1 for _, _, reason, _ in CASES if reason)
+
+
 def test_one_score_per_request_and_customer(spark, mid_dir):
     scored = request_jobs.score_requests_batch(spark, mid_dir)
     assert scored.count() == scored.select("request_id", "customer_id").distinct().count()
