@@ -71,70 +71,69 @@ def one_per_request(scored: DataFrame, keys: list[str], values: list[str]) -> Da
     return scored.groupBy(*keys).agg(pick.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def _field(e: Column, name: str) -> Column:
-    return F.variant_get(e, f"$.{name}", "variant")
+def _fields(e: Column) -> Column:
+    """Each of the 16 fields of one element as a variant (null when absent), looked up once."""
+    return F.struct(*[F.variant_get(e, f"$.{name}", "variant").alias(name) for name, _, _ in REQUEST_FIELDS])
 
 
-def _type_ok(e: Column, name: str, kind: str) -> Column:
-    t = F.schema_of_variant(_field(e, name))
+def _type_ok(v: Column, kind: str) -> Column:
+    t = F.schema_of_variant(v)
     if kind == "string":
         return t == "STRING"
     if kind == "integer":
-        typed = F.try_variant_get(e, f"$.{name}", "int")
-        return t.isin(*_INTEGER_TYPES) & typed.isNotNull()
+        return t.isin(*_INTEGER_TYPES) & F.try_variant_get(v, "$", "int").isNotNull()
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _element_code(e: Column) -> Column:
-    """Smallest reason code that applies to one element (99 when valid)."""
+def _checked_element(f: Column) -> Column:
+    """Reason code (99 when valid) and typed values of one element's field struct."""
     missing = F.lit(False)
     nulls = F.lit(False)
     bad_type = F.lit(False)
     for name, _, kind in REQUEST_FIELDS:
-        v = _field(e, name)
+        v = f.getField(name)
         missing = missing | v.isNull()
         nulls = nulls | F.is_variant_null(v)
-        bad_type = bad_type | ~_type_ok(e, name, kind)
-    when_time = parse_event_time(F.variant_get(e, "$.TransactionStartTime", "string"))
-    return (
+        bad_type = bad_type | ~_type_ok(v, kind)
+    when_time = parse_event_time(F.try_variant_get(f.getField("TransactionStartTime"), "$", "string"))
+    code = (
         F.when(missing, F.lit(_CODE["missing_field"]))
         .when(nulls, F.lit(_CODE["null_field"]))
         .when(bad_type, F.lit(_CODE["bad_type"]))
         .when(when_time.isNull(), F.lit(_CODE["bad_time"]))
         .otherwise(F.lit(_OK))
     )
-
-
-def _typed(e: Column) -> Column:
-    """One element as a struct of typed feed columns (time parsed to UTC)."""
-    cols = []
+    typed = []
     for name, column, kind in REQUEST_FIELDS:
+        v = f.getField(name)
         if column == "transaction_start_time":
-            cols.append(parse_event_time(F.variant_get(e, f"$.{name}", "string")).alias(column))
+            typed.append(when_time.alias(column))
         elif kind == "string":
-            cols.append(F.variant_get(e, f"$.{name}", "string").alias(column))
+            typed.append(F.try_variant_get(v, "$", "string").alias(column))
         elif kind == "integer":
-            cols.append(F.variant_get(e, f"$.{name}", "int").alias(column))
+            typed.append(F.try_variant_get(v, "$", "int").alias(column))
         else:
-            cols.append(F.variant_get(e, f"$.{name}", "double").alias(column))
-    return F.struct(*cols)
+            typed.append(F.try_variant_get(v, "$", "double").alias(column))
+    return F.struct(code.alias("code"), F.struct(*typed).alias("t"))
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """Adds ``valid``, ``reason``, ``n_transactions`` and typed ``transactions``.
 
     ``transactions`` is an array of typed element structs for valid requests
-    and null otherwise; ``body`` is kept only for rejected requests.
+    and null otherwise; ``body`` is kept only for rejected requests. Each
+    element's fields are looked up once; the checks and the typed values are
+    derived from that lookup.
     """
     parsed = requests.withColumn("_v", F.try_parse_json(F.col("body")))
     elements = F.try_variant_get(F.col("_v"), "$.transactions", "array<variant>")
-    with_elems = parsed.withColumn("_e", elements)
-    worst = F.array_min(F.transform(F.col("_e"), _element_code))
+    checked = F.transform(F.transform(elements, _fields), _checked_element)
+    with_elems = parsed.withColumn("_c", checked)
     code = (
         F.when(F.col("_v").isNull(), F.lit(_CODE["malformed_json"]))
-        .when(F.col("_e").isNull(), F.lit(_CODE["no_transactions"]))
-        .when(F.size("_e") == 0, F.lit(_CODE["empty_transactions"]))
-        .otherwise(worst)
+        .when(F.col("_c").isNull(), F.lit(_CODE["no_transactions"]))
+        .when(F.size("_c") == 0, F.lit(_CODE["empty_transactions"]))
+        .otherwise(F.array_min(F.col("_c.code")))
     )
     names = F.array(*[F.lit(r) for r in REASONS])
     valid = F.col("_code") == _OK
@@ -145,8 +144,8 @@ def validate(requests: DataFrame) -> DataFrame:
             *passthrough,
             valid.alias("valid"),
             F.when(~valid, F.element_at(names, F.col("_code"))).alias("reason"),
-            F.when(F.col("_e").isNotNull(), F.size("_e")).cast("int").alias("n_transactions"),
-            F.when(valid, F.transform(F.col("_e"), _typed)).alias("transactions"),
+            F.when(F.col("_c").isNotNull(), F.size("_c")).cast("int").alias("n_transactions"),
+            F.when(valid, F.col("_c.t")).alias("transactions"),
             F.when(~valid, F.col("body")).alias("body"),
         )
     )

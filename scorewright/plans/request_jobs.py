@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorewright import workspace
 from scorewright.functions import times
-from scorewright.operators import features, requests
+from scorewright.operators import features, partitioning, requests
 from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import score_requests
 
@@ -26,7 +26,8 @@ SCORES = ["risk_probability", "credit_score", "risk_category"]
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival with its validation result and typed elements."""
-    return requests.validate(requests.with_copy_id(score_requests(spark, data_dir)))
+    arrivals = requests.with_copy_id(score_requests(spark, data_dir))
+    return requests.validate(partitioning.spread(arrivals))
 
 
 def validation_result(checked: DataFrame) -> DataFrame:
