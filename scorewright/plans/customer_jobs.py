@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from scorewright import workspace
 from scorewright.functions import times
-from scorewright.operators import cleaning, customers, encoding, joins, segments
-from scorewright.operators.features import engineered_rows
+from scorewright.operators import cleaning, customers, encoding, joins, sampling, segments
+from scorewright.operators.features import apply_feature_state, engineered_rows, model_matrix_from_state
 from scorewright.sources.schemas import (
     CATEGORICAL_FEATURES,
+    MODEL_FEATURES,
     RAW_COLUMNS,
     RFM_FEATURES,
     SCALED_FEATURES,
 )
+from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import raw_transactions
 
 KEY = "customer_id"
@@ -45,6 +47,16 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_from_outcome(written.where(F.col("outcome") == "clean"))
 
 
+def cleaning_loss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC landing day: lines landed, kept by cleaning, and dropped for each reason."""
+    annotated = cleaning.with_outcome(raw_transactions(spark, data_dir))
+    reason = F.col("drop_reason")
+    counts = [F.count_if(reason == r).alias(f"dropped_{r}") for r in cleaning.DROP_REASONS]
+    return annotated.groupBy(times.utc_date(F.col("loaded_at")).alias("landed_date")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(reason.isNull()).alias("kept"), *counts
+    )
+
+
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     df = cleaning.with_event_time(raw_transactions(spark, data_dir))
     return df.select("row_seq", "event_time", F.col("time_status").alias("status"))
@@ -135,7 +147,7 @@ def _save_scales(spark: SparkSession, scales: dict[str, tuple[float, float]], sc
 def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapshot_micros: int):
     """Fit RFM scaling and three settled segments; save them as state tables.
 
-    Returns (points with cluster_id, centres table).
+    Returns (points with cluster_id and is_high_risk, centres table, RFM scales).
     """
     scales = segments.fit_scales(customers_df, RFM_FEATURES)
     points = customers_df.select(
@@ -173,7 +185,7 @@ def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapsh
     flags = F.create_map(*[x for c in centers for x in (F.lit(renum[c.cluster_id]), F.lit(int(c.cluster_id == top)))])
     labelled = assigned.withColumn("cluster_id", F.element_at(mapping, F.col("cluster_id")))
     labelled = labelled.withColumn("is_high_risk", F.element_at(flags, F.col("cluster_id")).cast("int"))
-    return labelled, centres
+    return labelled, centres, scales
 
 
 def rfm_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +195,7 @@ def rfm_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = int(snap_row.m) + times.MICROS_PER_DAY
     rfm = customers.rfm(customers.customer_rollup(clean), F.lit(snapshot))
     rfm = workspace.write_and_read(rfm, f"{out}/customer_rfm")
-    _, centres = _fit_segments(spark, rfm, out, snapshot)
+    _, centres, _ = _fit_segments(spark, rfm, out, snapshot)
     workspace.write_and_read(
         spark.createDataFrame([(snapshot,)], "m long").select(
             F.timestamp_micros("m").alias("snapshot_time")
@@ -225,10 +237,64 @@ CUSTOMER_FEATURE_COLUMNS = [
 
 def fit_customer_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Engineered customers with fitted segments and proxy label, written under ``out``."""
+    table, _, _ = _fit_customer_table(spark, data_dir, out)
+    return table
+
+
+def _fit_customer_table(spark: SparkSession, data_dir: str, out: str):
     engineered, snapshot = engineered_customers(spark, data_dir, out)
-    labelled, _ = _fit_segments(spark, engineered.select(KEY, *RFM_FEATURES), out, snapshot)
+    labelled, centres, rfm_scales = _fit_segments(spark, engineered.select(KEY, *RFM_FEATURES), out, snapshot)
     table = engineered.join(labelled.select(KEY, "cluster_id", "is_high_risk"), KEY)
-    return workspace.write_and_read(table, f"{out}/customers")
+    return workspace.write_and_read(table, f"{out}/customers"), centres, rfm_scales
+
+
+def save_model_state(
+    spark: SparkSession,
+    state_dir: str,
+    centres: DataFrame,
+    rfm_scales: dict[str, tuple[float, float]],
+    matrix_scales: dict[str, tuple[float, float]],
+    woe: DataFrame,
+) -> FrozenState:
+    """Write fitted state in the layout of the frozen state tables and load it back.
+
+    ``state_dir`` then holds ``cluster_centers``, ``feature_scales`` and
+    ``woe_values`` exactly as a scoring run reads them.
+    """
+    workspace.write_and_read(
+        centres.select(
+            "cluster_id", "recency_z", "frequency_z", "monetary_z",
+            F.col("high_risk").alias("is_high_risk"), "snapshot_time",
+        ).coalesce(1),
+        f"{state_dir}/cluster_centers.parquet",
+    )
+    rows = [(f, "rfm", m, sd) for f, (m, sd) in rfm_scales.items()]
+    rows += [(f, "matrix", m, sd) for f, (m, sd) in matrix_scales.items()]
+    scales = spark.createDataFrame(rows, "feature string, scope string, mean double, std double")
+    workspace.write_and_read(scales.coalesce(1), f"{state_dir}/feature_scales.parquet")
+    workspace.write_and_read(woe.select("feature", "category", "woe").coalesce(1), f"{state_dir}/woe_values.parquet")
+    return load_frozen_state(spark, state_dir)
+
+
+def fit_model_state(spark: SparkSession, data_dir: str, out: str, train_only: bool = False):
+    """Fit segments on all customers, then WoE and scaling; save and reload the state.
+
+    With ``train_only`` the customers are first split 70/30 by label and WoE
+    and scaling are fitted on the train split only, so the holdout leaks
+    nothing into the features. Returns (customer table, state); the table has
+    a ``split`` column when ``train_only``.
+    """
+    table, centres, rfm_scales = _fit_customer_table(spark, data_dir, out)
+    fit_on = table
+    if train_only:
+        table = workspace.write_and_read(
+            sampling.stratified_split(table, KEY, "is_high_risk", 0.3, 42), f"{out}/split"
+        )
+        fit_on = table.where(F.col("split") == "train")
+    woe = encoding.woe_table(fit_on, CATEGORICAL_FEATURES, "is_high_risk")
+    matrix_scales = segments.fit_scales(fit_on, SCALED_FEATURES)
+    state = save_model_state(spark, f"{out}/state", centres, rfm_scales, matrix_scales, woe)
+    return table, state
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,19 +325,25 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17-feature matrix with fitted WoE and scaling, plus the label.
 
-    Fits everything on the input (segments, WoE, scaling) and saves the fitted
-    state next to the matrix.
+    Fits everything on the input (segments, WoE, scaling), saves the fitted
+    state in the frozen-state layout, and builds the matrix from the reloaded
+    state, so what a scoring run reads is exactly what was fitted.
     """
     out = workspace.run_dir(spark, "model_matrix")
-    table = fit_customer_table(spark, data_dir, out)
-    woe = encoding.woe_table(table, CATEGORICAL_FEATURES, "is_high_risk")
-    woe = workspace.write_and_read(woe, f"{out}/woe_values")
-    encoded = encoding.woe_encode(table, woe, CATEGORICAL_FEATURES)
-    scales = segments.fit_scales(table, SCALED_FEATURES)
-    _save_scales(spark, scales, "matrix", f"{out}/matrix_scales")
-    cols = [KEY]
-    cols += [F.col(f).cast("double").alias(f) for f in CATEGORICAL_FEATURES]
-    cols += _scaled(encoded, SCALED_FEATURES, scales, "")
-    cols += [F.col(f).cast("double").alias(f) for f in ("country_code", "fraud_result", "transaction_year")]
-    cols += ["is_high_risk"]
-    return workspace.write_and_read(encoded.select(*cols), f"{out}/matrix")
+    table, state = fit_model_state(spark, data_dir, out)
+    matrix = model_matrix_from_state(table, state, [KEY])
+    return workspace.write_and_read(matrix.select(KEY, *MODEL_FEATURES, "is_high_risk"), f"{out}/matrix")
+
+
+def feature_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the feature state, reload it, and build features from the feed.
+
+    The result is the apply-time feature table (the frozen-state features of
+    every customer, from a fresh rollup of the feed); it equals the fit-time
+    model matrix when the state survives the save and load.
+    """
+    out = workspace.run_dir(spark, "feature_state_roundtrip")
+    _, state = fit_model_state(spark, data_dir, out)
+    reloaded = load_frozen_state(spark, f"{out}/state")
+    features = apply_feature_state(clean_feed(spark, data_dir), reloaded)
+    return features.select(KEY, *MODEL_FEATURES, "is_high_risk")

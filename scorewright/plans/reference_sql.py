@@ -43,6 +43,22 @@ SELECT {_FEED_COLUMNS}, amount, value, event_ts {_UTC} AS transaction_start_time
        pricing_strategy, fraud_result, loaded_at {_UTC} AS loaded_at
 FROM clean"""
 
+CLEANING_LOSS_BY_DAY = f"""WITH {PARSED},
+o AS (
+  SELECT CAST(loaded_at {_UTC} AS DATE) AS d,
+         CASE WHEN customer_id IS NULL THEN 'missing_customer'
+              WHEN transaction_start_time IS NULL THEN 'null_time'
+              WHEN event_ts IS NULL THEN 'unparseable_time'
+              WHEN amt IS NULL THEN 'missing_amount' END AS reason
+  FROM parsed
+)
+SELECT d AS landed_date, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS kept,
+       count(*) FILTER (WHERE reason = 'missing_customer') AS dropped_missing_customer,
+       count(*) FILTER (WHERE reason = 'null_time') AS dropped_null_time,
+       count(*) FILTER (WHERE reason = 'unparseable_time') AS dropped_unparseable_time,
+       count(*) FILTER (WHERE reason = 'missing_amount') AS dropped_missing_amount
+FROM o GROUP BY d"""
+
 PARSE_TIMESTAMPS = f"""WITH {PARSED}
 SELECT row_seq, event_ts {_UTC} AS event_time,
        CASE WHEN transaction_start_time IS NULL THEN 'null'
@@ -664,6 +680,7 @@ STREAMING_DAILY_VOLUME = DAILY_VOLUME
 BY_QUERY = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "parse_timestamps": PARSE_TIMESTAMPS,
+    "cleaning_loss_by_day": CLEANING_LOSS_BY_DAY,
     "snapshot_date": SNAPSHOT_DATE,
     "customer_rfm": CUSTOMER_RFM,
     "customer_amount_stats": CUSTOMER_AMOUNT_STATS,

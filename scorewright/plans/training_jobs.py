@@ -1,9 +1,17 @@
 """Training jobs: split, folds, model fits, grid search, run records, promotion.
 
-Customers and their proxy labels come from the frozen feature state; the
-customer table is written once per run and everything trains from it.
-Run records are appended to a results table kept per input feed; a run is
-promoted to the next model version when its holdout ROC AUC exceeds 0.65.
+Two sources of labelled customers:
+
+- the frozen feature state (``stratified_split`` through ``grid_search``),
+  which fixes the features and proxy label;
+- the feed alone (``training_runs``, ``promote_models``, ``train_and_select``,
+  ``model_roundtrip``): segments are fitted on all customers to label them,
+  customers are split 70/30 by label, and WoE and scaling are fitted on the
+  train split only, so holdout metrics carry no leakage.
+
+Run records (with the saved model's path) are appended to a results table
+kept per input feed; a run becomes the next model version when its holdout
+ROC AUC exceeds 0.65.
 """
 
 from __future__ import annotations
@@ -29,7 +37,7 @@ MODEL_NAME = "credit_risk_model"
 
 RUN_SCHEMA = (
     "run_id string, recorded_at timestamp, model string, params string, accuracy double, "
-    "precision double, recall double, f1_score double, roc_auc double"
+    "precision double, recall double, f1_score double, roc_auc double, model_path string"
 )
 
 
@@ -143,10 +151,11 @@ def record_runs(spark: SparkSession, data_dir: str, runs: list[tuple[str, str, o
     rows = []
     for name, params, fitted in runs:
         run_id = uuid.uuid4().hex
-        fitted.write().overwrite().save(f"{out}/models/{run_id}")
+        path = f"{out}/models/{run_id}"
+        fitted.write().overwrite().save(path)
         m = _evaluate(fitted, test)
         rows.append(
-            (run_id, None, name, params, m["accuracy"], m["precision"], m["recall"], m["f1_score"], m["roc_auc"])
+            (run_id, None, name, params, m["accuracy"], m["precision"], m["recall"], m["f1_score"], m["roc_auc"], path)
         )
     stamp = F.current_timestamp()
     df = spark.createDataFrame(rows, RUN_SCHEMA).withColumn("recorded_at", stamp)
@@ -158,15 +167,29 @@ def record_runs(spark: SparkSession, data_dir: str, runs: list[tuple[str, str, o
     return spark.read.parquet(_runs_table(spark, data_dir)).where(F.col("batch") == batch).drop("batch")
 
 
+def fitted_train_test(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Train and holdout model matrices fitted from the feed alone (train-only WoE and scaling)."""
+    from scorewright.operators.features import model_matrix_from_state
+    from scorewright.plans.customer_jobs import fit_model_state
+
+    table, state = fit_model_state(spark, data_dir, out, train_only=True)
+    keys = [KEY, "split", "class_rank", "_n_test"]
+    matrix = workspace.write_and_read(model_matrix_from_state(table, state, keys), f"{out}/matrix")
+    train = matrix.where(F.col("split") == "train")
+    train = models.pinned(models.prepared(train, LABEL), KEY, train.count()).cache()
+    test = models.prepared(matrix.where(F.col("split") == "test"), LABEL)
+    return train, test
+
+
 def training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both model families with default settings and record their holdout runs."""
     out = workspace.run_dir(spark, "training_runs")
-    train, test = _train_test(spark, data_dir, out)
+    train, test = fitted_train_test(spark, data_dir, out)
     runs = [
         ("logistic_regression", "penalty=l2,C=1", models.fit_pipeline(train, models.PenalizedLogisticRegression())),
         ("random_forest", "trees=100,depth=10", models.fit_pipeline(train, models.forest(100, 10, SEED))),
     ]
-    return record_runs(spark, data_dir, runs, test, out)
+    return record_runs(spark, data_dir, runs, test, out).drop("model_path")
 
 
 def promoted(runs: DataFrame) -> DataFrame:
@@ -175,28 +198,65 @@ def promoted(runs: DataFrame) -> DataFrame:
     return (
         runs.where(F.col("roc_auc") > PROMOTION_AUC)
         .withColumn("version", F.row_number().over(order).cast("int"))
-        .select(F.lit(MODEL_NAME).alias("registered_model"), "version", "run_id", "model", "params", "roc_auc", "recorded_at")
+        .select(
+            F.lit(MODEL_NAME).alias("registered_model"), "version", "run_id", "model", "params", "roc_auc",
+            "recorded_at", "model_path",
+        )
     )
 
 
+def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promoted(spark.read.parquet(_runs_table(spark, data_dir)))
+
+
+def load_registered_model(spark: SparkSession, data_dir: str, version: int | None = None):
+    """The registered model of ``version``, or the one with the highest AUC; fails if absent."""
+    from pyspark.ml import PipelineModel
+
+    versions = registry(spark, data_dir)
+    if version is not None:
+        row = versions.where(F.col("version") == version).first()
+    else:
+        row = versions.orderBy(F.desc("roc_auc"), F.desc("version")).first()
+    if row is None:
+        raise LookupError(f"no registered version {version} of {MODEL_NAME}")
+    return PipelineModel.load(row.model_path), row.version
+
+
 def promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record this run's models, then register every qualifying run of the feed."""
     training_runs(spark, data_dir)
-    return promoted(spark.read.parquet(_runs_table(spark, data_dir)))
+    return registry(spark, data_dir).drop("model_path")
 
 
 def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, tune both families by 3-fold AUC, refit winners, record and promote."""
+    """Label, split, tune both families by 3-fold AUC, refit winners, record and promote."""
     out = workspace.run_dir(spark, "train_and_select")
-    split = split_customers(spark, data_dir, out)
-    train = split.where(F.col("split") == "train")
-    n = train.count()
-    train = models.pinned(models.prepared(train, LABEL), KEY, n).cache()
-    test = models.prepared(split.where(F.col("split") == "test"), LABEL)
+    train, test = fitted_train_test(spark, data_dir, out)
     _, winners = _grid(spark, train, out)
     runs = [(family, params, model) for family, (model, params) in winners.items()]
     recorded = record_runs(spark, data_dir, runs, test, out)
-    registry = promoted(spark.read.parquet(_runs_table(spark, data_dir)))
-    return recorded.join(registry.select("run_id", "version"), "run_id", "left").select(
+    versions = registry(spark, data_dir)
+    return recorded.join(versions.select("run_id", "version"), "run_id", "left").select(
         "run_id", "model", "params", "accuracy", "precision", "recall", "f1_score", "roc_auc", "version"
     )
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, record and register a model, load it back by version, and predict the holdout.
+
+    Returns each holdout customer's probability from the model as fitted and
+    from the model loaded from the registry; they agree when the round trip
+    preserves the model.
+    """
+    out = workspace.run_dir(spark, "model_roundtrip")
+    train, test = fitted_train_test(spark, data_dir, out)
+    fitted = models.fit_pipeline(train, models.PenalizedLogisticRegression())
+    run = record_runs(spark, data_dir, [("logistic_regression", "penalty=l2,C=1", fitted)], test, out).first()
+    version_row = registry(spark, data_dir).where(F.col("run_id") == run.run_id).first()
+    if version_row is None:
+        raise RuntimeError(f"run {run.run_id} did not reach the promotion threshold {PROMOTION_AUC}")
+    loaded, version = load_registered_model(spark, data_dir, version_row.version)
+    direct = models.class1_probability(fitted, test).select(KEY, F.col("risk_probability").alias("fitted_probability"))
+    again = models.class1_probability(loaded, test).select(KEY, "risk_probability")
+    return again.join(direct, KEY).select(KEY, F.lit(version).alias("version"), "risk_probability", "fitted_probability")

@@ -61,3 +61,26 @@ def test_logistic_regression_holdout(spark, mid_dir):
 def test_random_forest_holdout(spark, mid_dir):
     preds = training_jobs.random_forest_fit(spark, mid_dir)
     assert _holdout_auc(spark, preds, mid_dir) >= 0.65
+
+
+def test_feature_state_survives_save_and_load(spark, mid_dir):
+    from scorewright.plans import customer_jobs
+    from tests.oracle import assert_same
+
+    fitted = customer_jobs.model_matrix(spark, mid_dir)
+    applied = customer_jobs.feature_state_roundtrip(spark, mid_dir)
+    assert_same(applied, fitted.toPandas(), rel=1e-9, abs_=1e-9)
+
+
+def test_registered_model_predicts_like_the_fitted_one(spark, mid_dir):
+    rows = training_jobs.model_roundtrip(spark, mid_dir).collect()
+    assert rows
+    assert all(abs(r.risk_probability - r.fitted_probability) < 1e-12 for r in rows)
+
+
+def test_train_and_select_records_and_promotes(spark, mid_dir):
+    runs = training_jobs.train_and_select(spark, mid_dir).collect()
+    assert sorted(r.model for r in runs) == ["logistic_regression", "random_forest"]
+    for r in runs:
+        assert 0.0 <= r.roc_auc <= 1.0
+        assert (r.version is not None) == (r.roc_auc > training_jobs.PROMOTION_AUC)
