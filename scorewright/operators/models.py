@@ -77,8 +77,8 @@ class PenalizedLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol):
             regParam=1.0 / (c * max(n, 1)),
             elasticNetParam=1.0 if l1 else 0.0,
             standardization=False,
-            maxIter=200,
-            tol=1e-9,
+            maxIter=100,
+            tol=1e-6,
         )
         return lr.fit(dataset)
 

@@ -164,6 +164,28 @@ def pinned(points: DataFrame, key: str, n_rows: int) -> DataFrame:
     return points.repartition(parts, key).sortWithinPartitions(key)
 
 
+def distinct_points(points: DataFrame, cols: Sequence[str], k: int) -> int:
+    """How many distinct points there are, counting up to ``k``.
+
+    Each probe asks for one point unlike those found so far; a probe with a
+    limit stops scanning as soon as it finds one, so this never aggregates the
+    whole table.
+    """
+    found: list[tuple] = []
+    for _ in range(k):
+        cond = F.lit(True)
+        for p in found:
+            same = F.lit(True)
+            for c, v in zip(cols, p):
+                same = same & (F.col(c) == F.lit(v))
+            cond = cond & ~same
+        row = points.select(*cols).where(cond).limit(1).collect()
+        if not row:
+            break
+        found.append(tuple(row[0]))
+    return len(found)
+
+
 def fit_kmeans(points: DataFrame, cols: Sequence[str], key: str, k: int = 3, seed: int = 42):
     """Fit k centres on ``cols`` of ``points``; returns (centres, sizes).
 
@@ -172,7 +194,7 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], key: str, k: int = 3, see
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    distinct = points.select(*cols).distinct().limit(k).count()
+    distinct = distinct_points(points, cols, k)
     if distinct < k:
         raise ValueError(f"need at least {k} distinct points to fit {k} segments, got {distinct}")
     n = points.count()
