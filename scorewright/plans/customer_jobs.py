@@ -322,17 +322,32 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(KEY, *_scaled(rows, SCALED_FEATURES, scales, ""))
 
 
-def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 17-feature matrix with fitted WoE and scaling, plus the label.
-
-    Fits everything on the input (segments, WoE, scaling), saves the fitted
-    state in the frozen-state layout, and builds the matrix from the reloaded
-    state, so what a scoring run reads is exactly what was fitted.
+def model_matrix(spark: SparkSession, data_dir: str, encoding_kind: str = "woe") -> DataFrame:
+    """The 17-feature matrix with fitted encodings and scaling, plus the label.
+
+    Fits everything on the input (segments, category encoding, scaling) and
+    saves the fitted state. With ``encoding_kind="woe"`` (the default) the
+    state is written in the frozen-state layout and the matrix is built from
+    the reloaded state, so what a scoring run reads is exactly what was
+    fitted. With ``"ordinal"`` categories become their frozen dictionary codes
+    (null and unseen are -1) and the dictionary is saved next to the matrix.
     """
     out = workspace.run_dir(spark, "model_matrix")
-    table, state = fit_model_state(spark, data_dir, out)
-    matrix = model_matrix_from_state(table, state, [KEY])
-    return workspace.write_and_read(matrix.select(KEY, *MODEL_FEATURES, "is_high_risk"), f"{out}/matrix")
+    if encoding_kind == "woe":
+        table, state = fit_model_state(spark, data_dir, out)
+        matrix = model_matrix_from_state(table, state, [KEY])
+        return workspace.write_and_read(matrix.select(KEY, *MODEL_FEATURES, "is_high_risk"), f"{out}/matrix")
+    if encoding_kind != "ordinal":
+        raise ValueError(f"unknown encoding {encoding_kind!r}; use 'woe' or 'ordinal'")
+    table = fit_customer_table(spark, data_dir, out)
+    codes = workspace.write_and_read(encoding.category_codes(table, CATEGORICAL_FEATURES), f"{out}/category_codes")
+    scales = segments.fit_scales(table, SCALED_FEATURES)
+    _save_scales(spark, scales, "matrix", f"{out}/matrix_scales")
+    encoded = encoding.encode_codes(table, codes, CATEGORICAL_FEATURES)
+    cols = [KEY, *[F.col(f).cast("double").alias(f) for f in CATEGORICAL_FEATURES]]
+    cols += _scaled(encoded, SCALED_FEATURES, scales, "")
+    cols += [F.col(f).cast("double").alias(f) for f in ("country_code", "fraud_result", "transaction_year")]
+    return workspace.write_and_read(encoded.select(*cols, "is_high_risk"), f"{out}/matrix")
 
 
 def feature_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,18 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
 def test_frozen_state_is_broadcast(spark, small_dir):
     text = plan_text(scoring_jobs.woe_encode(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_scores_do_not_depend_on_partitioning(spark, mid_dir):
+    from scorewright.operators import features
+    from scorewright.plans import customer_jobs as cj
+    from scorewright.sources.state import load_frozen_state
+
+    state = load_frozen_state(spark, mid_dir, weights=True)
+    clean = cj.clean_feed(spark, mid_dir)
+    a = features.score(features.apply_feature_state(clean, state), state.weights, ["customer_id"])
+    b = features.score(features.apply_feature_state(clean.repartition(13).sortWithinPartitions("amount"), state), state.weights, ["customer_id"])
+    left = {r.customer_id: (r.risk_probability, r.credit_score) for r in a.collect()}
+    right = {r.customer_id: (r.risk_probability, r.credit_score) for r in b.collect()}
+    assert left.keys() == right.keys()
+    assert all(abs(left[k][0] - right[k][0]) < 1e-9 and left[k][1] == right[k][1] for k in left)

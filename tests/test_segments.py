@@ -92,3 +92,19 @@ def test_clean_feed_like_the_reference_checks(spark, mid_dir):
     assert {"value", "customer_id"} <= set(clean.columns)
     assert clean.where(F.col("value").isNull()).count() == 0
     assert clean.count() > 0
+
+
+def test_ordinal_matrix_uses_frozen_codes(spark, mid_dir):
+    matrix = customer_jobs.model_matrix(spark, mid_dir, encoding_kind="ordinal")
+    codes = customer_jobs.category_codes(spark, mid_dir)
+    n_channel = codes.where("feature = 'channel_id'").count()
+    got = {r.channel_id for r in matrix.select("channel_id").distinct().collect()}
+    assert got <= set(float(c) for c in range(-1, n_channel))
+    assert matrix.columns == customer_jobs.model_matrix(spark, mid_dir).columns
+
+
+def test_unknown_encoding_fails(spark, mid_dir):
+    import pytest
+
+    with pytest.raises(ValueError, match="unknown encoding"):
+        customer_jobs.model_matrix(spark, mid_dir, encoding_kind="target")
