@@ -45,10 +45,6 @@ def floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
 
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 

@@ -26,13 +26,18 @@ from scorewright.sources.schemas import (
 from scorewright.sources.state import FrozenState
 
 
-def engineered_rows(rollup: DataFrame, snapshot: Column, keys: Sequence[str]) -> DataFrame:
-    """Unscaled customer rows: kept-row values, time parts, amount stats and RFM."""
+def engineered_rows(
+    rollup: DataFrame, snapshot: Column, keys: Sequence[str], order_col: str = "row_seq"
+) -> DataFrame:
+    """Unscaled customer rows: kept-row values, time parts, amount stats and RFM.
+
+    ``row_seq`` is the kept row's ``order_col`` (its landing position, or its
+    list position for request elements).
+    """
     return rollup.select(
         *keys,
         *[F.col(f"kept.{c}").alias(c) for c in CATEGORICAL_FEATURES],
-        F.col("kept.row_seq").alias("row_seq") if "row_seq" in rollup.schema["kept"].dataType.names
-        else F.lit(None).cast("long").alias("row_seq"),
+        F.col(f"kept.{order_col}").cast("long").alias("row_seq"),
         F.col("kept.amount").alias("amount"),
         F.col("kept.value").alias("value"),
         F.col("kept.country_code").alias("country_code"),
@@ -89,7 +94,7 @@ def apply_feature_state(
     """Model features of each key group of clean rows, from frozen state only."""
     rollup = customers.customer_rollup(clean, keys, order_col)
     snapshot = F.lit(state.snapshot_micros)
-    engineered = engineered_rows(rollup, snapshot, keys)
+    engineered = engineered_rows(rollup, snapshot, keys, order_col)
     return model_matrix_from_state(engineered, state, keys)
 
 

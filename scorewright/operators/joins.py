@@ -59,9 +59,3 @@ def attach_per_key(
     )
     joined = salted_rows.join(salted_keys, [key, "_salt"], "left")
     return joined.drop("_salt")
-
-
-def null_safe_lookup(
-    rows: DataFrame, table: DataFrame, left_key: Column, right_key: str, how: str = "left"
-) -> DataFrame:
-    return rows.join(table, left_key.eqNullSafe(F.col(right_key)), how)

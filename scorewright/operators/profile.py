@@ -32,17 +32,18 @@ def _double_cols(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
 
 
-def _missing(df: DataFrame, name: str) -> Column:
-    return numeric.is_missing(F.col(name), name in _double_cols(df))
+def _missing(doubles: set[str], name: str) -> Column:
+    return numeric.is_missing(F.col(name), name in doubles)
 
 
 def table_overview(raw: DataFrame) -> DataFrame:
     """position, column_name, data_type, non_missing, total_rows, distinct_customers."""
     fields = raw.schema.fields
+    doubles = _double_cols(raw)
     agg = raw.agg(
         F.count(F.lit(1)).alias("_total"),
         F.count_distinct("customer_id").alias("_customers"),
-        *[F.count_if(~_missing(raw, f.name)).alias(f"_nm{i}") for i, f in enumerate(fields)],
+        *[F.count_if(~_missing(doubles, f.name)).alias(f"_nm{i}") for i, f in enumerate(fields)],
     )
     items = [
         F.struct(
@@ -66,9 +67,10 @@ def table_overview(raw: DataFrame) -> DataFrame:
 def missing_values(raw: DataFrame) -> DataFrame:
     """column_name, missing, percent for columns with at least one missing value."""
     fields = raw.schema.fields
+    doubles = _double_cols(raw)
     agg = raw.agg(
         F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(_missing(raw, f.name)).alias(f"_m{i}") for i, f in enumerate(fields)],
+        *[F.count_if(_missing(doubles, f.name)).alias(f"_m{i}") for i, f in enumerate(fields)],
     )
     items = [
         F.struct(F.lit(f.name).alias("column_name"), F.col(f"_m{i}").alias("missing"))

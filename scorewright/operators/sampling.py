@@ -11,8 +11,6 @@ bucket only.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +61,3 @@ def stratified_folds(split: DataFrame, folds: int = 3) -> DataFrame:
     return split.where(F.col("split") == "train").withColumn(
         "fold", F.pmod(F.col("class_rank") - F.col("_n_test"), F.lit(folds)).cast("int")
     )
-
-
-def expected_test_size(n: int, share: float = 0.3) -> int:
-    return math.ceil(n * share)

@@ -59,11 +59,9 @@ def nearest_center(point: Sequence[Column], centers: Sequence[Center]) -> Column
 
 
 def risk_flag(cluster: Column, centers: Sequence[Center]) -> Column:
-    expr = None
-    for c in centers:
-        expr = (F.when(cluster == c.cluster_id, F.lit(c.is_high_risk)) if expr is None
-                else expr.when(cluster == c.cluster_id, F.lit(c.is_high_risk)))
-    return expr.cast("int")
+    """The high-risk flag of the given cluster id."""
+    flags = F.create_map(*[x for c in centers for x in (F.lit(c.cluster_id), F.lit(c.is_high_risk))])
+    return F.element_at(flags, cluster).cast("int")
 
 
 def _centers_from(rows) -> list[Center]:

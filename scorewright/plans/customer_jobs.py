@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from scorewright import workspace
 from scorewright.functions import times
 from scorewright.operators import cleaning, customers, encoding, joins, sampling, segments
-from scorewright.operators.features import apply_feature_state, engineered_rows, model_matrix_from_state
+from scorewright.operators import features as feature_ops
+from scorewright.operators.features import engineered_rows, model_matrix_from_state
 from scorewright.sources.schemas import (
     CATEGORICAL_FEATURES,
     MODEL_FEATURES,
@@ -360,5 +361,5 @@ def feature_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.run_dir(spark, "feature_state_roundtrip")
     _, state = fit_model_state(spark, data_dir, out)
     reloaded = load_frozen_state(spark, f"{out}/state")
-    features = apply_feature_state(clean_feed(spark, data_dir), reloaded)
-    return features.select(KEY, *MODEL_FEATURES, "is_high_risk")
+    applied = feature_ops.apply_feature_state(clean_feed(spark, data_dir), reloaded)
+    return applied.select(KEY, *MODEL_FEATURES, "is_high_risk")
