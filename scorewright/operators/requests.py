@@ -14,6 +14,7 @@ map task, and only the small per-request results are deduplicated.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,22 @@ _NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
 
 
 def with_copy_id(requests: DataFrame) -> DataFrame:
-    """Tags every arrival with an id unique within the run (assigned in the scan)."""
+    """Tags every arrival with an id of its stored row, assigned in the scan.
+
+    For file tables the id is a hash of the file path and the row's index in
+    the file, so a task that runs again after a lost executor gives every row
+    the same id. Rows built in memory (no file behind them) get Spark's
+    increasing id instead.
+    """
+    meta = None
+    try:
+        if requests.inputFiles():
+            meta = requests.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        meta = None
+    if meta is not None:
+        copy = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        return requests.withColumn("copy_id", copy)
     return requests.withColumn("copy_id", F.monotonically_increasing_id())
 
 

@@ -146,7 +146,7 @@ def _save_scales(spark: SparkSession, scales: dict[str, tuple[float, float]], sc
 
 
 def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapshot_micros: int):
-    """Fit RFM scaling and three settled segments; save them as state tables.
+    """Fit RFM scaling and three settled segments; save them and the snapshot as state tables.
 
     Returns (points with cluster_id and is_high_risk, centres table, RFM scales).
     """
@@ -182,6 +182,10 @@ def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapsh
         f"{out}/cluster_centers",
     )
     _save_scales(spark, scales, "rfm", f"{out}/rfm_scales")
+    snapshot_table = spark.createDataFrame([(snapshot_micros,)], "m long").select(
+        F.timestamp_micros("m").alias("snapshot_time")
+    )
+    workspace.write_and_read(snapshot_table, f"{out}/snapshot")
     mapping = F.create_map(*[x for k, v in renum.items() for x in (F.lit(k), F.lit(v))])
     flags = F.create_map(*[x for c in centers for x in (F.lit(renum[c.cluster_id]), F.lit(int(c.cluster_id == top)))])
     labelled = assigned.withColumn("cluster_id", F.element_at(mapping, F.col("cluster_id")))
@@ -197,12 +201,6 @@ def rfm_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     rfm = customers.rfm(customers.customer_rollup(clean), F.lit(snapshot))
     rfm = workspace.write_and_read(rfm, f"{out}/customer_rfm")
     _, centres, _ = _fit_segments(spark, rfm, out, snapshot)
-    workspace.write_and_read(
-        spark.createDataFrame([(snapshot,)], "m long").select(
-            F.timestamp_micros("m").alias("snapshot_time")
-        ),
-        f"{out}/snapshot",
-    )
     return centres.select(
         "cluster_id", "recency_z", "frequency_z", "monetary_z", "customers", "high_risk"
     )
