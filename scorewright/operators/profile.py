@@ -277,13 +277,24 @@ def category_cardinality(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def approx_category_cardinality(raw: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts; columns estimated below 1000 are counted exactly."""
-    est = raw.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols]).first()
-    small = [c for c in cols if est[c] < EXACT_DISTINCT_BELOW]
-    exact = {}
+    """Distinct counts: exact for small columns, HyperLogLog++ for large ones.
+
+    A first pass with a coarse sketch (relative error 0.05, a few hundred
+    registers per column) finds the columns estimated below
+    ``EXACT_DISTINCT_BELOW`` (with margin); those are counted exactly. Only
+    the remaining, large columns pay for the fine sketch (relative error
+    ``rsd``), so the 5% bound holds with a wide margin.
+    """
+    coarse = raw.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in cols]).first()
+    small = [c for c in cols if coarse[c] < 2 * EXACT_DISTINCT_BELOW]
+    large = [c for c in cols if c not in small]
+    counts: dict[str, int] = {}
     if small:
-        exact = {r.column_name: r.distinct_values for r in category_cardinality(raw, small).collect()}
-    rows = [(c, int(exact.get(c, est[c]))) for c in cols]
+        counts.update({r.column_name: r.distinct_values for r in category_cardinality(raw, small).collect()})
+    if large:
+        fine = raw.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in large]).first()
+        counts.update({c: fine[c] for c in large})
+    rows = [(c, int(counts[c])) for c in cols]
     return raw.sparkSession.createDataFrame(rows, "column_name string, distinct_values long")
 
 
