@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected results as SQL (DuckDB dialect): what each query returns.
 
 The tables are views named after their files (``raw_transactions``,
 ``score_requests``, ``cluster_centers``, ``feature_scales``, ``woe_values``,

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB and compare result tables with Spark's."""
+"""Run expected-result SQL in DuckDB and compare result tables with Spark's."""
 
 from __future__ import annotations
 

@@ -79,7 +79,7 @@ def test_rfm_kmeans_fit_rows(spark, mid_dir):
     assert all(c.customers > 0 for c in centres)
 
 
-def test_model_matrix_like_the_reference_checks(spark, mid_dir):
+def test_model_matrix_is_centered_and_binary_labelled(spark, mid_dir):
     matrix = customer_jobs.model_matrix(spark, mid_dir)
     mean_amount = matrix.agg(F.avg("amount")).first()[0]
     assert abs(mean_amount) < 0.1
@@ -87,7 +87,7 @@ def test_model_matrix_like_the_reference_checks(spark, mid_dir):
     assert len(matrix.columns) == 19
 
 
-def test_clean_feed_like_the_reference_checks(spark, mid_dir):
+def test_clean_feed_has_value_and_customer(spark, mid_dir):
     clean = customer_jobs.clean_transactions(spark, mid_dir)
     assert {"value", "customer_id"} <= set(clean.columns)
     assert clean.where(F.col("value").isNull()).count() == 0
