@@ -79,7 +79,11 @@ def encode_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) ->
 
 
 def woe_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """(feature, category, events, non_events, total_events, total_non_events)."""
+    """(feature, category, events, non_events, total_events, total_non_events).
+
+    Label totals per feature are a five-row aggregate joined back by broadcast,
+    so no task has to hold all categories of a feature.
+    """
     counted = (
         long_categories(rows, features, keep=[label])
         .groupBy("feature", "category")
@@ -88,10 +92,10 @@ def woe_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFram
             F.sum((F.lit(1) - F.col(label)).cast("long")).alias("non_events"),
         )
     )
-    per_feature = Window.partitionBy("feature")
-    return counted.withColumn("total_events", F.sum("events").over(per_feature)).withColumn(
-        "total_non_events", F.sum("non_events").over(per_feature)
+    totals = counted.groupBy("feature").agg(
+        F.sum("events").alias("total_events"), F.sum("non_events").alias("total_non_events")
     )
+    return counted.join(F.broadcast(totals), "feature")
 
 
 def woe_from_counts(counts: DataFrame) -> DataFrame:
