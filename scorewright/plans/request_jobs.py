@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scorewright import workspace
 from scorewright.functions import times
 from scorewright.operators import features, partitioning, requests
+from scorewright.sources.schemas import MODEL_FEATURES
 from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import score_requests
 
@@ -54,12 +55,23 @@ def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.dropDuplicates(["request_id", "position"]).drop("copy_id")
 
 
+COPY_GROUP = ["request_id", "copy_id", "customer_id"]
+
+
+def copy_features(checked: DataFrame, state: FrozenState) -> DataFrame:
+    """Model features per (request copy, customer), from that copy's own elements."""
+    flat = requests.flatten(checked.where(F.col("valid")), keep=("request_id", "copy_id"))
+    return features.apply_feature_state(requests.as_clean_rows(flat), state, keys=COPY_GROUP, order_col="position")
+
+
+def request_features(checked: DataFrame, state: FrozenState) -> DataFrame:
+    """Model features per (request, customer), one row per pair."""
+    return requests.one_per_request(copy_features(checked, state), KEYS, MODEL_FEATURES)
+
+
 def score_checked(checked: DataFrame, state: FrozenState) -> DataFrame:
     """Scores per (request, customer) from validated arrivals, one row per pair."""
-    flat = requests.flatten(checked.where(F.col("valid")), keep=("request_id", "copy_id"))
-    group = ["request_id", "copy_id", "customer_id"]
-    matrix = features.apply_feature_state(requests.as_clean_rows(flat), state, keys=group, order_col="position")
-    scored = features.score(matrix, state.weights, group)
+    scored = features.score(copy_features(checked, state), state.weights, COPY_GROUP)
     return requests.one_per_request(scored, KEYS, SCORES)
 
 
@@ -131,6 +143,23 @@ def latest_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.write_and_read(merged, f"{root}/version={version + 1}")
 
 
+def score_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each model feature: request customers vs feed customers.
+
+    Both populations get their 17 features from the same frozen state; the
+    feed's customers are the expected population, the (request, customer)
+    pairs of valid requests the actual one.
+    """
+    from scorewright.operators import drift
+    from scorewright.operators.cleaning import clean_rows
+    from scorewright.sources.tables import raw_transactions
+
+    state = load_frozen_state(spark, data_dir)
+    expected = features.apply_feature_state(clean_rows(raw_transactions(spark, data_dir)), state)
+    actual = request_features(checked_requests(spark, data_dir), state)
+    return drift.population_stability(expected, actual, MODEL_FEATURES)
+
+
 def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validation_result(checked_requests(spark, data_dir))
     outcome = F.when(F.col("valid"), F.lit("valid")).otherwise(F.col("reason"))

@@ -153,3 +153,30 @@ def test_latest_scores_are_stable_on_rerun(spark, mid_dir):
     assert first == second
     customers = request_jobs.score_requests_batch(spark, mid_dir).select("customer_id").distinct().count()
     assert len(first) == customers
+
+
+def test_population_stability_by_brute_force(spark, small_dir):
+    import numpy as np
+
+    from scorewright.operators import drift, features
+    from scorewright.sources.schemas import MODEL_FEATURES
+
+    state = load_frozen_state(spark, small_dir)
+    expected = features.apply_feature_state(scoring_jobs.clean_feed(spark, small_dir), state).toPandas()
+    actual = request_jobs.request_features(request_jobs.checked_requests(spark, small_dir), state).toPandas()
+    edges = drift.decile_edges(spark.createDataFrame(expected), MODEL_FEATURES)
+    got = {r.feature: r for r in request_jobs.score_population_drift(spark, small_dir).collect()}
+    assert set(got) == set(MODEL_FEATURES)
+    for f in MODEL_FEATURES:
+        def shares(values):
+            v = values.astype(float).to_numpy()
+            bins = np.where(np.isnan(v), -1, np.searchsorted(np.array(edges[f]), v, side="left"))
+            labels, counts = np.unique(bins, return_counts=True)
+            return dict(zip(labels.tolist(), (counts / len(v)).tolist()))
+        e, a = shares(expected[f]), shares(actual[f])
+        psi = 0.0
+        for b in set(e) | set(a):
+            eb, ab = max(1e-4, e.get(b, 0.0)), max(1e-4, a.get(b, 0.0))
+            psi += (ab - eb) * np.log(ab / eb)
+        assert got[f].psi == pytest.approx(psi, rel=1e-9, abs=1e-12), f
+        assert got[f].expected_rows == len(expected) and got[f].actual_rows == len(actual)
