@@ -37,7 +37,7 @@ MODEL_NAME = "credit_risk_model"
 
 RUN_SCHEMA = (
     "run_id string, recorded_at timestamp, model string, params string, accuracy double, "
-    "precision double, recall double, f1_score double, roc_auc double, model_path string"
+    "precision double, recall double, f1_score double, roc_auc double, model_path string, state_path string"
 )
 
 
@@ -155,7 +155,8 @@ def record_runs(spark: SparkSession, data_dir: str, runs: list[tuple[str, str, o
         fitted.write().overwrite().save(path)
         m = _evaluate(fitted, test)
         rows.append(
-            (run_id, None, name, params, m["accuracy"], m["precision"], m["recall"], m["f1_score"], m["roc_auc"], path)
+            (run_id, None, name, params, m["accuracy"], m["precision"], m["recall"], m["f1_score"], m["roc_auc"],
+             path, f"{out}/state")
         )
     stamp = F.current_timestamp()
     df = spark.createDataFrame(rows, RUN_SCHEMA).withColumn("recorded_at", stamp)
@@ -189,7 +190,7 @@ def training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         ("logistic_regression", "penalty=l2,C=1", models.fit_pipeline(train, models.PenalizedLogisticRegression())),
         ("random_forest", "trees=100,depth=10", models.fit_pipeline(train, models.forest(100, 10, SEED))),
     ]
-    return record_runs(spark, data_dir, runs, test, out).drop("model_path")
+    return record_runs(spark, data_dir, runs, test, out).drop("model_path", "state_path")
 
 
 def promoted(runs: DataFrame) -> DataFrame:
@@ -200,13 +201,25 @@ def promoted(runs: DataFrame) -> DataFrame:
         .withColumn("version", F.row_number().over(order).cast("int"))
         .select(
             F.lit(MODEL_NAME).alias("registered_model"), "version", "run_id", "model", "params", "roc_auc",
-            "recorded_at", "model_path",
+            "recorded_at", "model_path", "state_path",
         )
     )
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promoted(spark.read.parquet(_runs_table(spark, data_dir)))
+    return promoted(spark.read.option("mergeSchema", "true").parquet(_runs_table(spark, data_dir)))
+
+
+def registered_version(spark: SparkSession, data_dir: str, version: int | None = None):
+    """The registry row of ``version``, or of the version with the highest AUC; fails if absent."""
+    versions = registry(spark, data_dir)
+    if version is not None:
+        row = versions.where(F.col("version") == version).first()
+    else:
+        row = versions.orderBy(F.desc("roc_auc"), F.desc("version")).first()
+    if row is None:
+        raise LookupError(f"no registered version {version} of {MODEL_NAME}")
+    return row
 
 
 def load_registered_model(spark: SparkSession, data_dir: str, version: int | None = None):
@@ -226,7 +239,7 @@ def load_registered_model(spark: SparkSession, data_dir: str, version: int | Non
 def promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record this run's models, then register every qualifying run of the feed."""
     training_runs(spark, data_dir)
-    return registry(spark, data_dir).drop("model_path")
+    return registry(spark, data_dir).drop("model_path", "state_path")
 
 
 def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,3 +273,34 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     direct = models.class1_probability(fitted, test).select(KEY, F.col("risk_probability").alias("fitted_probability"))
     again = models.class1_probability(loaded, test).select(KEY, "risk_probability")
     return again.join(direct, KEY).select(KEY, F.lit(version).alias("version"), "risk_probability", "fitted_probability")
+
+
+def score_with_promoted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer with the best registered model of this feed.
+
+    Trains and registers models first when the feed has none. Features come
+    from the feature state saved with the model's run, so the model sees
+    exactly the encoding and scaling it was trained with. Same columns as
+    the frozen scorer's scores, plus the model version used.
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.ml import PipelineModel
+
+    from scorewright.operators import features
+
+    try:
+        row = registered_version(spark, data_dir)
+    except (LookupError, AnalysisException):
+        training_runs(spark, data_dir)
+        row = registered_version(spark, data_dir)
+    model = PipelineModel.load(row.model_path)
+    state = load_frozen_state(spark, row.state_path)
+    matrix = features.apply_feature_state(clean_feed(spark, data_dir), state)
+    p = F.col("risk_probability")
+    return models.class1_probability(model, matrix).select(
+        KEY,
+        "risk_probability",
+        scores.credit_score(p).alias("credit_score"),
+        scores.risk_band(p).alias("risk_category"),
+        F.lit(row.version).alias("model_version"),
+    )

@@ -84,3 +84,12 @@ def test_train_and_select_records_and_promotes(spark, mid_dir):
     for r in runs:
         assert 0.0 <= r.roc_auc <= 1.0
         assert (r.version is not None) == (r.roc_auc > training_jobs.PROMOTION_AUC)
+
+
+def test_scoring_with_the_registered_model(spark, small_dir):
+    scored = training_jobs.score_with_promoted_model(spark, small_dir).cache()
+    customers = scoring_jobs.apply_feature_state(spark, small_dir).count()
+    assert scored.count() == customers
+    assert scored.where("risk_probability < 0 OR risk_probability > 1").count() == 0
+    assert scored.where("credit_score < 300 OR credit_score > 850").count() == 0
+    assert scored.select("model_version").distinct().count() == 1
