@@ -190,6 +190,7 @@ def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapsh
     flags = F.create_map(*[x for c in centers for x in (F.lit(renum[c.cluster_id]), F.lit(int(c.cluster_id == top)))])
     labelled = assigned.withColumn("cluster_id", F.element_at(mapping, F.col("cluster_id")))
     labelled = labelled.withColumn("is_high_risk", F.element_at(flags, F.col("cluster_id")).cast("int"))
+    points.unpersist()
     return labelled, centres, scales
 
 

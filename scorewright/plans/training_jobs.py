@@ -81,6 +81,7 @@ def _fit_and_predict(spark: SparkSession, data_dir: str, job: str, classifier) -
     out = workspace.run_dir(spark, job)
     train, test = _train_test(spark, data_dir, out)
     model = models.fit_pipeline(train, classifier)
+    train.unpersist()
     model.write().overwrite().save(f"{out}/model")
     reloaded = PipelineModel.load(f"{out}/model")
     scored = models.class1_probability(reloaded, test)
@@ -108,6 +109,7 @@ def _grid(spark: SparkSession, train: DataFrame, out: str):
         fam_rows, best_model, _ = models.cross_validate(folds, family)
         rows += fam_rows
         winners[family] = (best_model, next(r[1] for r in fam_rows if r[3]))
+    folds.unpersist()
     table = spark.createDataFrame(rows, "model string, params string, mean_auc double, best boolean")
     return workspace.write_and_read(table.coalesce(1), f"{out}/grid"), winners
 
@@ -190,6 +192,7 @@ def training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         ("logistic_regression", "penalty=l2,C=1", models.fit_pipeline(train, models.PenalizedLogisticRegression())),
         ("random_forest", "trees=100,depth=10", models.fit_pipeline(train, models.forest(100, 10, SEED))),
     ]
+    train.unpersist()
     return record_runs(spark, data_dir, runs, test, out).drop("model_path", "state_path")
 
 
@@ -247,6 +250,7 @@ def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.run_dir(spark, "train_and_select")
     train, test = fitted_train_test(spark, data_dir, out)
     _, winners = _grid(spark, train, out)
+    train.unpersist()
     runs = [(family, params, model) for family, (model, params) in winners.items()]
     recorded = record_runs(spark, data_dir, runs, test, out)
     versions = registry(spark, data_dir)
@@ -265,6 +269,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.run_dir(spark, "model_roundtrip")
     train, test = fitted_train_test(spark, data_dir, out)
     fitted = models.fit_pipeline(train, models.PenalizedLogisticRegression())
+    train.unpersist()
     run = record_runs(spark, data_dir, [("logistic_regression", "penalty=l2,C=1", fitted)], test, out).first()
     version_row = registry(spark, data_dir).where(F.col("run_id") == run.run_id).first()
     if version_row is None:
