@@ -12,6 +12,7 @@ category with a zero cell gets 0.5 added to both of its counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewright.operators.joins import bounded_broadcast
+from scorewright.workspace import shared_dir
 
 # Added to both counts of a category with zero events or zero non-events.
 ZERO_CELL_ADJUSTMENT = 0.5
+# Distinct values per partition when ranking category values.
+RANK_ROWS_PER_PARTITION = 1_000_000
 
 
 def long_categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +53,11 @@ def long_categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str
 def category_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """(feature, category, code): 0-based rank of each non-null value per feature.
 
-    Integers rank numerically, text by binary (code point) order.
+    Integers rank numerically, text by binary (code point) order. Distinct
+    values are range-partitioned and sorted, so no task holds a whole
+    feature: each row's position inside its partition is fixed once by a
+    checkpoint, and a small table of per-(feature, partition) counts gives
+    each block's offset within its feature.
     """
     distinct = (
         long_categories(rows, features)
@@ -57,9 +65,28 @@ def category_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("feature", "category")
         .agg(F.max("num").alias("num"))
     )
-    w = Window.partitionBy("feature").orderBy(F.col("num").asc_nulls_last(), F.col("category"))
-    return distinct.select(
-        "feature", "category", (F.row_number().over(w) - 1).cast("int").alias("code")
+    order = [F.col("feature"), F.col("num").asc_nulls_last(), F.col("category")]
+    parts = max(1, math.ceil(distinct.count() / RANK_ROWS_PER_PARTITION))
+    shared_dir(rows.sparkSession)
+    positioned = (
+        distinct.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    positioned = positioned.withColumn("_part", F.shiftright("_id", 33)).withColumn(
+        "_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    blocks = positioned.groupBy("feature", "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "feature", "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    code = F.col("_offset") + F.col("_pos") - F.col("_first")
+    return positioned.join(F.broadcast(offsets), ["feature", "_part"]).select(
+        "feature", "category", code.cast("int").alias("code")
     )
 
 

@@ -265,3 +265,16 @@ def test_correlation_null_for_constant(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
     r = {(x.col_a, x.col_b): x.r for x in profile.correlation_matrix(df, ["a", "b"]).collect()}
     assert r[("a", "a")] == 1.0 and r[("b", "b")] is None and r[("a", "b")] is None
+
+
+def test_category_codes_across_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "RANK_ROWS_PER_PARTITION", 7)
+    words = [f"w{i:03d}" for i in range(60)] + ["W", " w", "é"]
+    rows = [(w, i % 13 * 10 - 40) for i, w in enumerate(words)] + [(None, None)]
+    df = spark.createDataFrame(rows, "s string, n int")
+    codes = {(r.feature, r.category): r.code for r in encoding.category_codes(df, ["s", "n"]).collect()}
+    text = sorted(w for w in words)
+    ints = sorted({n for _, n in rows if n is not None})
+    expected = {("s", w): i for i, w in enumerate(text)}
+    expected.update({("n", str(v)): i for i, v in enumerate(ints)})
+    assert codes == expected
