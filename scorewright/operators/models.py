@@ -111,8 +111,12 @@ def exact_auc_evaluator() -> BinaryClassificationEvaluator:
     )
 
 
-def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parallelism: int = 4):
-    """Mean 3-fold AUC per candidate of one family; returns (rows, best refit model)."""
+def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parallelism: int | None = None):
+    """Mean 3-fold AUC per candidate of one family; returns (rows, best refit model).
+
+    Candidates are fitted concurrently, by default as many at once as there
+    are candidates or cluster cores, whichever is fewer.
+    """
     features = Pipeline(stages=feature_stages()).fit(train)
     data = features.transform(train)
     if family == "logistic_regression":
@@ -123,6 +127,8 @@ def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parall
         est = forest()
         grid = [{est.numTrees: t, est.maxDepth: d} for t, d in FOREST_GRID]
         names = [f"trees={t},depth={d}" for t, d in FOREST_GRID]
+    if parallelism is None:
+        parallelism = max(1, min(len(grid), train.sparkSession.sparkContext.defaultParallelism))
     cv = CrossValidator(
         estimator=est,
         estimatorParamMaps=grid,
