@@ -106,29 +106,47 @@ def _latest_table_root(spark: SparkSession, data_dir: str) -> str:
     return workspace.table_dir(spark, "latest_request_scores", digest)
 
 
-def _current_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return 0, None
-    versions = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(jvm_path)
-        if st.isDirectory() and st.getPath().getName().startswith("version=")
-        and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    if not versions:
-        return 0, None
-    v = max(versions)
-    return v, spark.read.parquet(f"{root}/version={v}")
+# Hash buckets of the customer-keyed score table; a merge rewrites only touched buckets.
+LATEST_BUCKETS = 64
+
+LATEST_SCHEMA = (
+    "customer_id string, request_id string, received_at timestamp, risk_probability double, "
+    "credit_score int, risk_category string, bucket int"
+)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def merge_into_latest(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
+    """Upsert per-customer scores into the bucketed table at ``root``; return the table.
+
+    Only the buckets that hold an updated customer are read, merged and
+    overwritten (dynamic partition overwrite); the merged rows are
+    checkpointed first so the write never reads the files it replaces.
+    """
+    bucket = F.pmod(F.xxhash64(F.col("customer_id")), F.lit(LATEST_BUCKETS)).cast("int")
+    updates = updates.withColumn("bucket", bucket)
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+    current = None
+    if touched and _exists(spark, root):
+        current = spark.read.schema(LATEST_SCHEMA).parquet(root).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = merge_latest(current, updates.drop("bucket")).withColumn("bucket", bucket)
+    workspace.shared_dir(spark)
+    merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(root)
+    return spark.read.schema(LATEST_SCHEMA).parquet(root).drop("bucket")
 
 
 def latest_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this run's request scores into the customer-keyed score table.
 
-    The table is versioned: a merge reads the newest complete version, keeps
-    the latest score per customer and writes the next version, so a re-run or
-    a replay of requests already applied changes no row.
+    Each customer keeps the score of its latest request; rows are updated in
+    place bucket by bucket, so a re-run or a replay of requests already
+    applied changes no row.
     """
     state = load_frozen_state(spark, data_dir, weights=True)
     out = workspace.run_dir(spark, "latest_request_scores")
@@ -137,10 +155,8 @@ def latest_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = score_checked(checked, state).join(arrivals, "request_id").select(
         "customer_id", "request_id", "received_at", "risk_probability", "credit_score", "risk_category"
     )
-    root = _latest_table_root(spark, data_dir)
-    version, current = _current_version(spark, root)
-    merged = merge_latest(current, updates)
-    return workspace.write_and_read(merged, f"{root}/version={version + 1}")
+    updates = workspace.write_and_read(updates, f"{out}/updates")
+    return merge_into_latest(spark, _latest_table_root(spark, data_dir), updates)
 
 
 def score_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,3 +180,29 @@ def test_population_stability_by_brute_force(spark, small_dir):
             psi += (ab - eb) * np.log(ab / eb)
         assert got[f].psi == pytest.approx(psi, rel=1e-9, abs=1e-12), f
         assert got[f].expected_rows == len(expected) and got[f].actual_rows == len(actual)
+
+
+def test_latest_scores_upsert_in_place(spark, scratch_dir):
+    import os
+
+    root = os.path.join(scratch_dir, "latest")
+    cols = "customer_id string, request_id string, received_at timestamp, risk_probability double, credit_score int, risk_category string"
+    day = dt.datetime(2026, 1, 1)
+    first = spark.createDataFrame(
+        [(f"C{i}", f"R{i}", day, 0.1, 795, "Low Risk") for i in range(200)], cols
+    )
+    request_jobs.merge_into_latest(spark, root, first)
+    buckets_before = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("bucket=")}
+    later = spark.createDataFrame(
+        [("C1", "R900", day + dt.timedelta(days=1), 0.7, 465, "High Risk"),
+         ("C2", "R000", day - dt.timedelta(days=1), 0.9, 355, "High Risk")],
+        cols,
+    )
+    merged = {r.customer_id: r for r in request_jobs.merge_into_latest(spark, root, later).collect()}
+    assert len(merged) == 200
+    assert merged["C1"].request_id == "R900" and merged["C1"].credit_score == 465
+    assert merged["C2"].request_id == "R2"
+    touched = {f"bucket={r.b}" for r in later.selectExpr("cast(pmod(xxhash64(customer_id), 64) as int) as b").collect()}
+    for d, files in buckets_before.items():
+        if d not in touched:
+            assert sorted(os.listdir(os.path.join(root, d))) == files
