@@ -103,7 +103,7 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 def _latest_table_root(spark: SparkSession, data_dir: str) -> str:
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace.table_dir(spark, "latest_request_scores", digest)
+    return workspace.table_dir(spark, "tables", "latest_request_scores_by_bucket", digest)
 
 
 # Hash buckets of the customer-keyed score table; a merge rewrites only touched buckets.

@@ -145,7 +145,7 @@ def _evaluate(model, test: DataFrame) -> dict[str, float]:
 
 def _runs_table(spark: SparkSession, data_dir: str) -> str:
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace.table_dir(spark, "training_runs", digest)
+    return workspace.table_dir(spark, "tables", "training_runs", digest)
 
 
 def record_runs(spark: SparkSession, data_dir: str, runs: list[tuple[str, str, object]], test: DataFrame, out: str) -> DataFrame:
@@ -213,9 +213,16 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return promoted(spark.read.option("mergeSchema", "true").parquet(_runs_table(spark, data_dir)))
 
 
-def registered_version(spark: SparkSession, data_dir: str, version: int | None = None):
-    """The registry row of ``version``, or of the version with the highest AUC; fails if absent."""
+def registered_version(
+    spark: SparkSession, data_dir: str, version: int | None = None, with_state: bool = False
+):
+    """The registry row of ``version``, or of the version with the highest AUC; fails if absent.
+
+    ``with_state`` keeps only versions whose run recorded its feature state.
+    """
     versions = registry(spark, data_dir)
+    if with_state:
+        versions = versions.where(F.col("state_path").isNotNull())
     if version is not None:
         row = versions.where(F.col("version") == version).first()
     else:
@@ -294,10 +301,10 @@ def score_with_promoted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from scorewright.operators import features
 
     try:
-        row = registered_version(spark, data_dir)
+        row = registered_version(spark, data_dir, with_state=True)
     except (LookupError, AnalysisException):
         training_runs(spark, data_dir)
-        row = registered_version(spark, data_dir)
+        row = registered_version(spark, data_dir, with_state=True)
     model = PipelineModel.load(row.model_path)
     state = load_frozen_state(spark, row.state_path)
     matrix = features.apply_feature_state(clean_feed(spark, data_dir), state)
