@@ -111,7 +111,7 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: tuple[SecretRule
     if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     else:
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+        ledger = spark.range(0).select(F.from_json(F.lit("{}"), LEDGER_SCHEMA).alias("row")).select("row.*")
     scan_unseen(versions, ledger, rules).write.mode("append").parquet(ledger_path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
