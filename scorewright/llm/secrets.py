@@ -45,11 +45,9 @@ BASE_RULES = (
         8,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 16),
-    SecretRule("hex", r"[0-9a-f]+", 0, 32),
+    SecretRule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 RULES = (*BASE_RULES, SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0))
-# A quick test that a text can hold a match long enough to count, where one exists.
-_POSSIBLE = {"hex": r"[0-9a-f]{32}"}
 REDACTED = "[secret]"
 
 LEDGER_SCHEMA = (
@@ -76,10 +74,9 @@ def _rule_hits(text: Column, rule: SecretRule) -> Column:
             F.length(gap).alias("gap"), F.length(m["match"]).alias("size"), F.length(m["value"]).alias("value")
         ),
     )
-    possible = text.rlike(_POSSIBLE.get(rule.kind, rule.pattern))
     # The text behind the last match is the last gap and has no match.
     found = F.filter(parts, lambda p: p["size"].isNotNull())
-    return F.when(possible, F.struct(F.lit(rule.version).alias("rule"), found.alias("parts")))
+    return F.when(text.rlike(rule.pattern), F.struct(F.lit(rule.version).alias("rule"), found.alias("parts")))
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
@@ -134,11 +131,10 @@ def ledger_spans(ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Da
         )
     )
     known = ledger.select("blob", F.explode("hits").alias("hit")).dropDuplicates(["blob", "hit"])
-    matches = known.select(
-        "blob",
-        F.filter(details, lambda d: d["rule"] == F.col("hit.rule"))[0].alias("rule"),
-        F.posexplode("hit.parts").alias("i", "part"),
+    known = known.select(
+        "blob", F.filter(details, lambda d: d["rule"] == F.col("hit.rule"))[0].alias("rule"), "hit.parts"
     ).where("rule is not null")
+    matches = known.select("blob", "rule", F.posexplode("parts").alias("i", "part"))
     in_text = Window.partitionBy("blob", "rule.rank").orderBy("i")
     end = F.sum(F.col("part.gap") + F.col("part.size")).over(in_text)
     spans = (
