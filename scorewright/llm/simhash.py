@@ -194,13 +194,16 @@ def trie_links(prints: DataFrame, n_prints: int, max_bits: int = MAX_BITS) -> Da
     links = None
     while True:
         node = F.shiftrightunsigned("print", 64 - depth)
-        # At most n_prints / NODE_LIMIT nodes are full.
-        full = [r[0] for r in prints.groupBy(node.alias("node")).count().where(F.col("count") > NODE_LIMIT).collect()]
+        full = []
+        if depth + MORE_LEVELS < 64:  # deeper nodes hold a few fingerprints at most
+            sizes = prints.groupBy(node.alias("node")).count()
+            # At most n_prints / NODE_LIMIT nodes are full.
+            full = [r["node"] for r in sizes.where(F.col("count") > NODE_LIMIT).collect()]
         is_full = F.col("node").isin(full) | F.col("node").bitwiseXOR(F.col("difference")).isin(full)
         ready = rows.where(~is_full) if full else rows
         found = ready.groupBy("node", "difference").applyInPandas(_pair_join(depth, max_bits), "u long, v long")
         links = found if links is None else links.unionByName(found)
-        if not full or depth + MORE_LEVELS > 60:
+        if not full:
             return links
         rows = _descend(rows.where(is_full), depth, MORE_LEVELS, max_bits)
         depth += MORE_LEVELS

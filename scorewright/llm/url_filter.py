@@ -36,13 +36,13 @@ DEFAULT_RULES = (
 )
 
 
-def url_host(url: Column) -> Column:
+def url_host(url: Column | str) -> Column:
     """What stands between ``://`` and the path, with A-Z lower-cased; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
-def url_path(url: Column) -> Column:
+def url_path(url: Column | str) -> Column:
     """What stands between the host and ``?``, ``#`` or the end; else empty."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
