@@ -20,15 +20,19 @@ KEY = "customer_id"
 
 
 def customer_rollup(
-    clean: DataFrame, keys: Sequence[str] = (KEY,), order_col: str = "row_seq"
+    clean: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    order_col: str = "row_seq",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key group of clean rows.
 
     ``kept`` is the row with the highest ``order_col`` (the last landed, not
-    the latest in time). ``latest_micros`` is the latest event instant.
+    the latest in time), with the columns ``keep`` or else all; only these are
+    read and shuffled. ``latest_micros`` is the latest event instant.
     """
     keys = list(keys)
-    kept_cols = [c for c in clean.columns if c not in keys]
+    kept_cols = [c for c in clean.columns if c not in keys and (keep is None or c in keep)]
     amount = F.col("amount")
     return clean.groupBy(*keys).agg(
         F.max_by(F.struct(*kept_cols), F.col(order_col)).alias("kept"),

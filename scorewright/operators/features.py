@@ -26,6 +26,17 @@ from scorewright.sources.schemas import (
 from scorewright.sources.state import FrozenState
 
 
+# Columns of a customer's kept row that the features are built from.
+KEPT_COLUMNS = (*CATEGORICAL_FEATURES, "amount", "value", "country_code", "fraud_result", "transaction_start_time")
+
+
+def feature_rollup(
+    clean: DataFrame, keys: Sequence[str] = (customers.KEY,), order_col: str = "row_seq"
+) -> DataFrame:
+    """The customer rollup with just the columns that :func:`engineered_rows` needs."""
+    return customers.customer_rollup(clean, keys, order_col, (*KEPT_COLUMNS, order_col))
+
+
 def engineered_rows(
     rollup: DataFrame, snapshot: Column, keys: Sequence[str], order_col: str = "row_seq"
 ) -> DataFrame:
@@ -92,7 +103,7 @@ def apply_feature_state(
     order_col: str = "row_seq",
 ) -> DataFrame:
     """Model features of each key group of clean rows, from frozen state only."""
-    rollup = customers.customer_rollup(clean, keys, order_col)
+    rollup = feature_rollup(clean, keys, order_col)
     snapshot = F.lit(state.snapshot_micros)
     engineered = engineered_rows(rollup, snapshot, keys, order_col)
     return model_matrix_from_state(engineered, state, keys)

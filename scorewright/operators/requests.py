@@ -141,7 +141,13 @@ def validate(requests: DataFrame) -> DataFrame:
     element's fields are looked up once; the checks and the typed values are
     derived from that lookup.
     """
-    parsed = requests.withColumn("_v", F.try_parse_json(F.col("body")))
+    # A lenient parser stops at the end of the first value. With the body as the first of
+    # two list elements, text behind it breaks the list or comes before the end mark,
+    # which is the body's own hash and so cannot stand in the body.
+    mark = F.xxhash64("body").cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == mark
+    parsed = requests.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
     elements = F.try_variant_get(F.col("_v"), "$.transactions", "array<variant>")
     checked = F.transform(F.transform(elements, _fields), _checked_element)
     with_elems = parsed.withColumn("_c", checked)

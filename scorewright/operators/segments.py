@@ -119,14 +119,15 @@ def _same_centers(a: Sequence[Center], b: Sequence[Center], tol: float = 1e-12)
 
 
 def settle(
-    points: DataFrame, cols: Sequence[str], centers: Sequence[Center], max_rounds: int = 200
+    points: DataFrame, cols: Sequence[str], centers: Sequence[Center], max_rounds: int = 10_000
 ) -> tuple[list[Center], dict[int, int]]:
     """Lloyd steps to a fixed point, then improving single moves, repeated.
 
-    Returns centres equal to their clusters' means and the cluster sizes.
+    Returns centres equal to their clusters' means and the cluster sizes. Every
+    round lowers the total squared distance, so this ends by itself; if
+    ``max_rounds`` come first it fails rather than return unsettled centres.
     """
     centers = list(centers)
-    sizes: dict[int, int] = {}
     for _ in range(max_rounds):
         rows = _cluster_means(points, cols, centers)
         if len(rows) < len(centers):
@@ -136,7 +137,7 @@ def settle(
         if _same_centers(new, centers):
             move = _best_single_move(points, cols, centers, sizes)
             if move is None:
-                break
+                return centers, sizes
             # Apply the move to the two affected means, then resume Lloyd steps.
             x = [float(move[c]) for c in cols]
             a, b = int(move.m.a), int(move.m.b)
@@ -153,7 +154,7 @@ def settle(
             centers = upd
             continue
         centers = new
-    return centers, sizes
+    raise RuntimeError(f"segments did not settle within {max_rounds} rounds")
 
 
 def pinned(points: DataFrame, key: str, n_rows: int) -> DataFrame:

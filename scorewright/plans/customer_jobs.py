@@ -15,7 +15,7 @@ from scorewright import workspace
 from scorewright.functions import times
 from scorewright.operators import cleaning, customers, encoding, joins, sampling, segments
 from scorewright.operators import features as feature_ops
-from scorewright.operators.features import engineered_rows, model_matrix_from_state
+from scorewright.operators.features import engineered_rows, feature_rollup, model_matrix_from_state
 from scorewright.sources.schemas import (
     CATEGORICAL_FEATURES,
     MODEL_FEATURES,
@@ -91,7 +91,8 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_vs_latest_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.last_vs_latest(customers.customer_rollup(clean_feed(spark, data_dir)))
+    clean = clean_feed(spark, data_dir)
+    return customers.last_vs_latest(customers.customer_rollup(clean, keep=["row_seq", "transaction_start_time"]))
 
 
 def attach_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +213,7 @@ def engineered_customers(spark: SparkSession, data_dir: str, out: str) -> tuple[
     clean = clean_feed(spark, data_dir)
     snap_row = clean.agg(F.max(F.unix_micros("transaction_start_time")).alias("m")).first()
     snapshot = int(snap_row.m) + times.MICROS_PER_DAY
-    rows = engineered_rows(customers.customer_rollup(clean), F.lit(snapshot), [KEY])
+    rows = engineered_rows(feature_rollup(clean), F.lit(snapshot), [KEY])
     return workspace.write_and_read(rows, f"{out}/engineered"), snapshot
 
 
@@ -313,7 +314,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.run_dir(spark, "standardize_features")
     clean = clean_feed(spark, data_dir)
-    rows = engineered_rows(customers.customer_rollup(clean), F.lit(0), [KEY]).select(
+    rows = engineered_rows(feature_rollup(clean), F.lit(0), [KEY]).select(
         KEY, *SCALED_FEATURES
     )
     rows = workspace.write_and_read(rows, f"{out}/matrix_inputs")

@@ -9,8 +9,6 @@ on small rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from scorewright.functions import times
 from scorewright.operators import features, partitioning, requests
 from scorewright.sources.schemas import MODEL_FEATURES
 from scorewright.sources.state import FrozenState, load_frozen_state
-from scorewright.sources.tables import score_requests
+from scorewright.sources.tables import score_requests, table_version
 
 KEYS = ["request_id", "customer_id"]
 SCORES = ["risk_probability", "credit_score", "risk_category"]
@@ -85,9 +83,14 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Keep, per customer, the score of the latest request (ties: greatest request_id)."""
-    rows = updates if current is None else current.unionByName(updates)
-    order = F.struct("received_at", "request_id")
+    """Keep, per customer, the score of the latest request (ties: greatest request_id).
+
+    A new score of a request replaces the stored one.
+    """
+    rows = updates.withColumn("is_update", F.lit(True))
+    if current is not None:
+        rows = rows.unionByName(current.withColumn("is_update", F.lit(False)))
+    order = F.struct("received_at", "request_id", "is_update")
     best = F.max_by(
         F.struct("request_id", "received_at", "risk_probability", "credit_score", "risk_category"), order
     )
@@ -102,8 +105,8 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def _latest_table_root(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace.table_dir(spark, "tables", "latest_request_scores_by_bucket", digest)
+    version = table_version(spark, data_dir, "score_requests")
+    return workspace.table_dir(spark, "tables", "latest_request_scores_by_bucket", version)
 
 
 # Hash buckets of the customer-keyed score table; a merge rewrites only touched buckets.

@@ -23,7 +23,7 @@ KEY = "customer_id"
 def _frozen_customers(spark: SparkSession, data_dir: str, state: FrozenState) -> DataFrame:
     """Engineered customers with recency from the frozen snapshot and frozen segment."""
     clean = clean_feed(spark, data_dir)
-    rollup = customers.customer_rollup(clean)
+    rollup = features.feature_rollup(clean)
     rows = features.engineered_rows(rollup, F.lit(state.snapshot_micros), [KEY])
     return features.with_frozen_cluster(rows, state)
 
@@ -91,9 +91,8 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     state = load_frozen_state(spark, data_dir)
-    kept = customers.kept_rows(
-        customers.customer_rollup(clean_feed(spark, data_dir)), [KEY, *CATEGORICAL_FEATURES]
-    )
+    rollup = customers.customer_rollup(clean_feed(spark, data_dir), keep=CATEGORICAL_FEATURES)
+    kept = customers.kept_rows(rollup, [KEY, *CATEGORICAL_FEATURES])
     return encoding.woe_encode(kept, state.woe, CATEGORICAL_FEATURES).select(
         KEY, *CATEGORICAL_FEATURES
     )

@@ -16,7 +16,6 @@ ROC AUC exceeds 0.65.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +27,7 @@ from scorewright.operators import features, metrics, models, sampling
 from scorewright.plans.customer_jobs import clean_feed
 from scorewright.sources.schemas import MODEL_FEATURES
 from scorewright.sources.state import load_frozen_state
+from scorewright.sources.tables import table_version
 
 KEY = "customer_id"
 LABEL = "is_high_risk"
@@ -144,8 +144,8 @@ def _evaluate(model, test: DataFrame) -> dict[str, float]:
 
 
 def _runs_table(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace.table_dir(spark, "tables", "training_runs", digest)
+    version = table_version(spark, data_dir, "raw_transactions")
+    return workspace.table_dir(spark, "tables", "training_runs", version)
 
 
 def record_runs(spark: SparkSession, data_dir: str, runs: list[tuple[str, str, object]], test: DataFrame, out: str) -> DataFrame:
@@ -287,8 +287,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return again.join(direct, KEY).select(KEY, F.lit(version).alias("version"), "risk_probability", "fitted_probability")
 
 
-def score_with_promoted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer with the best registered model of this feed.
+def score_with_promoted_model(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Score every customer with a registered model of this feed: ``version``, or else the best.
 
     Trains and registers models first when the feed has none. Features come
     from the feature state saved with the model's run, so the model sees
@@ -301,8 +301,10 @@ def score_with_promoted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from scorewright.operators import features
 
     try:
-        row = registered_version(spark, data_dir, with_state=True)
+        row = registered_version(spark, data_dir, version, with_state=True)
     except (LookupError, AnalysisException):
+        if version is not None:
+            raise
         training_runs(spark, data_dir)
         row = registered_version(spark, data_dir, with_state=True)
     model = PipelineModel.load(row.model_path)

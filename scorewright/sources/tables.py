@@ -6,9 +6,11 @@ Every reader applies the declared schema from :mod:`scorewright.sources.schemas`
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewright.sources.schemas import TABLE_SCHEMAS
 
@@ -26,6 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short name for the table's path and present files; it changes when files do."""
+    path = table_path(data_dir, name)
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).select(F.xxhash64(file).alias("file")).distinct()
+    present = files.agg(F.count("*"), F.bit_xor("file")).first()
+    return hashlib.sha1(repr((path, *present)).encode()).hexdigest()[:12]
+
+
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
 

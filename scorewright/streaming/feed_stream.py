@@ -92,14 +92,21 @@ def daily_volume_view(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.latest_per_key(spark, f"{out_dir}/daily_volume", DAILY_STATE, ["event_date"])
 
 
-def streaming_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed once through to the end and return the customer RFM."""
+def streaming_customer_rfm(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the feed once through to the end and return the customer RFM.
+
+    ``files_per_batch`` bounds a micro-batch; by default it takes all files that are there.
+    """
     out = workspace.run_dir(spark, "streaming_customer_rfm")
-    start_customer_rfm(stream_table(spark, data_dir, "raw_transactions", 1), out).awaitTermination()
+    start_customer_rfm(stream_table(spark, data_dir, "raw_transactions", files_per_batch), out).awaitTermination()
     return customer_rfm_view(spark, out)
 
 
-def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_volume(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     out = workspace.run_dir(spark, "streaming_daily_volume")
-    start_daily_volume(stream_table(spark, data_dir, "raw_transactions", 1), out).awaitTermination()
+    start_daily_volume(stream_table(spark, data_dir, "raw_transactions", files_per_batch), out).awaitTermination()
     return daily_volume_view(spark, out)

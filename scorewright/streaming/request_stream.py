@@ -71,10 +71,12 @@ def rejects_view(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{out_dir}/rejected", REJECTS).drop("batch_id")
 
 
-def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_stream(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the request table through to the end; return all scores."""
     state = load_frozen_state(spark, data_dir, weights=True)
     out = workspace.run_dir(spark, "score_request_stream")
-    source = stream_table(spark, data_dir, "score_requests", 1)
+    source = stream_table(spark, data_dir, "score_requests", files_per_batch)
     start_request_scoring(source, state, out).awaitTermination()
     return scores_view(spark, out)

@@ -46,6 +46,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "IsNotNull(customer_id)" in text
 
 
+def test_features_read_only_their_columns(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    text = plan_text(scoring_jobs.apply_feature_state(spark, small_dir))
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
+    assert {c.split(":")[0] for c in schema.split(",")} == {
+        "row_seq", "customer_id", "country_code", "provider_id", "product_id", "product_category", "channel_id",
+        "amount", "transaction_start_time", "pricing_strategy", "fraud_result",
+    }
+
+
 def test_frozen_state_is_broadcast(spark, small_dir):
     text = plan_text(scoring_jobs.woe_encode(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text

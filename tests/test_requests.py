@@ -55,6 +55,11 @@ def without(field):
 CASES = [
     ("ok", body(element(), element(CustomerId="CU2")), None, 2),
     ("bad-json", '{"transactions": [{"TransactionId": "TX1"', "malformed_json", None),
+    ("text-behind", body(element()) + " more", "malformed_json", None),
+    ("two-objects", body(element()) + body(element()), "malformed_json", None),
+    ("stray-brace", body(element()) + "}", "malformed_json", None),
+    ("second-element", body(element()) + ',"#end"', "malformed_json", None),
+    ("time-and-line-break", body(element(TransactionStartTime="2025-03-04T10:11:12Z\n")), "bad_time", 1),
     ("no-key", json.dumps({"items": []}), "no_transactions", None),
     ("not-array", json.dumps({"transactions": {"a": 1}}), "no_transactions", None),
     ("null-list", json.dumps({"transactions": None}), "no_transactions", None),
@@ -206,3 +211,29 @@ def test_latest_scores_upsert_in_place(spark, scratch_dir):
     for d, files in buckets_before.items():
         if d not in touched:
             assert sorted(os.listdir(os.path.join(root, d))) == files
+
+
+def _folder_with_requests(spark, folder, state_dir, rows):
+    """A data folder with the given requests and the frozen state of ``state_dir``."""
+    for name in ("cluster_centers", "feature_scales", "woe_values", "score_weights"):
+        spark.read.parquet(f"{state_dir}/{name}.parquet").write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame(rows, SCORE_REQUESTS).write.mode("overwrite").parquet(f"{folder}/score_requests.parquet")
+
+
+def test_latest_scores_follow_replaced_requests(spark, small_dir, scratch_dir):
+    for customers in (("CU1", "CU2"), ("CU3",)):
+        rows = [(f"RQ-{c}", T0, body(element(CustomerId=c))) for c in customers]
+        _folder_with_requests(spark, scratch_dir, small_dir, rows)
+        for _ in range(2):
+            latest = request_jobs.latest_request_scores(spark, scratch_dir).collect()
+            assert sorted(r["customer_id"] for r in latest) == list(customers)
+
+
+def test_new_score_of_the_same_request_wins(spark):
+    schema = (
+        "customer_id string, request_id string, received_at timestamp, risk_probability double, "
+        "credit_score int, risk_category string"
+    )
+    stored = spark.createDataFrame([("CU1", "RQ1", T0, 0.9, 400, "high")], schema)
+    again = spark.createDataFrame([("CU1", "RQ1", T0, 0.1, 800, "low")], schema)
+    assert request_jobs.merge_latest(stored, again).first()["credit_score"] == 800

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorewright.operators import segments
@@ -108,3 +109,12 @@ def test_unknown_encoding_fails(spark, mid_dir):
 
     with pytest.raises(ValueError, match="unknown encoding"):
         customer_jobs.model_matrix(spark, mid_dir, encoding_kind="target")
+
+
+def test_unsettled_segments_are_an_error(spark):
+    points = spark.createDataFrame([(float(x), 0.0, 0.0) for x in (0, 1, 2, 10, 11, 30)], "recency_z double, frequency_z double, monetary_z double")
+    far_off = [segments.Center(i, (float(i), 0.0, 0.0), 0) for i in range(3)]
+    with pytest.raises(RuntimeError):
+        segments.settle(points, Z, far_off, max_rounds=1)
+    centres, sizes = segments.settle(points, Z, far_off)
+    assert sorted(c.coords[0] for c in centres) == [1.0, 10.5, 30.0] and sum(sizes.values()) == 6
