@@ -17,9 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from scorewright.operators.joins import bounded_broadcast
+from scorewright.operators.joins import SALT_BUCKETS, fits_broadcast
 from scorewright.workspace import shared_dir
 
 # Added to both counts of a category with zero events or zero non-events.
@@ -92,17 +91,33 @@ def category_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def encode_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace each feature by its code; null and unseen values become -1."""
-    out = rows
-    small = bounded_broadcast(codes)
+    found = look_up(rows, codes, "code", features)
+    return found.select(*[F.coalesce(f"_code_{c}", F.lit(-1)).alias(c) if c in features else c for c in rows.columns])
+
+
+def look_up(rows: DataFrame, table: DataFrame, value: str, features: Sequence[str]) -> DataFrame:
+    """``rows`` with ``_{value}_{feature}``: what ``table`` says of each feature's category text.
+
+    A table within bounds is broadcast. A larger one is joined by a shuffle, with
+    every entry repeated for each salt, so that one common category's rows are
+    spread over several tasks.
+    """
+    small = table.select("feature", "category", value)
+    salts = 1
+    if fits_broadcast(small):
+        small = F.broadcast(small)
+    else:
+        salts = SALT_BUCKETS
+        small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        rows = rows.withColumn("_row_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
     for f in features:
-        lookup = small.where(F.col("feature") == f).select(
-            F.col("category").alias(f"_cat_{f}"), F.col("code").alias(f"_code_{f}")
-        )
-        out = out.join(lookup, F.col(f).cast("string") == F.col(f"_cat_{f}"), "left")
-        out = out.withColumn(f, F.coalesce(F.col(f"_code_{f}"), F.lit(-1))).drop(
-            f"_cat_{f}", f"_code_{f}"
-        )
-    return out
+        entry = small.where(F.col("feature") == f).withColumnRenamed("category", f"_cat_{f}")
+        entry = entry.withColumnRenamed(value, f"_{value}_{f}").drop("feature")
+        same = F.col(f).cast("string").eqNullSafe(F.col(f"_cat_{f}"))
+        if salts > 1:
+            same = same & (F.col("_row_salt") == F.col("_salt"))
+        rows = rows.join(entry, same, "left").drop(f"_cat_{f}", "_salt")
+    return rows.drop("_row_salt")
 
 
 def woe_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -161,14 +176,5 @@ def woe_encode(rows: DataFrame, woe_map: DataFrame, features: Sequence[str]) ->
     matching row gets 0. Each lookup is a null-safe join against the (small,
     size-checked) map, broadcast when within the bound.
     """
-    out = rows
-    small = bounded_broadcast(woe_map.select("feature", "category", "woe"))
-    for f in features:
-        lookup = small.where(F.col("feature") == f).select(
-            F.col("category").alias(f"_cat_{f}"), F.col("woe").alias(f"_woe_{f}")
-        )
-        out = out.join(lookup, F.col(f).cast("string").eqNullSafe(F.col(f"_cat_{f}")), "left")
-        out = out.withColumn(
-            f, F.coalesce(F.col(f"_woe_{f}"), F.lit(0.0)).cast(T.DoubleType())
-        ).drop(f"_cat_{f}", f"_woe_{f}")
-    return out
+    found = look_up(rows, woe_map, "woe", features)
+    return found.select(*[F.coalesce(f"_woe_{c}", F.lit(0.0)).alias(c) if c in features else c for c in rows.columns])

@@ -7,20 +7,30 @@ from pyspark.sql import functions as F
 
 # A lookup table is broadcast only when it has at most this many rows.
 BROADCAST_MAX_ROWS = 1_000_000
+# ... and at most this many bytes of values.
+BROADCAST_MAX_BYTES = 256 << 20
 # A key is hot when it holds more than this share of all rows.
 HOT_KEY_SHARE = 1e-4
 # Number of salt buckets a hot key is spread over.
 SALT_BUCKETS = 64
 
 
+def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether a lookup table is within both bounds; reads at most ``max_rows + 1`` rows of it."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in small.dtypes if kind == "string"]
+    width = F.lit(8 * len(small.columns)).cast("long")
+    for text in texts:
+        width = width + text
+    size = small.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(width).alias("bytes")).first()
+    return size.rows <= max_rows and (size.bytes or 0) <= max_bytes
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when its row count is within ``max_rows``.
+    """``small`` with a broadcast hint when its rows and bytes are within bounds.
 
-    The count is a cheap job over a lookup table. Beyond the bound the hint is
-    left off and Spark plans a shuffle join instead.
+    Beyond them the hint is left off and Spark plans a shuffle join instead.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return F.broadcast(small) if fits_broadcast(small, max_rows) else small
 
 
 def attach_per_key(

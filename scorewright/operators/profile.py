@@ -22,8 +22,8 @@ HIST_BINS = 50
 DENSITY_POINTS = 200
 # Beyond this many bandwidths a Gaussian kernel term is exactly 0 in doubles.
 KERNEL_REACH = 39.0
-# Columns whose approximate distinct count is below this are counted exactly.
-EXACT_DISTINCT_BELOW = 1000
+# Binary logarithm of the values that an approximate distinct count keeps per column.
+SKETCH_SIZE_LOG2 = 14
 APPROX_ACCURACY = 10_000
 BOX_WHISKER = 1.5
 
@@ -276,26 +276,17 @@ def category_cardinality(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_category_cardinality(raw: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Distinct counts: exact for small columns, HyperLogLog++ for large ones.
+def approx_category_cardinality(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct non-null values per column, from one theta sketch each in a single scan.
 
-    A first pass with a coarse sketch (relative error 0.05, a few hundred
-    registers per column) finds the columns estimated below
-    ``EXACT_DISTINCT_BELOW`` (with margin); those are counted exactly. Only
-    the remaining, large columns pay for the fine sketch (relative error
-    ``rsd``), so the 5% bound holds with a wide margin.
+    A sketch is exact up to ``2 ** SKETCH_SIZE_LOG2`` values and within about 2%
+    beyond. Values carry a mark in front, as sketches skip empty text.
     """
-    coarse = raw.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in cols]).first()
-    small = [c for c in cols if coarse[c] < 2 * EXACT_DISTINCT_BELOW]
-    large = [c for c in cols if c not in small]
-    counts: dict[str, int] = {}
-    if small:
-        counts.update({r.column_name: r.distinct_values for r in category_cardinality(raw, small).collect()})
-    if large:
-        fine = raw.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in large]).first()
-        counts.update({c: fine[c] for c in large})
-    rows = [(c, int(counts[c])) for c in cols]
-    return raw.sparkSession.createDataFrame(rows, "column_name string, distinct_values long")
+    marked = {c: F.concat(F.lit("="), F.col(c).cast("string")) for c in cols}
+    sketches = [F.theta_sketch_agg(text, SKETCH_SIZE_LOG2).alias(c) for c, text in marked.items()]
+    estimates = {c: F.coalesce(F.theta_sketch_estimate(c), F.lit(0).cast("long")) for c in cols}
+    counts = [F.struct(F.lit(c).alias("column_name"), n.alias("distinct_values")) for c, n in estimates.items()]
+    return raw.agg(*sketches).select(F.inline(F.array(*counts)))
 
 
 def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:

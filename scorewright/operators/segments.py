@@ -19,6 +19,10 @@ from scorewright.sources.state import Center
 
 # Rows per partition when pinning the fitting input (makes fits repeatable).
 FIT_ROWS_PER_PARTITION = 250_000
+# Single moves that one pass over the points collects; later passes find the rest.
+MOVES_PER_PASS = 1_000
+# A move must lower the total squared distance by more than this.
+MIN_GAIN = 1e-12
 
 
 def fit_scales(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -79,15 +83,15 @@ def _cluster_means(points: DataFrame, cols: Sequence[str], centers: Sequence[Cen
     ).collect()
 
 
-def _best_single_move(points: DataFrame, cols: Sequence[str], centers: Sequence[Center], sizes):
-    """The point whose move to another cluster lowers the total SSE the most.
+def _best_moves(points: DataFrame, cols: Sequence[str], centers: Sequence[Center], sizes: dict[int, int]) -> list:
+    """The points whose move to another cluster lowers the total SSE the most, best first.
 
     Moving x from a (size na) to b (size nb) changes the SSE by
     nb/(nb+1)*|x-cb|^2 - na/(na-1)*|x-ca|^2.
     """
     pt = [F.col(c) for c in cols]
     own = nearest_center(pt, centers)
-    best = None
+    moves = []
     for a in centers:
         na = sizes[a.cluster_id]
         if na <= 1:
@@ -98,15 +102,32 @@ def _best_single_move(points: DataFrame, cols: Sequence[str], centers: Sequence[
                 continue
             nb = sizes[b.cluster_id]
             gain = da - squared_distance(pt, b.coords) * F.lit(nb / (nb + 1))
-            cand = F.when(own == a.cluster_id, F.struct(gain.alias("g"), F.lit(a.cluster_id).alias("a"),
-                                                        F.lit(b.cluster_id).alias("b")))
-            best = cand if best is None else F.greatest(best, cand)
-    if best is None:
-        return None
-    row = points.select(best.alias("m"), *cols).where(F.col("m.g") > 1e-12).agg(
-        F.max_by(F.struct(*cols, F.col("m")), F.col("m.g")).alias("best")
-    ).first()
-    return row.best if row is not None else None
+            move = F.struct(gain.alias("gain"), F.lit(a.cluster_id).alias("a"), F.lit(b.cluster_id).alias("b"))
+            moves.append(F.when(own == a.cluster_id, move))
+    if not moves:
+        return []
+    best = F.greatest(*moves) if len(moves) > 1 else moves[0]
+    gaining = points.select(best.alias("m"), *cols).where(F.col("m.gain") > MIN_GAIN)
+    return gaining.orderBy(F.desc("m.gain"), *cols).limit(MOVES_PER_PASS).collect()
+
+
+def _apply_moves(moves: list, cols: Sequence[str], centers: Sequence[Center], sizes: dict[int, int]) -> list[Center]:
+    """Centres after each move in turn that still lowers the total SSE when its turn comes."""
+    means = {c.cluster_id: [float(v) for v in c.coords] for c in centers}
+    sizes = dict(sizes)
+    for row in moves:
+        a, b = row.m.a, row.m.b
+        x = [float(row[c]) for c in cols]
+        na, nb = sizes[a], sizes[b]
+        if na <= 1:
+            continue
+        from_a = math.dist(x, means[a]) ** 2 * na / (na - 1)
+        if from_a - math.dist(x, means[b]) ** 2 * nb / (nb + 1) <= 0:
+            continue
+        means[a] = [(m * na - v) / (na - 1) for m, v in zip(means[a], x)]
+        means[b] = [(m * nb + v) / (nb + 1) for m, v in zip(means[b], x)]
+        sizes[a], sizes[b] = na - 1, nb + 1
+    return [Center(c.cluster_id, tuple(means[c.cluster_id]), c.is_high_risk) for c in centers]
 
 
 def _same_centers(a: Sequence[Center], b: Sequence[Center], tol: float = 1e-12) -> bool:
@@ -135,24 +156,10 @@ def settle(
         new = _centers_from(rows)
         sizes = {int(r.cid): int(r.n) for r in rows}
         if _same_centers(new, centers):
-            move = _best_single_move(points, cols, centers, sizes)
-            if move is None:
+            moves = _best_moves(points, cols, centers, sizes)
+            if not moves:
                 return centers, sizes
-            # Apply the move to the two affected means, then resume Lloyd steps.
-            x = [float(move[c]) for c in cols]
-            a, b = int(move.m.a), int(move.m.b)
-            na, nb = sizes[a], sizes[b]
-            upd = []
-            for c in centers:
-                if c.cluster_id == a:
-                    coords = tuple((cc * na - xi) / (na - 1) for cc, xi in zip(c.coords, x))
-                elif c.cluster_id == b:
-                    coords = tuple((cc * nb + xi) / (nb + 1) for cc, xi in zip(c.coords, x))
-                else:
-                    coords = c.coords
-                upd.append(Center(c.cluster_id, coords, 0))
-            centers = upd
-            continue
+            new = _apply_moves(moves, cols, centers, sizes)
         centers = new
     raise RuntimeError(f"segments did not settle within {max_rounds} rounds")
 

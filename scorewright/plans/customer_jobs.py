@@ -149,12 +149,10 @@ def _save_scales(spark: SparkSession, scales: dict[str, tuple[float, float]], sc
 def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapshot_micros: int):
     """Fit RFM scaling and three settled segments; save them and the snapshot as state tables.
 
-    Returns (points with cluster_id and is_high_risk, centres table, RFM scales).
+    Returns (cluster_id and is_high_risk as columns over RFM rows, centres table, RFM scales).
     """
     scales = segments.fit_scales(customers_df, RFM_FEATURES)
-    points = customers_df.select(
-        KEY, *RFM_FEATURES, *_scaled(customers_df, RFM_FEATURES, scales, "_z")
-    )
+    points = customers_df.select(KEY, "recency", *_scaled(customers_df, RFM_FEATURES, scales, "_z"))
     zcols = [f"{f}_z" for f in RFM_FEATURES]
     points = workspace.write_and_read(points, f"{out}/rfm_points").cache()
     centers, _ = segments.fit_kmeans(points, zcols, KEY, k=3, seed=42)
@@ -187,12 +185,11 @@ def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapsh
         F.timestamp_micros("m").alias("snapshot_time")
     )
     workspace.write_and_read(snapshot_table, f"{out}/snapshot")
-    mapping = F.create_map(*[x for k, v in renum.items() for x in (F.lit(k), F.lit(v))])
-    flags = F.create_map(*[x for c in centers for x in (F.lit(renum[c.cluster_id]), F.lit(int(c.cluster_id == top)))])
-    labelled = assigned.withColumn("cluster_id", F.element_at(mapping, F.col("cluster_id")))
-    labelled = labelled.withColumn("is_high_risk", F.element_at(flags, F.col("cluster_id")).cast("int"))
     points.unpersist()
-    return labelled, centres, scales
+    fitted = [segments.Center(cluster, tuple(coords), flag) for cluster, *coords, _, flag in sorted(rows)]
+    cluster = segments.nearest_center([segments.zscore(F.col(f), *scales[f]) for f in RFM_FEATURES], fitted)
+    labels = [cluster.cast("int").alias("cluster_id"), segments.risk_flag(cluster, fitted).alias("is_high_risk")]
+    return labels, centres, scales
 
 
 def rfm_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +241,8 @@ def fit_customer_table(spark: SparkSession, data_dir: str, out: str) -> DataFram
 
 def _fit_customer_table(spark: SparkSession, data_dir: str, out: str):
     engineered, snapshot = engineered_customers(spark, data_dir, out)
-    labelled, centres, rfm_scales = _fit_segments(spark, engineered.select(KEY, *RFM_FEATURES), out, snapshot)
-    table = engineered.join(labelled.select(KEY, "cluster_id", "is_high_risk"), KEY)
-    return workspace.write_and_read(table, f"{out}/customers"), centres, rfm_scales
+    labels, centres, rfm_scales = _fit_segments(spark, engineered.select(KEY, *RFM_FEATURES), out, snapshot)
+    return workspace.write_and_read(engineered.select("*", *labels), f"{out}/customers"), centres, rfm_scales
 
 
 def save_model_state(
@@ -273,7 +269,7 @@ def save_model_state(
     rows += [(f, "matrix", m, sd) for f, (m, sd) in matrix_scales.items()]
     scales = spark.createDataFrame(rows, "feature string, scope string, mean double, std double")
     workspace.write_and_read(scales.coalesce(1), f"{state_dir}/feature_scales.parquet")
-    workspace.write_and_read(woe.select("feature", "category", "woe").coalesce(1), f"{state_dir}/woe_values.parquet")
+    workspace.write_and_read(woe.select("feature", "category", "woe"), f"{state_dir}/woe_values.parquet")
     return load_frozen_state(spark, state_dir)
 
 

@@ -118,3 +118,25 @@ def test_unsettled_segments_are_an_error(spark):
         segments.settle(points, Z, far_off, max_rounds=1)
     centres, sizes = segments.settle(points, Z, far_off)
     assert sorted(c.coords[0] for c in centres) == [1.0, 10.5, 30.0] and sum(sizes.values()) == 6
+
+
+def test_moves_of_one_pass_each_lower_the_total(spark):
+    from scorewright.operators import segments
+
+    rows = [(float(x), float(y), 0.0) for x in range(12) for y in range(12)]
+    points = spark.createDataFrame(rows, "a double, b double, c double")
+    start = [segments.Center(i, (5.5, 5.5 + i, 0.0), 0) for i in range(3)]
+    centers, sizes = segments.settle(points, ["a", "b", "c"], start)
+    assert sum(sizes.values()) == len(rows)
+    assert segments._best_moves(points, ["a", "b", "c"], centers, sizes) == []
+
+
+def test_large_lookups_are_salted_and_equal(spark, monkeypatch):
+    from scorewright.operators import encoding
+
+    rows = spark.createDataFrame([(i, "x" if i % 3 else None, i % 4) for i in range(60)], "id int, p string, q int")
+    woe = spark.createDataFrame([("p", "x", 1.0), ("p", None, 2.0), ("q", "3", 3.0)], "feature string, category string, woe double")
+    small = sorted(encoding.woe_encode(rows, woe, ["p", "q"]).collect())
+    monkeypatch.setattr(encoding, "fits_broadcast", lambda table: False)
+    assert sorted(encoding.woe_encode(rows, woe, ["p", "q"]).collect()) == small
+    assert small[:2] == [(0, 2.0, 0.0), (1, 1.0, 0.0)]
