@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scorewright import workspace
 from scorewright.functions import times
 from scorewright.operators import features, partitioning, requests
+from scorewright.plans.training_jobs import RegisteredModel, ensure_registered, load_registered
 from scorewright.sources.schemas import MODEL_FEATURES
 from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import score_requests, table_version
@@ -41,7 +42,7 @@ def write_checked(checked: DataFrame, path: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid / rejected per distinct request; rejects written to a quarantine table."""
     out = workspace.run_dir(spark, "validate_requests")
-    checked = write_checked(checked_requests(spark, data_dir), f"{out}/requests_checked")
+    checked = write_checked(checked_requests(spark, data_dir).drop("transactions"), f"{out}/requests_checked")
     requests.quarantine(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
     return validation_result(checked)
 
@@ -73,13 +74,39 @@ def score_checked(checked: DataFrame, state: FrozenState) -> DataFrame:
     return requests.one_per_request(scored, KEYS, SCORES)
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score stored requests in one run; rejected requests go to their own table."""
+def score_requests_batch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Score stored requests in one run; rejected requests go to their own table.
+
+    The scores go to ``path``, which they replace, or else to a new run folder.
+    """
     state = load_frozen_state(spark, data_dir, weights=True)
     out = workspace.run_dir(spark, "score_requests_batch")
     checked = write_checked(checked_requests(spark, data_dir), f"{out}/requests_checked")
     requests.quarantine(checked).write.mode("overwrite").parquet(f"{out}/rejected")
-    return workspace.write_and_read(score_checked(checked, state), f"{out}/scores")
+    return workspace.write_and_read(score_checked(checked, state), path or f"{out}/scores")
+
+
+def score_with_model(checked: DataFrame, registered: RegisteredModel) -> DataFrame:
+    """Scores per (request, customer) from a registered model and the feature state saved with it."""
+    scored = registered.score(copy_features(checked, registered.state), COPY_GROUP)
+    return requests.one_per_request(scored, KEYS, SCORES)
+
+
+def score_requests_with_model(
+    spark: SparkSession, data_dir: str, version: int = 1, path: str | None = None
+) -> DataFrame:
+    """Score every valid request with one pinned version of the registered model.
+
+    Models are trained and registered first when the feed has none; a version
+    that is not registered is an error. The scores go to ``path``, which they
+    replace, or else to a new run folder.
+    """
+    ensure_registered(spark, data_dir)
+    registered = load_registered(spark, data_dir, version)
+    scored = score_with_model(checked_requests(spark, data_dir).where(F.col("valid")), registered)
+    scored = scored.select(*KEYS, F.lit(registered.version).alias("model_version"), *SCORES)
+    path = path or f"{workspace.run_dir(spark, 'score_requests_with_model')}/scores"
+    return workspace.write_and_read(scored, path)
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from scorewright import workspace
 from scorewright.functions import scores
-from scorewright.operators import customers, encoding, features, joins, metrics
+from scorewright.operators import customers, encoding, explain, features, joins, metrics, replays
+from scorewright.operators.cleaning import clean_rows
 from scorewright.plans.customer_jobs import clean_feed
-from scorewright.sources.schemas import CATEGORICAL_FEATURES
+from scorewright.sources.schemas import CATEGORICAL_FEATURES, MODEL_FEATURES
 from scorewright.sources.state import FrozenState, load_frozen_state
+from scorewright.sources.tables import raw_transactions
 
 KEY = "customer_id"
 
@@ -109,10 +111,58 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.score(matrix, state.weights, [KEY])
 
 
-def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability, score and band per customer; written as the scores table."""
-    out = workspace.run_dir(spark, "score_customers")
-    return workspace.write_and_read(_scores(spark, data_dir), f"{out}/scores")
+def score_customers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Probability, score and band per customer; written as the scores table.
+
+    The table goes to ``path``, which it replaces, or else to a new run folder.
+    """
+    path = path or f"{workspace.run_dir(spark, 'score_customers')}/scores"
+    return workspace.write_and_read(_scores(spark, data_dir), path)
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raises or lowers every customer's risk, with ranked reasons."""
+    state = load_frozen_state(spark, data_dir, weights=True)
+    matrix = features.apply_feature_state(clean_feed(spark, data_dir), state).select(KEY, *MODEL_FEATURES)
+    matrix = workspace.write_and_read(matrix, f"{workspace.run_dir(spark, 'explain_scores')}/features")
+    return explain.contributions(matrix, state.weights, MODEL_FEATURES, KEY)
+
+
+def _scores_with_counts(raw: DataFrame, state: FrozenState) -> DataFrame:
+    keys = [KEY, "frequency"]
+    rollup = features.feature_rollup(clean_rows(raw))
+    rows = features.engineered_rows(rollup, F.lit(state.snapshot_micros), [KEY])
+    return features.score(features.model_matrix_from_state(rows, state, keys), state.weights, keys)
+
+
+def rescore_without_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's score from all feed lines and from one line per transaction.
+
+    The reconciled feed, holding the last-landed line of each transaction, is
+    written first. A customer without a clean line in it has null current scores.
+    """
+    state = load_frozen_state(spark, data_dir, weights=True)
+    raw = raw_transactions(spark, data_dir)
+    out = workspace.run_dir(spark, "rescore_without_replays")
+    reconciled = workspace.write_and_read(replays.current_lines(raw), f"{out}/reconciled_feed")
+    current = _scores_with_counts(reconciled, state).select(
+        KEY,
+        F.col("frequency").alias("current_transactions"),
+        F.col("risk_probability").alias("current_probability"),
+        F.col("credit_score").alias("current_score"),
+        F.col("risk_category").alias("current_category"),
+    )
+    return _scores_with_counts(raw, state).join(current, KEY, "left").select(
+        KEY,
+        F.col("frequency").alias("transactions"),
+        F.coalesce("current_transactions", F.lit(0).cast("long")).alias("current_transactions"),
+        "risk_probability",
+        "current_probability",
+        "credit_score",
+        "current_score",
+        "risk_category",
+        "current_category",
+    )
 
 
 def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,11 @@ ROC AUC exceeds 0.65.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ from scorewright.functions import scores
 from scorewright.operators import features, metrics, models, sampling
 from scorewright.plans.customer_jobs import clean_feed
 from scorewright.sources.schemas import MODEL_FEATURES
-from scorewright.sources.state import load_frozen_state
+from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import table_version
 
 KEY = "customer_id"
@@ -76,8 +80,6 @@ def _train_test(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, job: str, classifier) -> DataFrame:
     """Fit on train, save the model, reload it and predict the holdout."""
-    from pyspark.ml import PipelineModel
-
     out = workspace.run_dir(spark, job)
     train, test = _train_test(spark, data_dir, out)
     model = models.fit_pipeline(train, classifier)
@@ -213,37 +215,42 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return promoted(spark.read.option("mergeSchema", "true").parquet(_runs_table(spark, data_dir)))
 
 
-def registered_version(
-    spark: SparkSession, data_dir: str, version: int | None = None, with_state: bool = False
-):
-    """The registry row of ``version``, or of the version with the highest AUC; fails if absent.
+@dataclass(frozen=True)
+class RegisteredModel:
+    """A registered version: its fitted model and the feature state saved with it."""
 
-    ``with_state`` keeps only versions whose run recorded its feature state.
-    """
-    versions = registry(spark, data_dir)
-    if with_state:
-        versions = versions.where(F.col("state_path").isNotNull())
-    if version is not None:
-        row = versions.where(F.col("version") == version).first()
-    else:
-        row = versions.orderBy(F.desc("roc_auc"), F.desc("version")).first()
-    if row is None:
-        raise LookupError(f"no registered version {version} of {MODEL_NAME}")
-    return row
+    version: int
+    model: PipelineModel
+    state: FrozenState
 
+    def score(self, matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """keys, risk_probability, credit_score, risk_category of every row of the feature matrix."""
+        p = F.col("risk_probability")
+        return models.class1_probability(self.model, matrix).select(
+            *keys, p, scores.credit_score(p).alias("credit_score"), scores.risk_band(p).alias("risk_category")
+        )
 
-def load_registered_model(spark: SparkSession, data_dir: str, version: int | None = None):
-    """The registered model of ``version``, or the one with the highest AUC; fails if absent."""
-    from pyspark.ml import PipelineModel
 
+def load_registered(spark: SparkSession, data_dir: str, version: int | None = None) -> RegisteredModel:
+    """The registered ``version``, or the one with the highest AUC; fails if absent."""
     versions = registry(spark, data_dir)
     if version is not None:
-        row = versions.where(F.col("version") == version).first()
-    else:
-        row = versions.orderBy(F.desc("roc_auc"), F.desc("version")).first()
+        versions = versions.where(F.col("version") == version)
+    row = versions.orderBy(F.desc("roc_auc"), F.desc("version")).first()
     if row is None:
-        raise LookupError(f"no registered version {version} of {MODEL_NAME}")
-    return PipelineModel.load(row.model_path), row.version
+        raise LookupError(f"no registered version {version or ''} of {MODEL_NAME}")
+    return RegisteredModel(row.version, PipelineModel.load(row.model_path), load_frozen_state(spark, row.state_path))
+
+
+def ensure_registered(spark: SparkSession, data_dir: str) -> None:
+    """Train and register models when no model of this feed is registered yet."""
+    try:
+        if registry(spark, data_dir).limit(1).count():
+            return
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    training_runs(spark, data_dir)
 
 
 def promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,10 +288,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     version_row = registry(spark, data_dir).where(F.col("run_id") == run.run_id).first()
     if version_row is None:
         raise RuntimeError(f"run {run.run_id} did not reach the promotion threshold {PROMOTION_AUC}")
-    loaded, version = load_registered_model(spark, data_dir, version_row.version)
+    loaded = load_registered(spark, data_dir, version_row.version)
     direct = models.class1_probability(fitted, test).select(KEY, F.col("risk_probability").alias("fitted_probability"))
-    again = models.class1_probability(loaded, test).select(KEY, "risk_probability")
-    return again.join(direct, KEY).select(KEY, F.lit(version).alias("version"), "risk_probability", "fitted_probability")
+    again = models.class1_probability(loaded.model, test).select(KEY, "risk_probability")
+    return again.join(direct, KEY).select(KEY, F.lit(loaded.version).alias("version"), "risk_probability", "fitted_probability")
 
 
 def score_with_promoted_model(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
@@ -295,26 +302,7 @@ def score_with_promoted_model(spark: SparkSession, data_dir: str, version: int |
     exactly the encoding and scaling it was trained with. Same columns as
     the frozen scorer's scores, plus the model version used.
     """
-    from pyspark.errors import AnalysisException
-    from pyspark.ml import PipelineModel
-
-    from scorewright.operators import features
-
-    try:
-        row = registered_version(spark, data_dir, version, with_state=True)
-    except (LookupError, AnalysisException):
-        if version is not None:
-            raise
-        training_runs(spark, data_dir)
-        row = registered_version(spark, data_dir, with_state=True)
-    model = PipelineModel.load(row.model_path)
-    state = load_frozen_state(spark, row.state_path)
-    matrix = features.apply_feature_state(clean_feed(spark, data_dir), state)
-    p = F.col("risk_probability")
-    return models.class1_probability(model, matrix).select(
-        KEY,
-        "risk_probability",
-        scores.credit_score(p).alias("credit_score"),
-        scores.risk_band(p).alias("risk_category"),
-        F.lit(row.version).alias("model_version"),
-    )
+    ensure_registered(spark, data_dir)
+    registered = load_registered(spark, data_dir, version)
+    matrix = features.apply_feature_state(clean_feed(spark, data_dir), registered.state)
+    return registered.score(matrix, [KEY]).withColumn("model_version", F.lit(registered.version))

@@ -10,12 +10,18 @@ missing path is an error, never an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from scorewright.sources.schemas import RAW_TRANSACTIONS
+from scorewright.operators.cleaning import clean_rows
+from scorewright.sources.schemas import RAW_COLUMNS, RAW_TRANSACTIONS, REQUEST_FIELDS
+from scorewright.workspace import run_dir, write_and_read
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
+# What the reader takes for null in place of an unquoted empty field.
+NULL_TEXT = "\u0000 no value \u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -39,8 +45,8 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     reader = spark.read.schema(RAW_TRANSACTIONS).options(**CSV_OPTIONS)
     # An unquoted empty field is null and a quoted "" is the empty string. The
     # reader maps both to its null text when they are equal, so null is given
-    # a text no field can hold (a NUL character) and "" stays "".
-    reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
+    # a text of its own and "" stays "".
+    reader = reader.option("nullValue", NULL_TEXT).option("emptyValue", "")
     reader = reader.option("mode", "FAILFAST").option("enforceSchema", "false")
     if multiline:
         reader = reader.option("multiLine", "true")
@@ -50,3 +56,61 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
 def write_feed_csv(df: DataFrame, path: str) -> None:
     """Write feed rows as headed CSV files in the layout :func:`read_feed_csv` reads."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+# Texts that stand for a missing value in exported feeds, beside empty ones.
+MISSING_TEXTS = [
+    "NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#NA", "#N/A", "#N/A N/A",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+# Fields without which no exported line could be used.
+REQUIRED_FIELDS = ["CustomerId", "TransactionStartTime", "Amount"]
+
+
+def _typed(text: Column, name: str, kind: str) -> Column:
+    """``text`` as its column's type; text that is no such number fails the read."""
+    if kind == "string":
+        return text
+    number = text.try_cast("double")
+    if kind == "integer":
+        whole = number.try_cast("int")
+        number = F.when(whole == number, whole)
+    wrong = F.raise_error(F.concat(F.lit(f"{name} holds no {kind}: "), text))
+    return F.when(text.isNull() | number.isNotNull(), number).otherwise(wrong)
+
+
+def read_feed_export(spark: SparkSession, path: str) -> DataFrame:
+    """Feed rows of a CSV export with CamelCase headers and no order column.
+
+    Columns are found by name; all files of an export share one header.
+    ``row_seq`` is a record's position among all records, files taken in the
+    order of their names. Fields may hold quoted line breaks, so one task reads
+    a file from end to end: export large feeds as many files. Missing columns
+    are null, but for the required ones, whose absence is an error.
+    """
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("enforceSchema", "false")
+    lines = reader.option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(path)
+    absent = [name for name in REQUIRED_FIELDS if name not in lines.columns]
+    if absent:
+        raise ValueError(f"the export at {path} has no column {', '.join(absent)}")
+    fields = []
+    for name, column, kind in REQUEST_FIELDS:
+        text = F.lit(None).cast("string")
+        if name in lines.columns:
+            text = F.when(~F.col(f"`{name}`").isin("", *MISSING_TEXTS), F.col(f"`{name}`"))
+        fields.append(_typed(text, name, kind).alias(column))
+    # A file's records follow each other in one task, so their ids differ by their distance.
+    place = [F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id")]
+    located = lines.select(*place, *fields)
+    located = write_and_read(located, f"{run_dir(spark, 'read_feed_export')}/records")
+    files = located.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_records"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
+    before = F.coalesce(F.sum("_records").over(earlier), F.lit(0))
+    starts = files.select("_file", (before - F.col("_first")).alias("_shift"))
+    rows = located.join(F.broadcast(starts), "_file").withColumn("row_seq", F.col("_id") + F.col("_shift"))
+    return rows.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*RAW_COLUMNS)
+
+
+def load_feed_export(spark: SparkSession, path: str) -> DataFrame:
+    """The usable records of a CSV export, cleaned like the landed feed."""
+    return clean_rows(read_feed_export(spark, path)).drop("loaded_at")

@@ -237,3 +237,39 @@ def test_new_score_of_the_same_request_wins(spark):
     stored = spark.createDataFrame([("CU1", "RQ1", T0, 0.9, 400, "high")], schema)
     again = spark.createDataFrame([("CU1", "RQ1", T0, 0.1, 800, "low")], schema)
     assert request_jobs.merge_latest(stored, again).first()["credit_score"] == 800
+
+
+def test_requests_scored_by_a_registered_model(spark, small_dir, scratch_dir):
+    path = f"{scratch_dir}/scores"
+    scored = request_jobs.score_requests_with_model(spark, small_dir, path=path)
+    frozen = request_jobs.score_requests_batch(spark, small_dir)
+    keys = ["request_id", "customer_id"]
+    assert sorted(scored.select(keys).collect()) == sorted(frozen.select(keys).collect())
+    assert scored.where("risk_probability is null or risk_probability not between 0 and 1").count() == 0
+    assert [r[0] for r in scored.select("model_version").distinct().collect()] == [1]
+    assert spark.read.parquet(path).count() == scored.count()
+    with pytest.raises(LookupError):
+        request_jobs.score_requests_with_model(spark, small_dir, version=1_000)
+
+
+def test_registered_model_scores_a_request_like_the_feed(spark, small_dir):
+    from scorewright.operators.features import apply_feature_state
+    from scorewright.plans import customer_jobs, training_jobs
+    from scorewright.sources.schemas import REQUEST_FIELDS
+    from scorewright.sources.tables import raw_transactions
+
+    training_jobs.ensure_registered(spark, small_dir)
+    model = training_jobs.load_registered(spark, small_dir, 1)
+    fields = [F.col(column).alias(name) for name, column, _ in REQUEST_FIELDS]
+    usable = customer_jobs.clean_feed(spark, small_dir).select("row_seq")
+    rows = raw_transactions(spark, small_dir).join(usable, "row_seq").dropna()
+    elements = F.sort_array(F.collect_list(F.struct("row_seq", F.struct(*fields).alias("e")))).getField("e")
+    sent = rows.groupBy(F.col("customer_id").alias("request_id")).agg(
+        F.lit(T0).alias("received_at"), F.to_json(F.struct(elements.alias("transactions"))).alias("body")
+    )
+    checked = requests.validate(requests.with_copy_id(sent.checkpoint()))
+    got = {r.customer_id: r.risk_probability for r in request_jobs.score_with_model(checked, model).collect()}
+    kept = customer_jobs.clean_feed(spark, small_dir).join(rows.select("row_seq"), "row_seq")
+    expected = model.score(apply_feature_state(kept, model.state), ["customer_id"]).collect()
+    assert len(got) == len(expected) > 0
+    assert all(abs(got[r.customer_id] - r.risk_probability) < 1e-9 for r in expected)
