@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewright import workspace
 from scorewright.operators import requests
 from scorewright.plans import request_jobs
+from scorewright.plans.training_jobs import RegisteredModel
 from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import stream_table
 from scorewright.streaming import sinks
@@ -42,21 +43,23 @@ REJECTS = T.StructType(
 )
 
 
-def score_batch(batch: DataFrame, state: FrozenState, out_dir: str, batch_id: int) -> None:
+def score_batch(batch: DataFrame, scorer: FrozenState | RegisteredModel, out_dir: str, batch_id: int) -> None:
     """Validate one micro-batch, write its rejects and its scores."""
+    score = request_jobs.score_with_model if isinstance(scorer, RegisteredModel) else request_jobs.score_checked
     checked_path = sinks.batch_path(f"{out_dir}/checked", batch_id)
     checked = workspace.write_and_read(requests.validate(requests.with_copy_id(batch)), checked_path, ["valid"])
     sinks.write_batch(requests.quarantine(checked), f"{out_dir}/rejected", batch_id)
-    sinks.write_batch(request_jobs.score_checked(checked, state), f"{out_dir}/scores", batch_id)
+    sinks.write_batch(score(checked, scorer), f"{out_dir}/scores", batch_id)
 
 
 def start_request_scoring(
-    source: DataFrame, state: FrozenState, out_dir: str, available_now: bool = True
+    source: DataFrame, scorer: FrozenState | RegisteredModel, out_dir: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Score requests as they arrive with frozen weights or with a registered model."""
     deduped = source.dropDuplicates(["request_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, state, out_dir, batch_id)
+        score_batch(batch, scorer, out_dir, batch_id)
 
     writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -79,3 +79,17 @@ def test_request_stream_equals_batch_and_scores_retries_once(spark, mid_dir, scr
     assert sorted(rows_of(rejected.select("request_id", "reason").toPandas())) == sorted(
         rows_of(checked.where(~F.col("valid")).select("request_id", "reason").toPandas())
     )
+
+
+def test_stream_scores_with_a_registered_model(spark, small_dir, scratch_dir):
+    from scorewright.plans import request_jobs, training_jobs
+    from scorewright.sources.tables import stream_table
+
+    batch = request_jobs.score_requests_with_model(spark, small_dir).drop("model_version")
+    model = training_jobs.load_registered(spark, small_dir, 1)
+    source = stream_table(spark, small_dir, "score_requests")
+    request_stream.start_request_scoring(source, model, scratch_dir).awaitTermination()
+    streamed = {(r[0], r[1]): r[2] for r in request_stream.scores_view(spark, scratch_dir).collect()}
+    expected = {(r[0], r[1]): r[2] for r in batch.collect()}
+    assert streamed.keys() == expected.keys()
+    assert all(abs(streamed[k] - p) < 1e-9 for k, p in expected.items())
