@@ -47,7 +47,23 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 16),
     SecretRule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-RULES = (*BASE_RULES, SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0))
+
+_KEY_LINE = r"-----{} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+# What stands between a key's lines: line ends, also written as \n, and signs of quoting, comments and diffs.
+_KEY_GAP = r"""(?:[\s"'`>,;+#*|-]|\\[nrt]|\\)"""
+_LINE_END = r"(?:\r?\n|\\r|\\n)"
+# All loops are possessive, so long texts neither recurse nor are read again.
+_TO_END_LINE = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+" + _KEY_LINE.format("END")
+# Without an END line: header fields, long runs of base64, lines of nothing but base64, and a last short run.
+_KEY_BODY = (
+    rf"(?:{_KEY_GAP}*+(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n\\]*+|[A-Za-z0-9+/=]{{16,}}+)"
+    rf"|{_LINE_END}[ \t\"'>+#*|-]*+[A-Za-z0-9+/=]++(?=[ \t\"',;+]*+(?:{_LINE_END}|\z)))*+"
+    r"(?:[ \t]++(?=[A-Za-z]*+[0-9+/=]|[A-Za-z]*?[a-z][A-Z])[A-Za-z0-9+/=]++)?+"
+)
+RULES = (
+    *BASE_RULES,
+    SecretRule("private_key", rf"{_KEY_LINE.format('BEGIN')}(?:{_TO_END_LINE}|{_KEY_BODY})", 0, 0),
+)
 REDACTED = "[secret]"
 
 LEDGER_SCHEMA = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 
 import numpy as np
@@ -98,6 +99,32 @@ def test_redaction_changes_only_secrets(spark, scratch_dir):
     assert sorted((r["text"] for r in after.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_no_part_of_a_private_key_survives(spark, scratch_dir):
+    # The keys are made up for this test: random bytes between the usual lines.
+    body = base64.b64encode(np.random.default_rng(5).bytes(1000)).decode()
+    lines = [body[i : i + 64] for i in range(0, len(body), 64)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    keys = [
+        "\n".join([begin, *lines, end]),
+        "\r\n".join([begin, *lines, end]),
+        "\\n".join([begin, *lines, end]),
+        "\n".join([begin, *lines]),
+        "\\n".join([begin, *lines]),
+        " ".join([begin, *lines]),
+        "\n    ".join([begin, *lines]),
+        f"{begin}\n{fields}" + "\n".join(lines),
+        "\n".join(["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: 1", "", *lines, "=aB3d", "-----END PGP PRIVATE KEY BLOCK-----"]),
+        "\n".join([begin, *lines * 2000, end]),
+        "\n".join([begin, *lines * 2000]),
+    ]
+    texts = [(i, f"Before it.\n{key}\n\nAfter it, more words.") for i, key in enumerate(keys)]
+    texts.append((99, f"The line {begin} opens a key.\nNo key here."))
+    after = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(documents(spark, texts), f"{scratch_dir}/ledger").collect()}
+    assert after.pop(99) == "The line [secret] opens a key.\nNo key here."
+    assert after == {i: "Before it.\n[secret]\n\nAfter it, more words." for i in range(len(keys))}
+
+
 def test_licences_need_a_notice(spark):
     texts = [(i, prose(i)) for i in range(60, 90)]
     texts += [(1, f"{prose(91)}\nReleased under the MIT License."), (2, "Rights of all licensed versions"), (3, None)]
