@@ -134,6 +134,35 @@ def test_licences_need_a_notice(spark):
     assert len(found) == len(texts) and all(r["licences"] == "" for i, r in found.items() if i != 1)
 
 
+def test_wrapped_notices_and_identifiers_are_licences(spark):
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n"
+        "# (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:"
+    )
+    cases = {
+        1: (gpl, "gpl"),
+        2: (f"{prose(92)}\n{gpl}\n#\n{prose(93)}", "gpl"),
+        3: (bsd, "bsd"),
+        4: ("// SPDX-License-Identifier: MIT", "mit"),
+        5: ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl"),
+        6: ("SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
+        7: ("SPDX-License-Identifier: MPL-2.0", ""),
+        8: ("All of the words\nhave rights but\nare reserved", ""),
+        9: (gpl.replace("\n", "\n\n"), ""),
+    }
+    texts = [(i, prose(i)) for i in range(60, 90)] + [(i, text) for i, (text, _) in cases.items()]
+    table = documents(spark, texts)
+    found = {r["doc_id"]: r for r in licences.find_licences(table, *licences.train_classifier(table)).collect()}
+    assert {i: found[i]["licences"] for i in cases} == {i: licence for i, (_, licence) in cases.items()}
+    assert [found[i]["n_licence_paragraphs"] for i in (1, 2, 3, 4)] == [1, 1, 1, 1]
+
+
 def test_tagger_slopes_equal_differences():
     rng = np.random.default_rng(2)
     tagger = char_tagger.Tagger(*(x.astype(np.float64) for x in vars(char_tagger.Tagger.random(3, rng)).values()))
