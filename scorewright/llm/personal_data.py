@@ -2,7 +2,8 @@
 
 Patterns find the well-formed cases. A character tagger (see
 :mod:`scorewright.llm.char_tagger`), trained from labelled spans, adds those
-written otherwise, such as phone numbers without a country code. It reads
+written otherwise, such as phone numbers without a country code. Neighbours of one kind
+may be tagged as one run, which is then split at its separators. The tagger reads
 overlapping windows; where windows overlap their label scores are blended, and
 one decoding runs over each whole stretch, so a span is never cut by a window.
 
@@ -29,6 +30,8 @@ from scorewright.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 WINDOW_CHARS = 64
 STRIDE_CHARS = 32
+# Of a card number, the longest of all kinds.
+MOST_DIGITS = 19
 # Windows that are read at once.
 READ_WINDOWS = 1024
 # Training: texts around the spans come from at most this many documents.
@@ -42,6 +45,8 @@ _IP = re.compile(r"[0-9]+((?:\.[0-9]+){3})?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNAL = re.compile(r"[0-9@]")
+# Card numbers of 13 to 15 digits, by the issuers that have them.
+_SHORT_CARD = re.compile(r"4[0-9]{12}|3[0689][0-9]{12}|(?:3[47][0-9]{2}|2131|1800)[0-9]{11}")
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -65,6 +70,11 @@ def _is_card(text: str) -> bool:
     return 16 <= len(_digits(text)) <= 19 and luhn(_digits(text))
 
 
+def _is_any_card(text: str) -> bool:
+    digits = _digits(text)
+    return _is_card(text) or _SHORT_CARD.fullmatch(digits) is not None and luhn(digits)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data, by kind and start."""
     spans: list[Span] = []
@@ -81,11 +91,43 @@ def pattern_spans(text: str) -> list[Span]:
 _CONFIRMED: tuple[Callable[[str], bool], ...] = (
     lambda s: re.fullmatch(r"[^\s@]+ ?@ ?[^\s@]+(?:\.[^\s@.]+)+", s) is not None,
     _is_ip,
-    _is_card,
+    _is_any_card,
     lambda s: 10 <= len(_digits(s)) <= 15 and re.fullmatch(r"[+(]?[0-9][\x20()./0-9-]+[0-9]", s) is not None,
 )
 
 
+def confirmed_parts(run: str, kind: int) -> list[tuple[int, int]]:
+    """Start and end of the personal data in a tagged run: all of it, or else parts between separators.
+
+    Of all ways to split, the one counts whose parts of the right length cover
+    most, so a wrong card number does not shift the borders of the one beside it.
+    """
+    if _CONFIRMED[kind](run):
+        return [(0, len(run))]
+    is_card = KINDS[kind] == "card"
+    words = [m.span() for m in re.finditer(r"[0-9]+" if is_card else r"[^\s,;]+", run)]
+    # For the words from each on: characters in parts, in confirmed parts, fewest parts; end of the first part, if confirmed.
+    best: list[tuple[int, int, int]] = [(0, 0, 0)] * (len(words) + 1)
+    taken: list[tuple[int, bool]] = [(0, False)] * len(words)
+    for i in range(len(words) - 1, -1, -1):
+        best[i], taken[i] = best[i + 1], (i + 1, False)
+        for j in range(i + 1, min(i + MOST_DIGITS, len(words)) + 1):
+            part = run[words[i][0] : words[j - 1][1]]
+            good = _CONFIRMED[kind](part)
+            if good or is_card and 13 <= len(_digits(part)) <= MOST_DIGITS:
+                covered, confirmed, fewer = best[j]
+                value = (covered + len(_digits(part) if is_card else part), confirmed + good * len(part), fewer - 1)
+                if value > best[i]:
+                    best[i], taken[i] = value, (j, good)
+    parts, i = [], 0
+    while i < len(words):
+        j, good = taken[i]
+        if good:
+            parts.append((words[i][0], words[j - 1][1]))
+        i = j
+    return parts
+
+
 def _stretches(text: str) -> list[tuple[int, int]]:
     """First and last window, counted by strides, of every stretch that may hold personal data."""
     last = max(0, -(-(len(text) - WINDOW_CHARS) // STRIDE_CHARS))
@@ -127,8 +169,9 @@ def tagged_spans(text: str, tagger: Tagger) -> list[Span]:
             part = text[begin + a : begin + b]
             start = begin + int(a) + len(part) - len(part.lstrip(" \n.,;:"))
             part = part.strip(" \n.,;:")
-            if labels[a] and _CONFIRMED[labels[a] - 1](part):
-                spans.append((int(labels[a]) - 1, start, start + len(part)))
+            if labels[a]:
+                kind = int(labels[a]) - 1
+                spans += [(kind, start + i, start + j) for i, j in confirmed_parts(part, kind)]
     return spans
 
 
@@ -156,7 +199,7 @@ def _made_up(kind: int, words: list[str], rng: np.random.Generator) -> str:
     if kind == 1:
         return ".".join(str(x) for x in rng.integers(0, 256, 4))
     if kind == 2:
-        return pick(" ", "-", "").join(number(4) for _ in range(4))
+        return pick(" ", "-", "").join(map(number, (4, 6, 5) if rng.random() < 0.2 else (4, 4, 4, 4)))
     if kind == 3:
         area, line = number(3), number(3) + pick("-", " ", ".") + number(4)
         return pick("+1 ", "+49 ", "", "") + pick(f"({area}) {line}", f"{area}-{line}", f"{area} {line}")

@@ -191,6 +191,24 @@ def test_tagger_slopes_equal_differences():
         assert np.isclose((up - down) / 2e-2, getattr(slope, name)[at], rtol=0.05, atol=1e-4)
 
 
+def test_neighbouring_data_is_split():
+    # Card and phone numbers are made up for this test or are the issuers' public test numbers.
+    def parts(run: str, kind: str) -> list[str]:
+        return [run[a:b] for a, b in personal_data.confirmed_parts(run, personal_data.KINDS.index(kind))]
+
+    visa, other, short, wrong = "4111 1111 1111 1111", "5555-5555-5555-4444", "3782 822463 10005", "4111 1111 1111 1112"
+    assert parts(f"{visa} {other}", "card") == [visa, other]
+    assert parts(f"{wrong} {visa}", "card") == parts(f"{visa} {wrong}", "card") == [visa]
+    assert parts(f"{short} {visa}", "card") == [short, visa] and parts(short, "card") == [short]
+    assert parts("212 555 0147 212 555 0148", "phone") == ["212 555 0147", "212 555 0148"]
+    assert parts("10.0.0.1, 10.0.0.2", "ip") == ["10.0.0.1", "10.0.0.2"]
+    signs, labels = personal_data.training_windows([prose(i, 300) for i in range(20)])
+    tagger = char_tagger.train(signs, labels, 5, personal_data.TRAINING_STEPS)
+    text = f"{prose(72, 100)} {visa} 5555 5555 5555 4444 {prose(73, 100)} {short} {prose(74, 100)}"
+    base, spans = personal_data.all_spans(text, tagger)
+    assert base == [] and [text[a:b] for _, a, b in spans] == [visa, "5555 5555 5555 4444", short]
+
+
 def test_tagger_learns_held_out_spans_and_leaves_prose_alone():
     signs, labels = personal_data.training_windows([prose(i, 300) for i in range(20)])
     tagger = char_tagger.train(signs[:3000], labels[:3000], 5, 200)
