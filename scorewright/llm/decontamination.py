@@ -7,8 +7,9 @@ for all items and a match's position is a word position. Word positions map
 back to character offsets in the original text.
 
 A document is contaminated when at least 5 % of its words lie in matches.
-Null and blank texts have no words and are clean; items without an id or
-without words match nothing; repeated items count once.
+Null and blank texts have no words and are clean; items without words match
+nothing; words of items without an id count, but such items are not listed;
+repeated items count once.
 
 Items are streamed to the driver and scanned for in blocks of bounded size, so
 a benchmark of any length works; one block holds all but the largest.
@@ -50,13 +51,13 @@ def normal_words(text: str | None) -> list[bytes]:
 class ItemMatcher:
     """Finds the windows of benchmark items in word sequences."""
 
-    def __init__(self, items: list[tuple[str, str]], window_words: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, str]], window_words: int = WINDOW_WORDS):
         self._signs: dict[bytes, str] = {}
         owners: dict[str, set[str]] = {}
         for item_id, text in items:
             signs = "".join(map(self._sign, normal_words(text)))
             for i in range(max(1, len(signs) - window_words + 1) if signs else 0):
-                owners.setdefault(signs[i : i + window_words], set()).add(item_id)
+                owners.setdefault(signs[i : i + window_words], set()).update([] if item_id is None else [item_id])
         self._automaton = ahocorasick.Automaton()
         for window, ids in owners.items():
             self._automaton.add_word(window, (len(window), ids))
@@ -105,11 +106,9 @@ def character_ranges(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int
 _MATCHERS: dict[str, ItemMatcher] = {}
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
     """Items in blocks of about ``BLOCK_WORDS`` words; at least one block, maybe empty."""
-    rows = benchmark.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("string"), "text"
-    )
+    rows = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
     block, size = [], 0
     for item_id, text in rows.toLocalIterator():
         block.append((item_id, text))

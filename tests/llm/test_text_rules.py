@@ -63,6 +63,14 @@ def test_contaminated_documents_are_found_in_any_number_of_blocks(spark, monkeyp
         assert kept.where("doc_id in (30, 31)").count() == 0
 
 
+def test_items_without_id_contaminate_but_are_not_listed(spark):
+    items = spark.createDataFrame([(None, "nameless question here"), (4, "other answer")], "item_id long, text string")
+    table = documents(spark, [(1, "A nameless question here."), (2, "Nameless question here, other answer"), (3, "clean")])
+    found = table.select("doc_id", decontamination.benchmark_matches(table.text, items).alias("found"))
+    got = {r["doc_id"]: (r["n_hit"], r["found"]["items"], r["contaminated"]) for r in decontamination.judge_matches(found).collect()}
+    assert got == {1: (3, [], True), 2: (5, ["4"], True), 3: (0, [], False)}
+
+
 def test_passages_map_to_the_original_text():
     matcher = decontamination.ItemMatcher([("7", "the answer is")])
     text = "Well -- THE, answer: is 3"
