@@ -10,12 +10,15 @@ Each step is one distributed aggregation whose result has k rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.sources.schemas import RFM_FEATURES
 from scorewright.sources.state import Center
+from scorewright.workspace import write_and_read
 
 # Rows per partition when pinning the fitting input (makes fits repeatable).
 FIT_ROWS_PER_PARTITION = 250_000
@@ -25,6 +28,10 @@ MOVES_PER_PASS = 1_000
 MIN_GAIN = 1e-12
 
 
+class TooFewCustomers(ValueError):
+    """There are fewer distinct customers than segments."""
+
+
 def fit_scales(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Mean and population deviation of each column (one global aggregation)."""
     aggs = []
@@ -202,7 +209,7 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], key: str, k: int = 3, see
 
     distinct = distinct_points(points, cols, k)
     if distinct < k:
-        raise ValueError(f"need at least {k} distinct points to fit {k} segments, got {distinct}")
+        raise TooFewCustomers(f"need at least {k} distinct points to fit {k} segments, got {distinct}")
     n = points.count()
     data = pinned(points.select(key, *cols), key, n)
     vec = VectorAssembler(inputCols=list(cols), outputCol="features").transform(data)
@@ -217,3 +224,38 @@ def renumber(centers: Sequence[Center], order_key: dict[int, float]) -> dict[int
     """Old id -> new id, numbering clusters by ascending ``order_key`` then old id."""
     ordered = sorted(centers, key=lambda c: (order_key[c.cluster_id], c.cluster_id))
     return {c.cluster_id: i for i, c in enumerate(ordered)}
+
+
+@dataclass(frozen=True)
+class FittedSegments:
+    """RFM scaling, centres numbered by rising mean recency, and each one's number of customers."""
+
+    scales: dict[str, tuple[float, float]]
+    centers: tuple[Center, ...]
+    sizes: dict[int, int]
+
+
+def fit_segments(customers: DataFrame, key: str, out: str, k: int = 3, seed: int = 42) -> FittedSegments:
+    """Fit RFM scaling and ``k`` settled segments; the one with the highest mean recency is high-risk.
+
+    The scaled points are written under ``out``, as every step of the fit reads them.
+    """
+    scales = fit_scales(customers, RFM_FEATURES)
+    zcols = [f"{f}_z" for f in RFM_FEATURES]
+    scaled = [zscore(F.col(f), *scales[f]).alias(z) for f, z in zip(RFM_FEATURES, zcols)]
+    points = write_and_read(customers.select(key, "recency", *scaled), f"{out}/rfm_points").cache()
+    centers, _ = fit_kmeans(points, zcols, key, k, seed)
+    assigned = points.select("recency", nearest_center([F.col(c) for c in zcols], centers).alias("cluster_id"))
+    profile = assigned.groupBy("cluster_id").agg(F.avg("recency").alias("recency"), F.count(F.lit(1)).alias("n")).collect()
+    points.unpersist()
+    recency = {r.cluster_id: r.recency for r in profile}
+    number = renumber(centers, recency)
+    top = max(recency, key=lambda c: (recency[c], -c))
+    fitted = sorted((number[c.cluster_id], c.coords, int(c.cluster_id == top)) for c in centers)
+    return FittedSegments(scales, tuple(Center(*c) for c in fitted), {number[r.cluster_id]: r.n for r in profile})
+
+
+def segment_columns(scales: Mapping[str, tuple[float, float]], centers: Sequence[Center]) -> tuple[Column, Column]:
+    """``cluster_id`` and ``is_high_risk`` of rows with unscaled recency, frequency and monetary value."""
+    cluster = nearest_center([zscore(F.col(f), *scales[f]) for f in RFM_FEATURES], centers).cast("int")
+    return cluster, risk_flag(cluster, centers)

@@ -151,28 +151,10 @@ def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapsh
 
     Returns (cluster_id and is_high_risk as columns over RFM rows, centres table, RFM scales).
     """
-    scales = segments.fit_scales(customers_df, RFM_FEATURES)
-    points = customers_df.select(KEY, "recency", *_scaled(customers_df, RFM_FEATURES, scales, "_z"))
-    zcols = [f"{f}_z" for f in RFM_FEATURES]
-    points = workspace.write_and_read(points, f"{out}/rfm_points").cache()
-    centers, _ = segments.fit_kmeans(points, zcols, KEY, k=3, seed=42)
-    assigned = points.withColumn(
-        "cluster_id", segments.nearest_center([F.col(c) for c in zcols], centers)
-    )
-    profile = {
-        int(r.cluster_id): (float(r.mean_recency), int(r.n))
-        for r in assigned.groupBy("cluster_id")
-        .agg(F.avg("recency").alias("mean_recency"), F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    renum = segments.renumber(centers, {c: v[0] for c, v in profile.items()})
-    top = max(profile, key=lambda c: (profile[c][0], -c))
-    rows = [
-        (renum[c.cluster_id], *c.coords, profile[c.cluster_id][1], int(c.cluster_id == top))
-        for c in centers
-    ]
+    fitted = segments.fit_segments(customers_df, KEY, out)
+    rows = [(c.cluster_id, *c.coords, fitted.sizes[c.cluster_id], c.is_high_risk) for c in fitted.centers]
     centres = spark.createDataFrame(
-        sorted(rows),
+        rows,
         "cluster_id int, recency_z double, frequency_z double, monetary_z double, "
         "customers long, high_risk int",
     )
@@ -180,16 +162,13 @@ def _fit_segments(spark: SparkSession, customers_df: DataFrame, out: str, snapsh
         centres.coalesce(1).withColumn("snapshot_time", F.timestamp_micros(F.lit(snapshot_micros))),
         f"{out}/cluster_centers",
     )
-    _save_scales(spark, scales, "rfm", f"{out}/rfm_scales")
+    _save_scales(spark, fitted.scales, "rfm", f"{out}/rfm_scales")
     snapshot_table = spark.createDataFrame([(snapshot_micros,)], "m long").select(
         F.timestamp_micros("m").alias("snapshot_time")
     )
     workspace.write_and_read(snapshot_table, f"{out}/snapshot")
-    points.unpersist()
-    fitted = [segments.Center(cluster, tuple(coords), flag) for cluster, *coords, _, flag in sorted(rows)]
-    cluster = segments.nearest_center([segments.zscore(F.col(f), *scales[f]) for f in RFM_FEATURES], fitted)
-    labels = [cluster.cast("int").alias("cluster_id"), segments.risk_flag(cluster, fitted).alias("is_high_risk")]
-    return labels, centres, scales
+    cluster, flag = segments.segment_columns(fitted.scales, fitted.centers)
+    return [cluster.alias("cluster_id"), flag.alias("is_high_risk")], centres, fitted.scales
 
 
 def rfm_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,25 +9,31 @@ on small rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import workspace
 from scorewright.functions import times
 from scorewright.operators import features, partitioning, requests
 from scorewright.plans.training_jobs import RegisteredModel, ensure_registered, load_registered
-from scorewright.sources.schemas import MODEL_FEATURES
+from scorewright.sources.schemas import MODEL_FEATURES, SCORE_REQUESTS
 from scorewright.sources.state import FrozenState, load_frozen_state
-from scorewright.sources.tables import score_requests, table_version
+from scorewright.sources.tables import folder_exists, score_requests, table_files, table_path
 
 KEYS = ["request_id", "customer_id"]
 SCORES = ["risk_probability", "credit_score", "risk_category"]
 
 
-def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_arrivals(arrivals: DataFrame) -> DataFrame:
     """Every arrival with its validation result and typed elements."""
-    arrivals = requests.with_copy_id(score_requests(spark, data_dir))
-    return requests.validate(partitioning.spread(arrivals))
+    return requests.validate(partitioning.spread(requests.with_copy_id(arrivals)))
+
+
+def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_arrivals(score_requests(spark, data_dir))
 
 
 def validation_result(checked: DataFrame) -> DataFrame:
@@ -131,11 +137,6 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
-def _latest_table_root(spark: SparkSession, data_dir: str) -> str:
-    version = table_version(spark, data_dir, "score_requests")
-    return workspace.table_dir(spark, "tables", "latest_request_scores_by_bucket", version)
-
-
 # Hash buckets of the customer-keyed score table; a merge rewrites only touched buckets.
 LATEST_BUCKETS = 64
 
@@ -145,11 +146,6 @@ LATEST_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def merge_into_latest(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
     """Upsert per-customer scores into the bucketed table at ``root``; return the table.
 
@@ -161,7 +157,7 @@ def merge_into_latest(spark: SparkSession, root: str, updates: DataFrame) -> Dat
     updates = updates.withColumn("bucket", bucket)
     touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
     current = None
-    if touched and _exists(spark, root):
+    if touched and folder_exists(spark, root):
         current = spark.read.schema(LATEST_SCHEMA).parquet(root).where(F.col("bucket").isin(touched)).drop("bucket")
     merged = merge_latest(current, updates.drop("bucket")).withColumn("bucket", bucket)
     workspace.shared_dir(spark)
@@ -171,22 +167,56 @@ def merge_into_latest(spark: SparkSession, root: str, updates: DataFrame) -> Dat
     return spark.read.schema(LATEST_SCHEMA).parquet(root).drop("bucket")
 
 
+APPLIED_SCHEMA = "path string, modificationTime timestamp, length long, table string"
+
+
+def _unapplied_files(spark: SparkSession, data_dir: str, root: str) -> tuple[str, list[Row]]:
+    """The score table under ``root`` that belongs to the request files present, and the files it lacks.
+
+    A table stands for all files merged into it. When one of them is gone or
+    has changed, its scores can't be taken back, so another table is begun.
+    """
+    present = table_files(spark, data_dir, "score_requests")
+    applied = spark.createDataFrame([], APPLIED_SCHEMA)
+    if folder_exists(spark, f"{root}/applied"):
+        applied = spark.read.schema(APPLIED_SCHEMA).parquet(f"{root}/applied")
+    found = present.withColumn("present", F.lit(True))
+    known = applied.join(found, present.columns, "left").groupBy("table")
+    known = known.agg(F.count_if(F.isnull("present")).alias("gone"), F.count("*").alias("n"))
+    best = known.where("gone = 0").orderBy(F.desc("n"), "table").first()
+    table = best.table if best else uuid.uuid4().hex
+    new = present.join(applied.where(F.col("table") == table), present.columns, "left_anti")
+    return table, new.collect()
+
+
 def latest_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge this run's request scores into the customer-keyed score table.
+    """Merge the scores of new request files into the customer-keyed score table.
 
     Each customer keeps the score of its latest request; rows are updated in
-    place bucket by bucket, so a re-run or a replay of requests already
-    applied changes no row.
+    place bucket by bucket. Files and requests merged before are not scored
+    again, so a re-run or a late copy of a request changes no row.
     """
     state = load_frozen_state(spark, data_dir, weights=True)
+    scorer = (state.snapshot_micros, state.centers, state.rfm_scales, state.matrix_scales, state.weights)
+    name = hashlib.sha1(repr((table_path(data_dir, "score_requests"), scorer)).encode()).hexdigest()[:12]
+    root = workspace.table_dir(spark, "tables", "latest_request_scores", name)
+    table, files = _unapplied_files(spark, data_dir, root)
+    if not files:
+        return spark.read.schema(LATEST_SCHEMA).parquet(f"{root}/{table}/scores").drop("bucket")
     out = workspace.run_dir(spark, "latest_request_scores")
-    checked = write_checked(checked_requests(spark, data_dir), f"{out}/requests_checked")
+    new = spark.read.schema(SCORE_REQUESTS).parquet(*[f.path for f in files])
+    checked = write_checked(check_arrivals(new), f"{out}/requests_checked")
     arrivals = requests.outcomes(checked).where(F.col("valid")).select("request_id", "received_at")
-    updates = score_checked(checked, state).join(arrivals, "request_id").select(
-        "customer_id", "request_id", "received_at", "risk_probability", "credit_score", "risk_category"
-    )
-    updates = workspace.write_and_read(updates, f"{out}/updates")
-    return merge_into_latest(spark, _latest_table_root(spark, data_dir), updates)
+    ids = f"{root}/{table}/requests"
+    if folder_exists(spark, ids):
+        arrivals = arrivals.join(spark.read.schema("request_id string").parquet(ids), "request_id", "left_anti")
+    arrivals = workspace.write_and_read(arrivals, f"{out}/arrivals")
+    updates = score_checked(checked, state).join(arrivals, "request_id").select("customer_id", "request_id", "received_at", *SCORES)
+    merged = merge_into_latest(spark, f"{root}/{table}/scores", workspace.write_and_read(updates, f"{out}/updates"))
+    arrivals.select("request_id").write.mode("append").parquet(ids)
+    applied = spark.createDataFrame([(*f, table) for f in files], APPLIED_SCHEMA)
+    applied.coalesce(1).write.mode("append").parquet(f"{root}/applied")
+    return merged
 
 
 def score_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ Two sources of labelled customers:
   customers are split 70/30 by label, and WoE and scaling are fitted on the
   train split only, so holdout metrics carry no leakage.
 
-Run records (with the saved model's path) are appended to a results table
-kept per input feed; a run becomes the next model version when its holdout
-ROC AUC exceeds 0.65.
+Every run is recorded with the data it was trained on and becomes the next model
+version when its holdout ROC AUC exceeds 0.65. A feed keeps its versions as it
+grows (see :mod:`scorewright.sources.registry`).
 """
 
 from __future__ import annotations
@@ -20,30 +20,26 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import workspace
 from scorewright.functions import scores
 from scorewright.operators import features, metrics, models, sampling
 from scorewright.plans.customer_jobs import clean_feed
+from scorewright.sources.registry import ModelRegistry
 from scorewright.sources.schemas import MODEL_FEATURES
 from scorewright.sources.state import FrozenState, load_frozen_state
-from scorewright.sources.tables import table_version
+from scorewright.sources.tables import table_id
 
 KEY = "customer_id"
 LABEL = "is_high_risk"
 SEED = 42
 PROMOTION_AUC = 0.65
 MODEL_NAME = "credit_risk_model"
-
-RUN_SCHEMA = (
-    "run_id string, recorded_at timestamp, model string, params string, accuracy double, "
-    "precision double, recall double, f1_score double, roc_auc double, model_path string, state_path string"
-)
-
+METRICS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
+RUN_COLUMNS = ["run_id", "recorded_at", "model", "params", *METRICS, "run_order", "trained_on"]
 
 def labelled_customers(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """The 17 frozen-state features and proxy label per customer, written once."""
@@ -145,31 +141,32 @@ def _evaluate(model, test: DataFrame) -> dict[str, float]:
     }
 
 
-def _runs_table(spark: SparkSession, data_dir: str) -> str:
-    version = table_version(spark, data_dir, "raw_transactions")
-    return workspace.table_dir(spark, "tables", "training_runs", version)
+def registry(spark: SparkSession, data_dir: str, model: str = MODEL_NAME) -> ModelRegistry:
+    """Runs and versions of a model of this feed; they stay when lines are added to it."""
+    feed = table_id(spark, data_dir, "raw_transactions")
+    return ModelRegistry(spark, workspace.table_dir(spark, "models", feed, model))
+
+
+def data_trained_on(clean: DataFrame) -> str:
+    """Which clean lines a model was trained on: how many, the last to land, and a digest of all."""
+    digest = F.sum(F.xxhash64("row_seq", KEY, "amount", "transaction_start_time").cast("decimal(38,0)"))
+    row = clean.agg(F.count(F.lit(1)), F.max("loaded_at").cast("string"), digest).first()
+    return f"{row[0]} lines landed by {row[1]}, digest {row[2]}"
 
 
 def record_runs(spark: SparkSession, data_dir: str, runs: list[tuple[str, str, object]], test: DataFrame, out: str) -> DataFrame:
-    """Evaluate each (model, params, fitted) on the holdout and append the records."""
+    """Evaluate each (model, params, fitted) on the holdout, record it and register the good ones."""
+    trained_on = data_trained_on(clean_feed(spark, data_dir))
     rows = []
     for name, params, fitted in runs:
-        run_id = uuid.uuid4().hex
-        path = f"{out}/models/{run_id}"
-        fitted.write().overwrite().save(path)
-        m = _evaluate(fitted, test)
-        rows.append(
-            (run_id, None, name, params, m["accuracy"], m["precision"], m["recall"], m["f1_score"], m["roc_auc"],
-             path, f"{out}/state")
-        )
-    stamp = F.current_timestamp()
-    df = spark.createDataFrame(rows, RUN_SCHEMA).withColumn("recorded_at", stamp)
-    batch = uuid.uuid4().hex
-    df = df.withColumn("batch", F.lit(batch)).withColumn(
-        "run_order", F.monotonically_increasing_id()
-    )
-    df.coalesce(1).write.mode("append").parquet(_runs_table(spark, data_dir))
-    return spark.read.parquet(_runs_table(spark, data_dir)).where(F.col("batch") == batch).drop("batch")
+        path = f"{out}/models/{uuid.uuid4().hex}"
+        fitted.write().save(path)
+        where = {"model_path": path, "state_path": f"{out}/state", "trained_on": trained_on}
+        rows.append({"model": name, "params": params, **where, **_evaluate(fitted, test)})
+    kept = registry(spark, data_dir)
+    ids = kept.record(rows)
+    kept.promote(PROMOTION_AUC)
+    return kept.runs().where(F.col("run_id").isin(ids))
 
 
 def fitted_train_test(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
@@ -195,24 +192,7 @@ def training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         ("random_forest", "trees=100,depth=10", models.fit_pipeline(train, models.forest(100, 10, SEED))),
     ]
     train.unpersist()
-    return record_runs(spark, data_dir, runs, test, out).drop("model_path", "state_path")
-
-
-def promoted(runs: DataFrame) -> DataFrame:
-    """Every run above the AUC threshold becomes the next version, in run order."""
-    order = Window.orderBy("recorded_at", "run_order", "run_id")
-    return (
-        runs.where(F.col("roc_auc") > PROMOTION_AUC)
-        .withColumn("version", F.row_number().over(order).cast("int"))
-        .select(
-            F.lit(MODEL_NAME).alias("registered_model"), "version", "run_id", "model", "params", "roc_auc",
-            "recorded_at", "model_path", "state_path",
-        )
-    )
-
-
-def registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promoted(spark.read.option("mergeSchema", "true").parquet(_runs_table(spark, data_dir)))
+    return record_runs(spark, data_dir, runs, test, out).select(*RUN_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -233,10 +213,7 @@ class RegisteredModel:
 
 def load_registered(spark: SparkSession, data_dir: str, version: int | None = None) -> RegisteredModel:
     """The registered ``version``, or the one with the highest AUC; fails if absent."""
-    versions = registry(spark, data_dir)
-    if version is not None:
-        versions = versions.where(F.col("version") == version)
-    row = versions.orderBy(F.desc("roc_auc"), F.desc("version")).first()
+    row = registry(spark, data_dir).version(version)
     if row is None:
         raise LookupError(f"no registered version {version or ''} of {MODEL_NAME}")
     return RegisteredModel(row.version, PipelineModel.load(row.model_path), load_frozen_state(spark, row.state_path))
@@ -244,19 +221,15 @@ def load_registered(spark: SparkSession, data_dir: str, version: int | None = No
 
 def ensure_registered(spark: SparkSession, data_dir: str) -> None:
     """Train and register models when no model of this feed is registered yet."""
-    try:
-        if registry(spark, data_dir).limit(1).count():
-            return
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    training_runs(spark, data_dir)
+    if registry(spark, data_dir).versions().isEmpty():
+        training_runs(spark, data_dir)
 
 
 def promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record this run's models, then register every qualifying run of the feed."""
     training_runs(spark, data_dir)
-    return registry(spark, data_dir).drop("model_path", "state_path")
+    columns = ["version", "run_id", "model", "params", "roc_auc", "recorded_at", "trained_on"]
+    return registry(spark, data_dir).versions().select(F.lit(MODEL_NAME).alias("registered_model"), *columns)
 
 
 def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +240,7 @@ def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     train.unpersist()
     runs = [(family, params, model) for family, (model, params) in winners.items()]
     recorded = record_runs(spark, data_dir, runs, test, out)
-    versions = registry(spark, data_dir)
+    versions = registry(spark, data_dir).versions()
     return recorded.join(versions.select("run_id", "version"), "run_id", "left").select(
         "run_id", "model", "params", "accuracy", "precision", "recall", "f1_score", "roc_auc", "version"
     )
@@ -285,7 +258,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = models.fit_pipeline(train, models.PenalizedLogisticRegression())
     train.unpersist()
     run = record_runs(spark, data_dir, [("logistic_regression", "penalty=l2,C=1", fitted)], test, out).first()
-    version_row = registry(spark, data_dir).where(F.col("run_id") == run.run_id).first()
+    version_row = registry(spark, data_dir).versions().where(F.col("run_id") == run.run_id).first()
     if version_row is None:
         raise RuntimeError(f"run {run.run_id} did not reach the promotion threshold {PROMOTION_AUC}")
     loaded = load_registered(spark, data_dir, version_row.version)

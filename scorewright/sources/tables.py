@@ -28,13 +28,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A short name for the table's path and present files; it changes when files do."""
-    path = table_path(data_dir, name)
-    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).select(F.xxhash64(file).alias("file")).distinct()
-    present = files.agg(F.count("*"), F.bit_xor("file")).first()
-    return hashlib.sha1(repr((path, *present)).encode()).hexdigest()[:12]
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, for folders on any storage that Spark can reach."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    return file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path))
+
+
+def table_id(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short name for a growing table: its path and the least of its rows by their first two columns.
+
+    Rows that are added behind it do not change the name; another table at the same path does.
+    """
+    rows = read_table(spark, data_dir, name)
+    row = rows.agg(F.min(F.struct(*rows.columns[:2]))).first()
+    return hashlib.sha1(repr((table_path(data_dir, name), row[0])).encode()).hexdigest()[:12]
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of a table's files; none of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+    return files.select("path", "modificationTime", "length")
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +62,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jpath).isDirectory()
+    return file_system(spark, path).getFileStatus(spark._jvm.org.apache.hadoop.fs.Path(path)).isDirectory()
 
 
 def stream_table(

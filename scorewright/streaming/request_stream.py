@@ -11,6 +11,8 @@ restart neither loses nor repeats requests.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from scorewright import workspace
 from scorewright.operators import requests
 from scorewright.plans import request_jobs
 from scorewright.plans.training_jobs import RegisteredModel
+from scorewright.sources.schemas import SCORE_REQUESTS
 from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import stream_table
 from scorewright.streaming import sinks
@@ -44,24 +47,37 @@ REJECTS = T.StructType(
 
 
 def score_batch(batch: DataFrame, scorer: FrozenState | RegisteredModel, out_dir: str, batch_id: int) -> None:
-    """Validate one micro-batch, write its rejects and its scores."""
+    """Validate the requests that are new in one micro-batch, write its rejects and its scores.
+
+    The batch names new requests and the files they came in. The files are read
+    here, so bodies are checked in the tasks that read them and never shuffled.
+    """
+    spark = batch.sparkSession
+    new = workspace.write_and_read(batch, sinks.batch_path(f"{out_dir}/requests", batch_id))
+    files = [unquote(r.file_path) for r in new.select("file_path").distinct().collect()]
+    if not files:
+        return
     score = request_jobs.score_with_model if isinstance(scorer, RegisteredModel) else request_jobs.score_checked
+    arrivals = spark.read.schema(SCORE_REQUESTS).parquet(*files)
     checked_path = sinks.batch_path(f"{out_dir}/checked", batch_id)
-    checked = workspace.write_and_read(requests.validate(requests.with_copy_id(batch)), checked_path, ["valid"])
-    sinks.write_batch(requests.quarantine(checked), f"{out_dir}/rejected", batch_id)
-    sinks.write_batch(score(checked, scorer), f"{out_dir}/scores", batch_id)
+    checked = workspace.write_and_read(requests.validate(requests.with_copy_id(arrivals)), checked_path, ["valid"])
+    for rows, name in ((requests.quarantine(checked), "rejected"), (score(checked, scorer), "scores")):
+        sinks.write_batch(rows.join(new.select("request_id"), "request_id", "left_semi"), f"{out_dir}/{name}", batch_id)
 
 
 def start_request_scoring(
     source: DataFrame, scorer: FrozenState | RegisteredModel, out_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Score requests as they arrive with frozen weights or with a registered model."""
-    deduped = source.dropDuplicates(["request_id"])
+    """Score the requests of a file stream as they arrive, with frozen weights or with a registered model.
+
+    Only request ids and file names pass the check for repeated requests.
+    """
+    arrived = source.select("request_id", "_metadata.file_path").dropDuplicates(["request_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         score_batch(batch, scorer, out_dir, batch_id)
 
-    writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = arrived.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

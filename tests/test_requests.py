@@ -229,6 +229,27 @@ def test_latest_scores_follow_replaced_requests(spark, small_dir, scratch_dir):
             assert sorted(r["customer_id"] for r in latest) == list(customers)
 
 
+def test_new_request_files_are_merged_without_the_old_ones(spark, small_dir, scratch_dir, monkeypatch):
+    later = T0 + dt.timedelta(days=1)
+    batches = [
+        [("RQ-1", T0, body(element(CustomerId="CU1"))), ("RQ-2", T0, body(element(CustomerId="CU2")))],
+        [("RQ-3", later, body(element(CustomerId="CU2"))), ("RQ-1", later, body(element(CustomerId="CU1")))],
+        [],
+    ]
+    _folder_with_requests(spark, scratch_dir, small_dir, batches[0])
+    checked = []
+    check = request_jobs.check_arrivals
+    monkeypatch.setattr(request_jobs, "check_arrivals", lambda rows: checked.append(rows.count()) or check(rows))
+    request_jobs.latest_request_scores(spark, scratch_dir)
+    for batch in batches[1:]:
+        if batch:
+            new = spark.createDataFrame(batch, SCORE_REQUESTS)
+            new.write.mode("append").parquet(f"{scratch_dir}/score_requests.parquet")
+        latest = {r.customer_id: r.request_id for r in request_jobs.latest_request_scores(spark, scratch_dir).collect()}
+        assert latest == {"CU1": "RQ-1", "CU2": "RQ-3"}
+    assert checked == [2, 2]
+
+
 def test_new_score_of_the_same_request_wins(spark):
     schema = (
         "customer_id string, request_id string, received_at timestamp, risk_probability double, "
