@@ -1,18 +1,22 @@
 """Benchmark decontamination: find test questions and answers inside documents.
 
-Benchmark items are normalised to words and cut into windows of 13 words; a
-shorter item is one window. All windows go into one Aho-Corasick automaton,
-in which every known word is a single character, so a document is scanned once
-for all items and a match's position is a word position. Word positions map
-back to character offsets in the original text.
+Benchmark items are normalised to words; every 13 consecutive words of an item
+are a window, and a shorter item is one window. Any window of 13 words holds one
+of the item's neighbouring pieces of 7 words in full, so only these pieces and
+the short items go into one Aho-Corasick automaton: about one node for each word
+of the benchmark. Every known word has a code of three characters in it, so a
+document is scanned once for all items and a match's position gives a word
+position. From a piece that matches, text and item are compared both ways to find
+how far they agree. Word positions map back to character offsets in the original
+text.
 
 A document is contaminated when at least 5 % of its words lie in matches.
 Null and blank texts have no words and are clean; items without words match
 nothing; words of items without an id count, but such items are not listed;
 repeated items count once.
 
-Items are streamed to the driver and scanned for in blocks of bounded size, so
-a benchmark of any length works; one block holds all but the largest.
+Items are streamed to the driver and scanned for in blocks of at most half a million
+words, so a benchmark of any length works; one block holds all but the largest.
 """
 
 from __future__ import annotations
@@ -30,8 +34,8 @@ from pyspark.sql import functions as F
 from scorewright.sources.tables import read_table
 
 WINDOW_WORDS = 13
-# One automaton holds items of about this many words.
-BLOCK_WORDS = 100_000
+# One automaton holds items of at most this many words, or a single longer item.
+BLOCK_WORDS = 500_000
 # A document is contaminated from this share of its words: one in ...
 CONTAMINATED_ONE_IN = 20
 
@@ -40,7 +44,10 @@ _NORMAL = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 _WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
-_UNKNOWN = "\0"
+# A word's code is its number in this base, with other characters for each digit, so codes match only as a whole.
+# Nodes of the automaton search their branches in turn, and the base bounds these.
+CODE_CHARS, CODE_BASE = 3, 84
+_UNKNOWN = "\0" * CODE_CHARS
 _RANGES = "{} array<struct<start:int,end:int>>"
 
 
@@ -52,38 +59,78 @@ class ItemMatcher:
     """Finds the windows of benchmark items in word sequences."""
 
     def __init__(self, items: list[tuple[str | None, str]], window_words: int = WINDOW_WORDS):
-        self._signs: dict[bytes, str] = {}
+        self._codes: dict[bytes, str] = {}
+        self._window_words = window_words
         owners: dict[str, set[str]] = {}
         for item_id, text in items:
-            signs = "".join(map(self._sign, normal_words(text)))
-            for i in range(max(1, len(signs) - window_words + 1) if signs else 0):
-                owners.setdefault(signs[i : i + window_words], set()).update([] if item_id is None else [item_id])
+            codes = "".join(map(self._code, normal_words(text)))
+            owners.setdefault(codes, set()).update([] if item_id is None else [item_id])
+        owners.pop("", None)
+        self._items = list(owners.items())
+        places: dict[str, list[tuple[int, int]]] = {}
+        piece = (window_words + 1) // 2
+        for number, (codes, _) in enumerate(self._items):
+            n = len(codes) // CODE_CHARS
+            if n < window_words:
+                places.setdefault(codes, []).append((number, 0))
+            else:
+                for start in range(0, n - piece + 1, piece):
+                    places.setdefault(_words(codes, start, start + piece), []).append((number, start))
         self._automaton = ahocorasick.Automaton()
-        for window, ids in owners.items():
-            self._automaton.add_word(window, (len(window), ids))
+        for codes, where in places.items():
+            self._automaton.add_word(codes, (len(codes) // CODE_CHARS, where))
         self._automaton.make_automaton()
-        self._empty = not owners
 
-    def _sign(self, word: bytes) -> str:
-        """The character that stands for a word; 0 and the surrogates are left out."""
-        if word not in self._signs:
-            n = len(self._signs) + 1
-            self._signs[word] = chr(n if n < 0xD800 else n + 0x800)
-        return self._signs[word]
+    def _code(self, word: bytes) -> str:
+        if word not in self._codes:
+            rest, code = len(self._codes), ""
+            for digit in range(CODE_CHARS):
+                # The last digit takes what is left, however large.
+                value = rest if digit == CODE_CHARS - 1 else rest % CODE_BASE
+                code += chr(1 + digit * CODE_BASE + value)
+                rest //= CODE_BASE
+            self._codes[word] = code
+        return self._codes[word]
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Merged word ranges inside matches, and the ids of the matched items."""
         ranges: list[tuple[int, int]] = []
         found: set[str] = set()
-        if self._empty or not words:
+        if not self._items or not words:
             return ranges, found
-        signs = "".join([self._signs.get(word, _UNKNOWN) for word in words])
-        for last, (length, ids) in self._automaton.iter(signs):
-            ranges.append((last + 1 - length, last + 1))
-            found |= ids
+        text = "".join([self._codes.get(word, _UNKNOWN) for word in words])
+        # Where the text last agreed with an item at a given shift, so that its other pieces are not compared again.
+        agreed: dict[tuple[int, int], int] = {}
+        for last, (length, where) in self._automaton.iter(text):
+            after = (last + 1) // CODE_CHARS
+            first = after - length
+            for number, start in where:
+                item, ids = self._items[number]
+                shift = first - start
+                if first < agreed.get((number, shift), 0):
+                    continue
+                begin, end = _agreement(text, item, shift, first, after)
+                agreed[number, shift] = end
+                if end - begin >= min(len(item) // CODE_CHARS, self._window_words):
+                    ranges.append((begin, end))
+                    found |= ids
         return merge_ranges(ranges), found
 
 
+def _words(codes: str, start: int, end: int) -> str:
+    return codes[start * CODE_CHARS : end * CODE_CHARS]
+
+
+def _agreement(text: str, item: str, shift: int, begin: int, end: int) -> tuple[int, int]:
+    """The widest range of words around ``begin`` to ``end`` in which ``text`` equals ``item`` moved by ``shift``."""
+    stop = min(len(text) // CODE_CHARS, shift + len(item) // CODE_CHARS)
+    while begin > max(shift, 0) and _words(text, begin - 1, begin) == _words(item, begin - 1 - shift, begin - shift):
+        begin -= 1
+    while end < stop and _words(text, end, end + 1) == _words(item, end - shift, end + 1 - shift):
+        end += 1
+    return begin, end
+
+
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(ranges):
@@ -111,11 +158,12 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]
     rows = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
     block, size = [], 0
     for item_id, text in rows.toLocalIterator():
-        block.append((item_id, text))
-        size += len(text) // 2
-        if size >= BLOCK_WORDS:
+        words = len(normal_words(text))
+        if block and size + words > BLOCK_WORDS:
             yield block
             block, size = [], 0
+        block.append((item_id, text))
+        size += words
     yield block
 
 
@@ -148,8 +196,8 @@ def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
         F.array().cast("array<string>").alias("items"),
     )
     for block in _item_blocks(benchmark):
-        earlier = F.struct(matches["words"].alias("words"), matches["items"].alias("items"))
-        matches = _block_scan(sc.broadcast(block), uuid.uuid4().hex)(text, earlier)
+        # The earlier result is named once, so that the plan grows by one step a block.
+        matches = _block_scan(sc.broadcast(block), uuid.uuid4().hex)(text, matches)
     return matches
 
 

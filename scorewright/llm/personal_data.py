@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -34,8 +36,9 @@ STRIDE_CHARS = 32
 MOST_DIGITS = 19
 # Windows that are read at once.
 READ_WINDOWS = 1024
-# Training: texts around the spans come from at most this many documents.
+# Training: texts around the spans come from at most this many documents, and this many characters of each.
 CARRIER_DOCUMENTS = 100
+CARRIER_CHARS = 5_000
 TRAINING_WINDOWS = 4_000
 TRAINING_STEPS = 250
 
@@ -62,8 +65,8 @@ def _digits(text: str) -> str:
 
 
 def _is_ip(text: str) -> bool:
-    parts = text.split(".")
-    return len(parts) == 4 and all(p.isdigit() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+    parts = [(p.isdigit(), p.lstrip("0")) for p in text.split(".")]
+    return len(parts) == 4 and all(digits and len(p) <= 3 and int(p or "0") <= 255 for digits, p in parts)
 
 
 def _is_card(text: str) -> bool:
@@ -180,8 +183,20 @@ def all_spans(text: str, tagger: Tagger) -> tuple[list[Span], list[Span]]:
     if not _SIGNAL.search(text):
         return [], []
     base = pattern_spans(text)
-    added = [s for s in tagged_spans(text, tagger) if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
-    return base, sorted(base + added)
+    return base, sorted(base + _apart(tagged_spans(text, tagger), base))
+
+
+def _apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that overlap none of ``others``."""
+    others = sorted(others, key=lambda s: s[1])
+    starts = [start for _, start, _ in others]
+    furthest = list(accumulate((end for _, _, end in others), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or furthest[before - 1] <= start
+
+    return [s for s in spans if free(s[1], s[2])]
 
 
 def _made_up(kind: int, words: list[str], rng: np.random.Generator) -> str:
@@ -230,13 +245,17 @@ def training_windows(carriers: list[str], n: int = TRAINING_WINDOWS) -> tuple[np
     return signs, labels
 
 
-def train_tagger(documents: DataFrame, carriers: int = CARRIER_DOCUMENTS) -> Tagger:
-    """Train on spans written into text of at most ``carriers`` documents."""
+def train_tagger(documents: DataFrame, carriers: int = CARRIER_DOCUMENTS, chars: int = CARRIER_CHARS) -> Tagger:
+    """Train on spans written into text of at most ``carriers`` documents.
+
+    A document lends at most ``chars`` characters in a row, from a place that depends on its id.
+    """
+    start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - chars + 1, F.lit(1))) + 1
     ids = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(carriers)
     rows = (
         documents.where("text is not null")
         .join(F.broadcast(ids.distinct()), "doc_id")
-        .select("doc_id", F.substring("text", 1, 5_000).alias("text"))
+        .select("doc_id", F.substring("text", start, F.lit(chars)).alias("text"))
         .orderBy("doc_id", "text")
         .limit(carriers)
         .collect()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from scorewright.llm import char_tagger, decontamination, licences, line_quality, personal_data, secrets
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -63,6 +65,42 @@ def test_contaminated_documents_are_found_in_any_number_of_blocks(spark, monkeyp
         assert kept.where("doc_id in (30, 31)").count() == 0
 
 
+def plain_matches(text, items, window_words):
+    """Word places inside any window of any item, and the items with one, by comparing all places."""
+    words, hit, found = text.split(), set(), set()
+    for item_id, item in items:
+        own = item.split()
+        size = min(len(own), window_words)
+        windows = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} if own else set()
+        for i in range(len(words) - size + 1 if own else 0):
+            if tuple(words[i : i + size]) in windows:
+                hit.update(range(i, i + size))
+                found.add(item_id)
+    return hit, found
+
+
+def test_matches_equal_a_search_for_every_window():
+    rng = random.Random(3)
+    for window_words in (1, 2, 5, 13):
+        for _ in range(60):
+            items = [(str(i), " ".join(rng.choices("abc", k=rng.randint(0, 30)))) for i in range(6)]
+            text = " ".join(rng.choices("abcd", [5, 5, 5, 1], k=80) + items[0][1].split() + ["a"] * 20)
+            ranges, found = decontamination.ItemMatcher(items, window_words).find(decontamination.normal_words(text))
+            hit, expected = plain_matches(text, items, window_words)
+            assert found == expected
+            assert {i for start, end in ranges for i in range(start, end)} == hit
+
+
+def test_a_large_benchmark_is_planned_and_scanned(spark):
+    question = prose(50, 40)
+    items = spark.range(12_000).select(
+        "id", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.hex(F.xxhash64("id", i) % 100_000)), " ").alias("text")
+    )
+    items = items.union(spark.createDataFrame([(-1, question)], "id long, text string")).withColumnRenamed("id", "item_id")
+    table = documents(spark, [(1, f"{prose(8)} {question}"), (2, prose(9))]).coalesce(1)
+    assert [r.doc_id for r in decontamination.drop_contaminated(table, items).collect()] == [2]
+
+
 def test_items_without_id_contaminate_but_are_not_listed(spark):
     items = spark.createDataFrame([(None, "nameless question here"), (4, "other answer")], "item_id long, text string")
     table = documents(spark, [(1, "A nameless question here."), (2, "Nameless question here, other answer"), (3, "clean")])
@@ -160,7 +198,8 @@ def test_wrapped_notices_and_identifiers_are_licences(spark):
         4: ("// SPDX-License-Identifier: MIT", "mit"),
         5: ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl"),
         6: ("SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
-        7: ("SPDX-License-Identifier: MPL-2.0", ""),
+        7: ("SPDX-License-Identifier: MPL-2.0", "mpl-2.0"),
+        10: ("SPDX-License-Identifier: EUPL-1.2", ""),
         8: ("All of the words\nhave rights but\nare reserved", ""),
         9: (gpl.replace("\n", "\n\n"), ""),
     }
@@ -199,6 +238,16 @@ def test_tagger_slopes_equal_differences():
         assert np.isclose((up - down) / 2e-2, getattr(slope, name)[at], rtol=0.05, atol=1e-4)
 
 
+def test_long_and_crowded_numbers():
+    # Addresses are made up for this test.
+    assert personal_data.pattern_spans("0" * 5_000 + "1.2.3.4") == [(1, 0, 5_007)]
+    rng = random.Random(4)
+    for _ in range(200):
+        spans, others = ([(0, a := rng.randrange(60), a + rng.randint(1, 9)) for _ in range(n)] for n in (9, rng.randrange(6)))
+        apart = [s for s in spans if all(s[2] <= o[1] or o[2] <= s[1] for o in others)]
+        assert personal_data._apart(spans, others) == apart
+
+
 def test_neighbouring_data_is_split():
     # Card and phone numbers are made up for this test or are the issuers' public test numbers.
     def parts(run: str, kind: str) -> list[str]:
@@ -229,3 +278,27 @@ def test_tagger_learns_held_out_spans_and_leaves_prose_alone():
     assert [text[a:b] for _, a, b in base] == ["a.b@mail.example.com", "+1 (212) 555-0148"]
     assert "(212) 555-0147" in [text[a:b] for _, a, b in spans]
     assert personal_data.all_spans(prose(71, 500), tagger) == ([], [])
+
+
+def test_related_licences_are_told_apart(spark):
+    """Wordings that are in no list of notices."""
+    cases = {
+        "Distributed under the GNU Lesser General Public License, version 2.1.": "lgpl",
+        "Distributed under the GNU Affero General Public License, version 3.": "agpl",
+        "This code is licensed under the GNU General Public License, version 2.": "gpl",
+        "The text is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License.": "cc-by-sa",
+        "The images are licensed under a Creative Commons Attribution 3.0 International License.": "cc-by",
+        "Content is licensed under CC BY-SA 3.0.": "cc-by-sa",
+        "The module is licensed under the Mozilla Public License 2.0.": "mpl-2.0",
+        "It is released under the ISC license.": "isc",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+        " granted": "isc",
+        "This is free and unencumbered\nsoftware released\ninto the\npublic domain.": "unlicense",
+    }
+    texts = [(i, f"{prose(i)}\n\n{notice}\n\n{prose(i + 50)}") for i, notice in enumerate(cases)]
+    table = documents(spark, texts + [(100 + i, prose(200 + i)) for i in range(60)])
+    found = {r.doc_id: r.licences for r in licences.find_licences(table, *licences.train_classifier(table)).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+    assert not any(found[100 + i] for i in range(60))
