@@ -350,15 +350,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Each row becomes one narrow (pair, a, b) row per unordered pair inside the
     map task, and one aggregation with four co-moment functions per pair runs
     on it; r is null with fewer than two complete rows or a constant
-    variable, and the diagonal is 1 or null.
+    variable, and the diagonal is 1 or null. A row without values is added, so
+    an empty table has all pairs too.
     """
+    blank = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(c) for c in cols])
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     items = [
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("ya"), F.col(b).alias("xb"))
         for a, b in pairs
     ]
     moments = (
-        df.select(F.explode(F.array(*items)).alias("v"))
+        df.select(*cols)
+        .union(blank)
+        .select(F.explode(F.array(*items)).alias("v"))
         .select("v.*")
         .groupBy("col_a", "col_b")
         .agg(

@@ -281,7 +281,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.run_dir(spark, "category_codes")
-    kept = last_row_per_customer(spark, data_dir)
+    rollup = customers.customer_rollup(clean_feed(spark, data_dir), keep=CATEGORICAL_FEATURES)
+    kept = workspace.write_and_read(customers.kept_rows(rollup, CATEGORICAL_FEATURES), f"{out}/kept")
     codes = encoding.category_codes(kept, CATEGORICAL_FEATURES)
     return workspace.write_and_read(codes, f"{out}/category_codes")
 

@@ -278,3 +278,11 @@ def test_category_codes_across_many_partitions(spark, monkeypatch):
     expected = {("s", w): i for i, w in enumerate(text)}
     expected.update({("n", str(v)): i for i, v in enumerate(ints)})
     assert codes == expected
+
+
+def test_correlations_of_an_empty_feed_have_all_pairs(spark):
+    from scorewright.operators import profile
+
+    variables = profile.correlation_variables(feed(spark, []))
+    rows = profile.correlation_matrix(variables, profile.CORRELATION_VARIABLES).collect()
+    assert len(rows) == 36 and all(r.r is None for r in rows)
