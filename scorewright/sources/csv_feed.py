@@ -10,10 +10,11 @@ missing path is an error, never an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators.cleaning import clean_rows
+from scorewright.sources.csv_records import read_records
 from scorewright.sources.schemas import RAW_COLUMNS, RAW_TRANSACTIONS, REQUEST_FIELDS
 from scorewright.workspace import run_dir, write_and_read
 
@@ -39,18 +40,25 @@ CSV_OPTIONS = {
 def read_feed_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read feed CSV files under ``path`` with the declared schema.
 
-    ``multiline`` allows quoted line breaks inside values; it makes each file
-    one task, so it is off unless the files need it.
+    ``multiline`` allows quoted line breaks inside values; finding the records
+    then takes a pass of its own, so it is off unless the files need it.
     """
-    reader = spark.read.schema(RAW_TRANSACTIONS).options(**CSV_OPTIONS)
     # An unquoted empty field is null and a quoted "" is the empty string. The
     # reader maps both to its null text when they are equal, so null is given
     # a text of its own and "" stays "".
-    reader = reader.option("nullValue", NULL_TEXT).option("emptyValue", "")
-    reader = reader.option("mode", "FAILFAST").option("enforceSchema", "false")
-    if multiline:
-        reader = reader.option("multiLine", "true")
-    return reader.csv(path)
+    options = {**CSV_OPTIONS, "nullValue": NULL_TEXT, "emptyValue": "", "mode": "FAILFAST"}
+    if not multiline:
+        return spark.read.schema(RAW_TRANSACTIONS).options(**options).option("enforceSchema", "false").csv(path)
+    names, records = read_records(spark, path)
+    if names and names != RAW_COLUMNS:
+        raise ValueError(f"the header at {path} is {', '.join(names)}")
+    return _fields(records, RAW_TRANSACTIONS.simpleString()[7:-1].replace(":", " "), options).select("fields.*")
+
+
+def _fields(records: DataFrame, schema: str, options: dict[str, str]) -> DataFrame:
+    """``place`` and the parsed ``fields`` of each record's text."""
+    options = {**options, "header": "false", "multiLine": "true"}
+    return records.select("place", F.from_csv("text", schema, options).alias("fields"))
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:
@@ -84,31 +92,27 @@ def read_feed_export(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are found by name; all files of an export share one header.
     ``row_seq`` is a record's position among all records, files taken in the
-    order of their names. Fields may hold quoted line breaks, so one task reads
-    a file from end to end: export large feeds as many files. Missing columns
-    are null, but for the required ones, whose absence is an error.
+    order of their names. Fields may hold quoted line breaks; large files are
+    still read by many tasks. Missing columns are null, but for the required
+    ones, whose absence is an error.
     """
-    reader = spark.read.option("header", "true").option("multiLine", "true").option("enforceSchema", "false")
-    lines = reader.option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(path)
-    absent = [name for name in REQUIRED_FIELDS if name not in lines.columns]
+    names, records = read_records(spark, path)
+    absent = [name for name in REQUIRED_FIELDS if name not in names]
     if absent:
         raise ValueError(f"the export at {path} has no column {', '.join(absent)}")
+    schema = ", ".join(f"_{i} string" for i in range(len(names)))
+    lines = _fields(records, schema, {"quote": '"', "escape": '"', "mode": "FAILFAST"})
     fields = []
     for name, column, kind in REQUEST_FIELDS:
         text = F.lit(None).cast("string")
-        if name in lines.columns:
-            text = F.when(~F.col(f"`{name}`").isin("", *MISSING_TEXTS), F.col(f"`{name}`"))
+        if name in names:
+            text = F.col(f"fields._{names.index(name)}")
+            text = F.when(~text.isin("", *MISSING_TEXTS), text)
         fields.append(_typed(text, name, kind).alias(column))
-    # A file's records follow each other in one task, so their ids differ by their distance.
-    place = [F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id")]
-    located = lines.select(*place, *fields)
-    located = write_and_read(located, f"{run_dir(spark, 'read_feed_export')}/records")
-    files = located.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_records"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
-    before = F.coalesce(F.sum("_records").over(earlier), F.lit(0))
-    starts = files.select("_file", (before - F.col("_first")).alias("_shift"))
-    rows = located.join(F.broadcast(starts), "_file").withColumn("row_seq", F.col("_id") + F.col("_shift"))
-    return rows.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*RAW_COLUMNS)
+    rows = lines.select(F.col("place").alias("row_seq"), *fields)
+    rows = rows.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*RAW_COLUMNS)
+    # Written once, so that a field that does not fit fails here and later steps parse no text again.
+    return write_and_read(rows, f"{run_dir(spark, 'read_feed_export')}/rows")
 
 
 def load_feed_export(spark: SparkSession, path: str) -> DataFrame:
