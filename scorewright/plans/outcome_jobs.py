@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright import workspace
 from scorewright.functions import times
+from scorewright.functions.scores import SCORE_MAX, SCORE_MIN
 from scorewright.operators import encoding, features, models
 from scorewright.plans.customer_jobs import clean_feed
 from scorewright.sources.schemas import CATEGORICAL_FEATURES
@@ -91,17 +92,22 @@ def proxy_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("return_rate", F.col("returned") / F.col("customers"))
 
 
+def with_outcome(customers: DataFrame, clean: DataFrame, cutoff: int) -> DataFrame:
+    """Adds ``inactive``: 0 for customers who paid in the 90 days from ``cutoff``, else 1."""
+    event, micros = _event_micros(), F.lit(cutoff)
+    active = clean.where((event >= micros) & (event < micros + F.lit(OUTCOME_MICROS))).select(KEY).distinct()
+    joined = customers.join(active.withColumn("_active", F.lit(True)), KEY, "left")
+    return joined.withColumn(INACTIVE, F.when(F.col("_active"), 0).otherwise(1)).drop("_active")
+
+
 def customers_at(clean: DataFrame, cutoff: int) -> DataFrame:
     """Customers known at ``cutoff``, their features from before it, and ``inactive`` after it."""
     micros = F.lit(cutoff)
     before = clean.where(F.unix_micros("loaded_at") < micros)
     rows = features.engineered_rows(features.feature_rollup(before), micros, [KEY])
     rows = rows.withColumn("average_value", F.col("monetary") / F.col("frequency"))
-    event = _event_micros()
-    active = clean.where((event >= micros) & (event < micros + F.lit(OUTCOME_MICROS))).select(KEY).distinct()
-    outcome = F.when(F.col("active"), 0).otherwise(1).alias(INACTIVE)
-    return rows.join(active.withColumn("active", F.lit(True)), KEY, "left").select(
-        KEY, *CATEGORICAL_FEATURES, *[F.log1p(F.greatest(F.col(c), F.lit(0))).alias(c) for c in LOG_INPUTS], outcome
+    return with_outcome(rows, clean, cutoff).select(
+        KEY, *CATEGORICAL_FEATURES, *[F.log1p(F.greatest(F.col(c), F.lit(0))).alias(c) for c in LOG_INPUTS], INACTIVE
     )
 
 
@@ -138,3 +144,41 @@ def forward_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, woe = fit_forward_model(train, out)
     test = encoding.woe_encode(customers_at(clean, test_cutoff), woe, CATEGORICAL_FEATURES)
     return models.class1_probability(model, test).select(KEY, "risk_probability", INACTIVE)
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every possible score cut-off: who would be approved, and who of them stopped paying.
+
+    Customers are scored from the lines that had landed 90 days before the
+    feed's snapshot, and judged by those 90 days. Shares of nobody are null.
+    """
+    state = load_frozen_state(spark, data_dir, weights=True)
+    clean = clean_feed(spark, data_dir)
+    latest = clean.agg(F.max(_event_micros())).first()[0] or 0
+    cutoff = latest + times.MICROS_PER_DAY - OUTCOME_MICROS
+    before = clean.where(F.unix_micros("loaded_at") < F.lit(cutoff))
+    scored = features.score(features.apply_feature_state(before, state), state.weights, [KEY])
+    judged = with_outcome(scored.where("credit_score is not null"), clean, cutoff)
+    counts = judged.groupBy(F.col("credit_score").alias("cutoff")).agg(
+        F.count_if(F.col(INACTIVE) == 0).alias("_active"), F.count_if(F.col(INACTIVE) == 1).alias("_inactive")
+    )
+    every = spark.range(SCORE_MIN, SCORE_MAX + 1).select(F.col("id").cast("int").alias("cutoff"))
+    table = every.join(counts, "cutoff", "left").na.fill(0)
+    whole = Window.partitionBy(F.lit(0))  # one row for each possible score
+    from_here = whole.orderBy(F.desc("cutoff"))
+    table = table.select(
+        "cutoff",
+        *[F.sum(c).over(from_here).alias(f"approved{c}") for c in ("_active", "_inactive")],
+        *[F.sum(c).over(whole).alias(f"all{c}") for c in ("_active", "_inactive")],
+    )
+    approved = F.col("approved_active") + F.col("approved_inactive")
+    share = {c: F.try_divide(f"approved{c}", f"all{c}") for c in ("_active", "_inactive")}
+    return table.select(
+        "cutoff",
+        approved.alias("approved"),
+        "approved_inactive",
+        (F.col("all_active") - F.col("approved_active")).alias("declined_active"),
+        F.try_divide(approved, F.col("all_active") + F.col("all_inactive")).alias("approval_rate"),
+        F.try_divide("approved_inactive", approved).alias("inactive_rate"),
+        (share["_active"] - share["_inactive"]).alias("separation"),
+    )
