@@ -5,10 +5,12 @@ in at most ``max_bits`` bits are linked, and links chain into groups.
 
 The fingerprints form a binary trie. The join walks pairs of its nodes
 together from the root, adds up the bits in which their prefixes differ and
-leaves a pair as soon as that exceeds the allowance. Spark takes the first
-levels at once: each fingerprint goes to every node pair within the allowance,
-and a task finishes the walk below one pair. Node pairs with too many
-fingerprints are taken further levels down before that. Copies share a
+leaves a pair as soon as that exceeds the allowance. There is one trie more than
+bits may differ, each reading the 64 bits from another starting point. Close
+fingerprints agree in all of the first bits of at least one trie, so each
+fingerprint goes to one node of every trie, whatever the table's size, and a task
+finishes the walk below one node. Nodes with too many fingerprints are divided
+into pairs of nodes further levels down before that. Copies share a
 fingerprint and enter the trie once, and a task returns a spanning forest of
 its links, so a large group of copies costs no more than its distinct
 fingerprints.
@@ -164,6 +166,12 @@ def spanning_links(prints: np.ndarray, depth: int, difference: int, max_bits: in
     return pd.DataFrame({"u": ends[:, 0], "v": ends[:, 1]})
 
 
+def _turned(prints: np.ndarray, left: int) -> np.ndarray:
+    """Fingerprints with their bits turned ``left`` places round."""
+    bits = prints.view(np.uint64)
+    return (bits << np.uint64(left) | bits >> np.uint64(64 - left)).view(np.int64) if left % 64 else prints
+
+
 def _descend(rows: DataFrame, depth: int, levels: int, max_bits: int) -> DataFrame:
     """Send each fingerprint ``levels`` deeper, to every node pair within ``max_bits``.
 
@@ -172,36 +180,58 @@ def _descend(rows: DataFrame, depth: int, levels: int, max_bits: int) -> DataFra
     steps = F.array(*(F.lit(m) for m in range(1 << levels) if m.bit_count() <= max_bits))
     own = F.shiftrightunsigned("print", 64 - depth - levels)
     deeper = rows.select(
+        "trie",
         "print",
         F.explode(
             F.transform(steps, lambda m: F.shiftleft("difference", levels).bitwiseOR(m.cast("long")))
         ).alias("difference"),
     ).where(F.bit_count("difference") <= max_bits)
-    return deeper.select("print", "difference", F.least(own, own.bitwiseXOR(F.col("difference"))).alias("node"))
+    return deeper.withColumn("node", F.least(own, own.bitwiseXOR(F.col("difference"))))
 
 
-def _pair_join(depth: int, max_bits: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+def _pair_join(depth: int, max_bits: int, starts: list[int]) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def join_pair(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return spanning_links(rows["print"].to_numpy(), depth, int(key[1]), max_bits)
+        links = spanning_links(rows["print"].to_numpy(), depth, int(key[2]), max_bits)
+        back = 64 - starts[int(key[0])]
+        return pd.DataFrame({end: _turned(links[end].to_numpy(), back) for end in ("u", "v")})
 
     return join_pair
 
 
+def in_tries(prints: DataFrame, starts: list[int]) -> DataFrame:
+    """Each ``print`` once for every trie, turned so that the trie's first bit leads."""
+    turned = [
+        F.struct(
+            F.lit(trie).alias("trie"),
+            F.shiftleft("print", left).bitwiseOR(F.shiftrightunsigned("print", 64 - left)).alias("print"),
+        )
+        for trie, left in enumerate(starts)
+    ]
+    return prints.select(F.inline(F.array(*turned)))
+
+
 def trie_links(prints: DataFrame, n_prints: int, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(u, v)`` that connect all distinct ``print`` values within ``max_bits``."""
-    depth = max(6, math.ceil(math.log2(max(n_prints, 1) / NODE_FINGERPRINTS)))
-    rows = _descend(prints.select("print", F.lit(0).cast("long").alias("difference")), 0, depth, max_bits)
+    tries = max_bits + 1
+    starts = [64 * trie // tries for trie in range(tries)]
+    depth = min(64 // tries, max(6, math.ceil(math.log2(max(n_prints, 1) / NODE_FINGERPRINTS))))
+    turned = in_tries(prints, starts)
+    node = F.shiftrightunsigned("print", 64 - depth)
+    rows = turned.select("trie", "print", F.lit(0).cast("long").alias("difference"), node.alias("node"))
     links = None
     while True:
         node = F.shiftrightunsigned("print", 64 - depth)
         full = []
-        if depth + MORE_LEVELS < 64:  # deeper nodes hold a few fingerprints at most
-            sizes = prints.groupBy(node.alias("node")).count()
-            # At most n_prints / NODE_LIMIT nodes are full.
+        if depth + MORE_LEVELS < 56:  # deeper nodes hold few fingerprints, and a node's number takes in its trie
+            sizes = turned.groupBy((node * tries + F.col("trie")).alias("node")).count()
+            # At most tries * n_prints / NODE_LIMIT nodes are full.
             full = [r["node"] for r in sizes.where(F.col("count") > NODE_LIMIT).collect()]
-        is_full = F.col("node").isin(full) | F.col("node").bitwiseXOR(F.col("difference")).isin(full)
+        other = node.bitwiseXOR(F.col("difference"))
+        is_full = (node * tries + F.col("trie")).isin(full) | (other * tries + F.col("trie")).isin(full)
         ready = rows.where(~is_full) if full else rows
-        found = ready.groupBy("node", "difference").applyInPandas(_pair_join(depth, max_bits), "u long, v long")
+        found = ready.groupBy("trie", "node", "difference").applyInPandas(
+            _pair_join(depth, max_bits, starts), "u long, v long"
+        )
         links = found if links is None else links.unionByName(found)
         if not full:
             return links

@@ -59,6 +59,21 @@ def test_trie_walk_finds_every_close_pair():
         assert found == {(i, j) for i, j in np.argwhere(near).tolist() if i < j}
 
 
+def test_close_fingerprints_meet_in_a_trie_however_deep(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "NODE_FINGERPRINTS", 0.0001)
+    rng = np.random.default_rng(3)
+    prints = rng.integers(0, 1 << 63, 60, np.uint64)
+    for _ in range(2):
+        prints = np.concatenate([prints, prints[:60] ^ (np.uint64(1) << rng.integers(0, 64, 60).astype(np.uint64))])
+    values = sorted(set(prints.view(np.int64).tolist()))
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    assert simhash.in_tries(table.toDF("print"), [0, 21, 42]).count() == 3 * len(values)
+    groups = {r["fingerprint"]: r["group"] for r in simhash.near_copy_groups(table, 2).collect()}
+    expected = plain_groups([v % (1 << 64) for v in values], 2)
+    same = {(groups[v], expected[v % (1 << 64)]) for v in values}
+    assert len(same) == len({g for g, _ in same}) == len({e for _, e in same})
+
+
 def test_full_nodes_are_divided_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "NODE_LIMIT", 3)
     values = [(v,) for v in (0, 1, 3, 7, 1 << 40, (1 << 40) + 8, -1, -2, 1 << 62, 12345)]
