@@ -5,10 +5,10 @@ Each line is described by the make-up of its characters and words; transition
 scores say how readily content and boilerplate follow each other, and Viterbi
 decoding finds the best labelling of the whole sequence. The share of a text's
 characters that stand in content lines decides whether it is kept. Texts of
-few words or with many repeated word windows go without being labelled.
+few words or with many repeated word windows go whatever their lines are.
 
-The field is trained on labelled documents, whose lines all take the
-document's label. Null and blank texts have no words and are not kept. Without
+The field is trained on labelled documents, every other one with some lines of the
+other kind put in, so that it marks boilerplate inside good texts too. Null and blank texts have no words and are not kept. Without
 labelled documents of both kinds, every line counts as content.
 """
 
@@ -158,33 +158,61 @@ def content_share(text: str, field: LineField | None) -> float:
     return float(lengths[labels == 0].sum() / lengths.sum())
 
 
+def _mixed(host: np.ndarray, guest: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of ``host`` with some of ``guest`` put in at ``at``, and which lines these are."""
+    guest = guest[: max(1, len(host) // 2)]
+    inside = np.zeros(len(host) + len(guest), bool)
+    inside[at : at + len(guest)] = True
+    return np.concatenate([host[:at], guest, host[at:]]), inside
+
+
+def training_runs(texts: list[str], boilerplate: list[bool]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Runs of lines with their labels, every other one with lines of the other kind put in.
+
+    Only whole texts are labelled. The mixed runs show the field how content
+    and boilerplate follow each other within one text.
+    """
+    by_label: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    for text, label in zip(texts, boilerplate):
+        lines = line_features(text)[0]
+        by_label[label].extend(lines[i : i + TRAINING_RUN_LINES] for i in range(0, len(lines), TRAINING_RUN_LINES))
+    runs, labels = [], []
+    for label, hosts in enumerate(by_label):
+        guests = by_label[1 - label]
+        for k, host in enumerate(hosts):
+            if k % 2 and guests:
+                lines, inside = _mixed(host, guests[k % len(guests)], k // 2 % (len(host) + 1))
+                runs.append(lines[:TRAINING_RUN_LINES])
+                labels.append(np.where(inside, 1 - label, label)[:TRAINING_RUN_LINES])
+            else:
+                runs.append(host)
+                labels.append(np.full(len(host), label))
+    return runs, labels
+
+
 def train_field(texts: list[str], boilerplate: list[bool]) -> LineField | None:
-    """Fit the field to lines that carry their text's label; None without both labels."""
+    """Fit the field to texts that are all content or all boilerplate; None without both."""
     if len(set(boilerplate)) < 2:
         return None
-    runs, labels = [], []
-    for text, label in zip(texts, boilerplate):
-        lines = line_features(text)[0]
-        for i in range(0, len(lines), TRAINING_RUN_LINES):
-            runs.append(lines[i : i + TRAINING_RUN_LINES])
-            labels.append(int(label))
+    runs, labels = training_runs(texts, boilerplate)
     longest = max(map(len, runs), default=1)
     x = np.zeros((len(runs), longest, N_FEATURES))
+    y = np.zeros((len(runs), longest), np.int64)
     there = np.zeros((len(runs), longest), bool)
-    for k, lines in enumerate(runs):
-        x[k, : len(lines)], there[k, : len(lines)] = lines, True
-    y = np.array(labels)
-    share = np.bincount(y, minlength=2) / len(y)
-    importance = (0.5 / share[y])[:, None]  # both labels weigh the same
+    for k, (lines, kinds) in enumerate(zip(runs, labels)):
+        x[k, : len(lines)], y[k, : len(lines)], there[k, : len(lines)] = lines, kinds, True
+    mostly = (y.sum(axis=1) * 2 > there.sum(axis=1)).astype(int)
+    share = np.bincount(mostly, minlength=2) / max(len(y), 1)
+    importance = (0.5 / np.maximum(share, 1e-9)[mostly])[:, None]  # both kinds of run weigh the same
     pairs_seen = np.zeros((2, 2))
-    np.add.at(pairs_seen, (y, y), (importance * there[:, 1:]).sum(axis=1))
+    np.add.at(pairs_seen, (y[:, :-1], y[:, 1:]), importance * there[:, 1:])
 
     parameters = np.zeros(N_FEATURES + 4)
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, TRAINING_STEPS + 1):
         transitions = parameters[N_FEATURES:].reshape(2, 2)
         single, pairs = _marginals(x @ parameters[:N_FEATURES], there, transitions)
-        wrong = (single - y[:, None]) * there * importance
+        wrong = (single - y) * there * importance
         slope = np.concatenate(
             [
                 np.einsum("rl,rlf->f", wrong, x),

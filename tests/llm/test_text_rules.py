@@ -30,6 +30,15 @@ def test_trained_field_separates_held_out_texts():
     assert all(line_quality.content_share(menu(i), field) < 0.1 for i in range(100, 130))
 
 
+def test_boilerplate_lines_inside_a_good_text_are_marked():
+    field = line_quality.train_field([prose(i) for i in range(60)] + [menu(i) for i in range(60)], [False] * 60 + [True] * 60)
+    for i in range(200, 220):
+        before, inside, after = (text.split("\n") for text in (prose(i), menu(i), prose(i + 50)))
+        features, _ = line_quality.line_features("\n".join([*before, *inside, *after]))
+        labels = line_quality.viterbi(features @ field.weights, field.transitions)
+        assert labels == [0] * len(before) + [1] * len(inside) + [0] * len(after)
+
+
 def test_viterbi_equals_trying_all_labellings():
     rng = np.random.default_rng(1)
     for _ in range(20):
