@@ -63,3 +63,39 @@ def as_of(running: DataFrame, before: Column, keys: Sequence[str] = (KEY,)) -> D
     columns = [c for c in running.columns if c not in keys]
     latest = F.max_by(F.struct(*columns), "period").alias("_latest")
     return running.where(F.col("period") < before).groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+
+
+def _minute(instant: str) -> Column:
+    return F.date_trunc("minute", instant)
+
+
+def landed_before(lines: DataFrame, instants: DataFrame, landed: str = "loaded_at") -> DataFrame:
+    """``lines`` with a ``period``: the first instant at which the line is known.
+
+    ``instants`` holds the times ``at`` at which a customer's lines are asked for.
+    For each of them, the customer's lines with a period up to it are exactly
+    those that landed before it. All other lines share the end of their minute.
+    Lines and instants meet by customer and minute, so a customer with a third of
+    the feed is spread over as many groups as there are minutes.
+    """
+    cuts = instants.where("at is not null").groupBy(KEY, _minute("at").alias("_minute"))
+    cuts = cuts.agg(F.array_sort(F.collect_set("at")).alias("_cuts"))
+    placed = lines.withColumn("_minute", _minute(landed)).join(cuts, [KEY, "_minute"], "left")
+    following = F.filter("_cuts", lambda cut: cut > F.col(landed))
+    period = F.coalesce(F.get(following, F.lit(0)), F.col("_minute") + F.make_dt_interval(mins=F.lit(1)))
+    return placed.withColumn("period", period).drop("_minute", "_cuts")
+
+
+def known_at(running: DataFrame, asked: DataFrame, at: str) -> DataFrame:
+    """Every row of ``asked`` with the ``rollup`` of its customer at the time ``at``, null before the first period.
+
+    Both tables are sorted together, so no row meets more than one rollup.
+    """
+    rollup = F.struct(*[c for c in running.columns if c not in (KEY, "period")]).alias("rollup")
+    events = running.select(KEY, "period", rollup).unionByName(
+        asked.select(KEY, F.col(at).alias("period"), F.struct(*asked.columns).alias("asked")), allowMissingColumns=True
+    )
+    # The frame takes in all rows of the same time, whichever comes first.
+    so_far = Window.partitionBy(KEY).orderBy("period").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last("rollup", ignorenulls=True).over(so_far)
+    return events.select("asked", latest.alias("rollup")).where("asked is not null").select("asked.*", "rollup")

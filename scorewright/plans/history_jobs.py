@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from scorewright import workspace
 from scorewright.functions import times
-from scorewright.operators import features, history
+from scorewright.operators import features, history, requests
+from scorewright.operators.joins import bounded_broadcast
+from scorewright.plans import request_jobs
 from scorewright.plans.customer_jobs import clean_feed
 from scorewright.sources.state import FrozenState, load_frozen_state
 from scorewright.sources.tables import folder_exists, table_id
@@ -107,3 +109,66 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = rows.unionByName(stored.select(*HISTORY_COLUMNS))
     following = F.lead("valid_from").over(Window.partitionBy(KEY).orderBy("valid_from"))
     return rows.withColumn("valid_to", following).select(*HISTORY_COLUMNS[:2], "valid_to", *HISTORY_COLUMNS[2:])
+
+
+def _sent_histories(checked: DataFrame, clean: DataFrame, state: FrozenState) -> DataFrame:
+    """Per request and customer: the score sent for, the elements sent, and how many the feed did not have then."""
+    sent = requests.flatten(checked.where("valid"), keep=("request_id", "copy_id"))
+    # All copies of a request have the same elements, so those of one are counted.
+    copies = sent.groupBy(*request_jobs.KEYS, "transaction_id", "copy_id").agg(F.count("*").alias("n"))
+    sent = copies.groupBy(*request_jobs.KEYS, "transaction_id").agg(F.min_by("n", "copy_id").alias("n"))
+    ids = [KEY, "transaction_id"]
+    landed = clean.join(bounded_broadcast(sent.select(*ids).distinct()), ids, "left_semi")
+    landed = landed.groupBy(*ids).agg(F.min("loaded_at").alias("first_landed"))
+    received = requests.outcomes(checked).where("valid").select("request_id", "received_at")
+    known = F.coalesce(F.col("first_landed") < F.col("received_at"), F.lit(False))
+    counts = sent.join(received, "request_id").join(landed, ids, "left").groupBy(*request_jobs.KEYS).agg(
+        F.any_value("received_at").alias("received_at"),
+        F.sum("n").alias("sent_transactions"),
+        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("unmatched_transactions"),
+    )
+    scored = request_jobs.score_checked(checked, state).select(
+        *request_jobs.KEYS,
+        F.col("risk_probability").alias("sent_probability"),
+        F.col("credit_score").alias("sent_score"),
+    )
+    return scored.join(counts, request_jobs.KEYS)
+
+
+def check_request_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the histories that clients sent for scoring with the feed as it stood when they were received.
+
+    A customer in a request has the score of the elements sent and the score of
+    the lines that had landed before, which is null when there were none.
+    """
+    state = load_frozen_state(spark, data_dir, weights=True)
+    out = workspace.run_dir(spark, "check_request_histories")
+    checked = request_jobs.write_checked(
+        request_jobs.checked_requests(spark, data_dir), f"{out}/requests_checked"
+    )
+    clean = clean_feed(spark, data_dir)
+    sent = workspace.write_and_read(_sent_histories(checked, clean, state), f"{out}/sent")
+    lines = clean.join(bounded_broadcast(sent.select(KEY).distinct()), KEY, "left_semi")
+    lines = history.landed_before(lines, sent.select(KEY, F.col("received_at").alias("at")))
+    running = history.running_rollup(history.period_sums(lines, F.col("period")))
+    compared = workspace.write_and_read(history.known_at(running, sent, "received_at"), f"{out}/compared")
+
+    found = compared.where("rollup is not null").select(*request_jobs.KEYS, "rollup.*")
+    rows = features.engineered_rows(found, F.lit(state.snapshot_micros), request_jobs.KEYS)
+    matrix = features.model_matrix_from_state(rows, state, request_jobs.KEYS)
+    known = features.score(matrix, state.weights, request_jobs.KEYS).select(
+        *request_jobs.KEYS,
+        F.col("risk_probability").alias("known_probability"),
+        F.col("credit_score").alias("known_score"),
+    )
+    return compared.join(known, request_jobs.KEYS, "left").select(
+        *request_jobs.KEYS,
+        "sent_transactions",
+        F.coalesce("rollup.frequency", F.lit(0).cast("long")).alias("known_transactions"),
+        "unmatched_transactions",
+        "sent_probability",
+        "known_probability",
+        "sent_score",
+        "known_score",
+        (F.col("sent_score") - F.col("known_score")).alias("score_difference"),
+    )
