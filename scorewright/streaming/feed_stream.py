@@ -40,11 +40,12 @@ DAILY_STATE = T.StructType(
 )
 
 
-def _start(agg: DataFrame, out_dir: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(agg: DataFrame, key: str, out_dir: str, name: str, available_now: bool) -> StreamingQuery:
     root = f"{out_dir}/{name}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, root, batch_id)
+        sinks.merge_batches(batch.sparkSession, root, batch_id, batch.schema, [key])
 
     writer = (
         agg.writeStream.outputMode("update")
@@ -63,7 +64,7 @@ def start_customer_rfm(feed: DataFrame, out_dir: str, available_now: bool = True
         F.count(F.lit(1)).alias("frequency"),
         F.sum("value").alias("monetary"),
     )
-    return _start(agg, out_dir, "customer_rfm", available_now)
+    return _start(agg, "customer_id", out_dir, "customer_rfm", available_now)
 
 
 def customer_rfm_view(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def start_daily_volume(feed: DataFrame, out_dir: str, available_now: bool = True
         ts.isNotNull()
     )
     agg = parsed.groupBy(times.utc_date(ts).alias("event_date")).agg(F.count(F.lit(1)).alias("transactions"))
-    return _start(agg, out_dir, "daily_volume", available_now)
+    return _start(agg, "event_date", out_dir, "daily_volume", available_now)
 
 
 def daily_volume_view(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -76,6 +76,7 @@ def start_request_scoring(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         score_batch(batch, scorer, out_dir, batch_id)
+        sinks.merge_batches(batch.sparkSession, f"{out_dir}/scores", batch_id, SCORES)
 
     writer = arrived.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
