@@ -21,23 +21,27 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.url_filter import url_host
 from scorewright.sources.tables import read_table
 from scorewright.workspace import run_dir, write_and_read
 
-# The trigram model is trained on at most this many documents of each language.
+# The trigram model is trained on at most this many documents of each language,
+# on at most so many characters of each, and for this many languages, the most frequent.
 TRAINING_DOCUMENTS = 200
+TRAINING_CHARS = 50_000
+TRAINING_LANGUAGES = 64
 TRIGRAM_BUCKETS = 1 << 15
 # A text counts like one of at most this many trigrams, however long it is.
 TEXT_WEIGHT = 60
 # Pseudo-pages by which a host leans on its domain, and a domain on all pages.
 PARENT_PAGES = 5.0
 
-_INVISIBLE = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*>")
-DECLARED = r"""(?i)<html\b[^>]*\slang\s*=\s*["']?([a-z]{2,3})\b"""
+# What is not closed reaches to the end, so no part of a page is read twice.
+_INVISIBLE = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*(?:>|\Z)")
+DECLARED = r"""(?i)<html\b[^<>]*\slang\s*=\s*["']?([a-z]{2,3})\b"""
 
 
 def visible_text(markup: str | None) -> str:
@@ -125,15 +129,16 @@ def fuse_evidence(pages: DataFrame, languages: list[str]) -> DataFrame:
 
 
 def language_sample(documents: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
-    """Texts of at most ``per_language`` documents of every language."""
+    """Texts of at most ``per_language`` documents of every language, long ones cut out of any part of them."""
     known = documents.where("doc_id is not null and lang is not null").select("doc_id", "lang").distinct()
-    ids = None
-    for row in known.select("lang").distinct().orderBy("lang").collect():
-        some = known.where(F.col("lang") == row["lang"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
-        ids = some if ids is None else ids.union(some)
-    if ids is None:
-        return []
-    texts = documents.where("text is not null").select("doc_id", "lang", "text")
+    languages = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TRAINING_LANGUAGES)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = known.join(F.broadcast(languages.select("lang")), "lang").withColumn("rank", rank)
+    ids = ids.where(F.col("rank") <= per_language).select("doc_id", "lang")
+    spare = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0))
+    begin = (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int")
+    part = F.substring("text", begin, F.lit(TRAINING_CHARS)).alias("text")
+    texts = documents.where("text is not null").select("doc_id", "lang", part)
     rows = texts.join(F.broadcast(ids), ["doc_id", "lang"]).orderBy("doc_id").select("lang", "text").collect()
     return [tuple(row) for row in rows]
 

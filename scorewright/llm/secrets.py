@@ -13,13 +13,15 @@ paths with the same findings.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewright.sources.tables import read_table
-from scorewright.workspace import run_dir
+from scorewright.operators.joins import fits_broadcast
+from scorewright.sources.tables import folder_exists, read_table
+from scorewright.workspace import run_dir, table_dir, write_and_read
 
 
 @dataclass(frozen=True)
@@ -96,17 +98,24 @@ def _rule_hits(text: Column, rule: SecretRule) -> Column:
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Ledger rows for the contents of ``versions(text)`` and rules not in ``ledger`` yet."""
-    text = F.coalesce("text", F.lit(""))
-    contents = versions.select(blob_id(F.col("text")).alias("blob"), text.alias("text"))
-    contents = contents.groupBy("blob").agg(F.any_value("text").alias("text"))
+    """Ledger rows for the contents of ``versions(text)`` and rules not in ``ledger`` yet.
+
+    Addresses are compared first; then only texts with something left to scan are
+    shuffled, as long as the list of their addresses is small enough to broadcast.
+    """
+    contents = versions.select(blob_id(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     current = F.array(*(F.lit(rule.version) for rule in rules))
     due = (
-        contents.join(seen, "blob", "left")
+        contents.select("blob").distinct().join(seen, "blob", "left")
         .withColumn("rules", F.array_except(current, F.coalesce("seen", F.array().cast("array<string>"))))
         .where(F.size("rules") > 0)
+        .select("blob", "rules")
     )
+    due = write_and_read(due, f"{run_dir(versions.sparkSession, 'secrets')}/due")
+    if fits_broadcast(due):
+        contents = contents.join(F.broadcast(due.select("blob")), "blob", "left_semi")
+    due = contents.groupBy("blob").agg(F.any_value("text").alias("text")).join(due, "blob")
     hits = F.array(
         *(F.when(F.array_contains("rules", r.version), _rule_hits(F.col("text"), r)) for r in rules)
     )
@@ -116,17 +125,17 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretRule,
 def update_ledger(versions: DataFrame, ledger_path: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Scan what the ledger at ``ledger_path`` lacks, append it and return the ledger.
 
-    The folder is created by the first run. Two runs at once may both record a
-    content; their rows agree.
+    The folder is created by the first run, and each run adds a folder of its own
+    to it. Two runs at once may both record a content; their rows agree.
     """
     spark = versions.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(ledger_path)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    reader = spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
+    if folder_exists(spark, ledger_path):
+        ledger = reader.parquet(ledger_path)
     else:
         ledger = spark.range(0).select(F.from_json(F.lit("{}"), LEDGER_SCHEMA).alias("row")).select("row.*")
-    scan_unseen(versions, ledger, rules).write.mode("append").parquet(ledger_path)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    scan_unseen(versions, ledger, rules).write.parquet(f"{ledger_path}/{uuid.uuid4().hex}")
+    return reader.parquet(ledger_path)
 
 
 def ledger_spans(ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
@@ -198,9 +207,9 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document, scanned into a new ledger."""
+    """Secrets of every document; contents that an earlier run has scanned are not scanned again."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    findings = ledger_spans(update_ledger(documents, f"{run_dir(spark, 'secrets')}/ledger"))
+    findings = ledger_spans(update_ledger(documents, table_dir(spark, "tables", "secret_ledger")))
     none = F.array().cast(findings.schema["spans"].dataType)
     spans = F.coalesce("spans", none)
     base = F.filter(spans, lambda s: s["rank"] < len(BASE_RULES))

@@ -51,17 +51,17 @@ def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat(host, path), 256)
 
 
-def _host_suffixes(host: Column) -> Column:
+def _host_suffixes(host: Column, most_labels: int) -> Column:
     labels = F.split(host, r"\.", -1)
     return F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
 
 
-def _path_prefixes(path: Column, tail_lengths: Iterable[int]) -> Column:
-    """Every folder of the path, and with it as many characters more as rules have there."""
-    folders = F.split(path, "/", -1)
+def _path_prefixes(path: Column, tail_lengths: Iterable[int], depth: int) -> Column:
+    """The path's folders down to ``depth``, and with each as many characters more as rules have there."""
+    folders = F.split(path, "/", depth + 1)
     ends = F.transform(
         F.sequence(F.lit(0), F.size(folders) - 1),
         lambda i: F.length(F.array_join(F.slice(folders, 1, i), "/")) + F.when(i > 0, 1).otherwise(0),
@@ -91,11 +91,17 @@ def judge_urls(urls: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) -> D
             ).alias("fit"),
         )
     )
+    # No rule can fit a longer host suffix or a deeper folder than the rules themselves have.
     tail = F.length(F.regexp_extract("fit.rule", r"(?s)([^/]*)$", 1))
-    tail_lengths = [r[0] for r in rules.where("instr(fit.rule, '/') > 0").select(tail).distinct().collect()]
+    labels = F.size(F.split(F.substring_index("fit.rule", "/", 1), r"\.", -1))
+    shape = rules.agg(
+        F.collect_set(F.when(F.contains("fit.rule", F.lit("/")), tail)).alias("tails"),
+        F.coalesce(F.max(labels), F.lit(1)).alias("labels"),
+        F.coalesce(F.max(F.size(F.split("fit.rule", "/", -1)) - 1), F.lit(0)).alias("depth"),
+    ).first()
     targets = urls.select("host", "path").distinct()
-    expressions = targets.select("host", "path", F.explode(_host_suffixes(F.col("host"))).alias("suffix")).select(
-        "host", "path", "suffix", F.explode(_path_prefixes(F.col("path"), tail_lengths)).alias("prefix")
+    expressions = targets.select("host", "path", F.explode(_host_suffixes(F.col("host"), shape.labels)).alias("suffix")).select(
+        "host", "path", "suffix", F.explode(_path_prefixes(F.col("path"), shape.tails, shape.depth)).alias("prefix")
     )
     expressions = expressions.select("host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("full"))
     fits = expressions.join(

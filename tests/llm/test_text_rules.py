@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from scorewright.llm import char_tagger, decontamination, licences, line_quality, personal_data, secrets
+from scorewright.workspace import table_dir
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -311,3 +312,26 @@ def test_related_licences_are_told_apart(spark):
     found = {r.doc_id: r.licences for r in licences.find_licences(table, *licences.train_classifier(table)).collect()}
     assert [found[i] for i in range(len(cases))] == list(cases.values())
     assert not any(found[100 + i] for i in range(60))
+
+
+def test_second_run_scans_nothing_and_agrees(spark, scratch_dir):
+    # Invented texts with an invented key and password.
+    odd = [(i, text) for i, text in ODD_TEXTS if i is not None]
+    texts = [*odd, (6, f"see AKIA{'Q7' * 8} there"), (7, "password = invented-1234"), (8, "password = invented-1234")]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    first = sorted(secrets.document_secrets(spark, scratch_dir).collect())
+    assert sum(r.n_access for r in first) == 1 and sum(r.n_assign for r in first) == 2
+    ledger = spark.read.option("recursiveFileLookup", "true").parquet(table_dir(spark, "tables", "secret_ledger"))
+    before = ledger.count()
+    assert sorted(secrets.document_secrets(spark, scratch_dir).collect()) == first
+    ledger = spark.read.option("recursiveFileLookup", "true").parquet(table_dir(spark, "tables", "secret_ledger"))
+    assert ledger.count() == before > 0
+
+
+def test_due_texts_are_found_without_broadcast(spark, monkeypatch):
+    table = documents(spark, [*ODD_TEXTS, (9, "token: invented-5678")])
+    nothing = spark.createDataFrame([], secrets.LEDGER_SCHEMA)
+    small = sorted(r.blob for r in secrets.scan_unseen(table, nothing).collect())
+    monkeypatch.setattr(secrets, "fits_broadcast", lambda due: False)
+    assert sorted(r.blob for r in secrets.scan_unseen(table, nothing).collect()) == small
+    assert len(small) == 6  # null and empty texts share one address, and equal texts do

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scorewright.llm import packing, page_language, token_records, url_filter
@@ -97,3 +99,43 @@ def test_host_and_markup_settle_pages_without_text(spark):
     got = {r["page_id"]: r["language"] for r in page_language.identify(
         spark.createDataFrame(rows, "page_id long, url string, html string"), sample).collect()}
     assert len(got) == 8 and got[9] == "de" and got[10] == "en"
+
+
+def test_rules_of_any_depth_equal_trying_each_rule(spark):
+    rules = [("com", "", "block"), ("a.com", "/x", "allow"), ("a.com", "/x/y/z", "block"), ("b.a.com", "/x/", "allow")]
+    rules += [("", "/x", "block"), ("a.com", "/x/y/", "allow"), ("a.com", None, "block")]
+    hosts = ["com", "a.com", "b.a.com", "c.b.a.com", "xa.com", "com.org", "", "a.com."]
+    paths = ["", "/", "/x", "/xy", "/x/", "/x/y", "/x/y/", "/x/y/z", "/x/y/zz/u", "/x//y", "x/y"]
+    table = spark.createDataFrame([(h, p) for h in hosts for p in paths], "host string, path string")
+    got = url_filter.judge_urls(table, spark.createDataFrame(rules, url_filter.RULE_SCHEMA)).collect()
+    assert len(got) == len(hosts) * len(paths)
+    for row in got:
+        fits = [
+            (len(h + p), len(h), verdict, h + p)
+            for h, p, verdict in rules
+            if p is not None and (row.host == h or row.host.endswith("." + h)) and row.path.startswith(p)
+        ]
+        assert (row.rule, row.verdict) == (max(fits)[3:1:-1] if fits else (None, "allow")), row
+
+
+def test_very_long_addresses_and_pages_take_linear_time(spark):
+    # Each would take minutes if a part of it were read again for every folder or mark.
+    rules = spark.createDataFrame(url_filter.DEFAULT_RULES, url_filter.RULE_SCHEMA)
+    long = spark.createDataFrame([("a." * 250_000 + "net", "/es/" + "a/" * 250_000)], "host string, path string")
+    begin = time.monotonic()
+    assert url_filter.judge_urls(long, rules).first()["rule"] == "net/es/"
+    for part in ("<", "<a ", "<html ", "<!-", "<script"):
+        assert len(page_language.visible_text(part * 200_000)) <= 600_001
+    page = spark.createDataFrame([("<html " * 150_000,)], "html string")
+    assert page.select(F.regexp_extract("html", page_language.DECLARED, 1)).first()[0] == ""
+    assert time.monotonic() - begin < 30
+
+
+def test_language_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(page_language, "TRAINING_LANGUAGES", 2)
+    monkeypatch.setattr(page_language, "TRAINING_CHARS", 10)
+    rows = [(i, f"{i} " * 50, lang) for i, lang in enumerate(["de"] * 5 + ["fr"] * 4 + ["xx", None])] + [(0, None, "de")]
+    sample = page_language.language_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 3)
+    assert sorted(lang for lang, _ in sample) == ["de"] * 3 + ["fr"] * 3
+    assert all(len(text) == 10 for _, text in sample)
+    assert page_language.language_sample(spark.createDataFrame([], "doc_id long, text string, lang string")) == []
