@@ -139,8 +139,10 @@ def validate(requests: DataFrame) -> DataFrame:
     ``transactions`` is an array of typed element structs for valid requests
     and null otherwise; ``body`` is kept only for rejected requests. Each
     element's fields are looked up once; the checks and the typed values are
-    derived from that lookup.
+    derived from that lookup. Of a key that an object repeats, the last value
+    counts; the session is set to parse such objects, which Spark refuses by default.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # A lenient parser stops at the end of the first value. With the body as the first of
     # two list elements, text behind it breaks the list or comes before the end mark,
     # which is the body's own hash and so cannot stand in the body.

@@ -74,6 +74,9 @@ CASES = [
     ("impossible-date", body(element(TransactionStartTime="2026-02-31T10:00:00Z")), "bad_time", 1),
     ("precedence", body(element(ChannelId=None), without("Amount"), element(Amount="x")), "missing_field", 3),
     ("extra-field", body(element(Extra="ignored")), None, 1),
+    ("repeated-extra", body(element(Extra=1)).replace('"Extra": 1', '"Extra": 1, "Extra": "x"'), None, 1),
+    ("repeated-behind", body(element())[:-1] + ', "Extra": 1, "Extra": 2}', None, 1),
+    ("repeated-field", body(element()).replace('"ChannelId": 2', '"ChannelId": 2, "ChannelId": null'), "null_field", 1),
     ("not-object", body(5), "missing_field", 1),
 ]
 
