@@ -88,8 +88,10 @@ def one_per_request(scored: DataFrame, keys: list[str], values: list[str]) -> Da
 
 
 def _fields(e: Column) -> Column:
-    """Each of the 16 fields of one element as a variant (null when absent), looked up once."""
-    return F.struct(*[F.variant_get(e, f"$.{name}", "variant").alias(name) for name, _, _ in REQUEST_FIELDS])
+    """Each of the 16 fields of one element as a variant (null when absent), and its parsed time, looked up once."""
+    when_time = parse_event_time(F.try_variant_get(e, "$.TransactionStartTime", "string"))
+    fields = [F.variant_get(e, f"$.{name}", "variant").alias(name) for name, _, _ in REQUEST_FIELDS]
+    return F.struct(*fields, when_time.alias("when_time"))
 
 
 def _type_ok(v: Column, kind: str) -> Column:
@@ -111,7 +113,7 @@ def _checked_element(f: Column) -> Column:
         missing = missing | v.isNull()
         nulls = nulls | F.is_variant_null(v)
         bad_type = bad_type | ~_type_ok(v, kind)
-    when_time = parse_event_time(F.try_variant_get(f.getField("TransactionStartTime"), "$", "string"))
+    when_time = f.getField("when_time")
     code = (
         F.when(missing, F.lit(_CODE["missing_field"]))
         .when(nulls, F.lit(_CODE["null_field"]))
@@ -148,8 +150,10 @@ def validate(requests: DataFrame) -> DataFrame:
     # which is the body's own hash and so cannot stand in the body.
     mark = F.xxhash64("body").cast("string")
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
-    alone = F.try_variant_get(listed, "$[1]", "string") == mark
-    parsed = requests.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
+    alone = F.try_variant_get("_listed", "$[1]", "string") == mark
+    parsed = requests.withColumn("_listed", listed).withColumn(
+        "_v", F.when(alone, F.try_variant_get("_listed", "$[0]", "variant"))
+    )
     elements = F.try_variant_get(F.col("_v"), "$.transactions", "array<variant>")
     checked = F.transform(F.transform(elements, _fields), _checked_element)
     with_elems = parsed.withColumn("_c", checked)
@@ -175,10 +179,15 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
-def flatten(valid: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """One typed row per element of each valid request, with its list position."""
-    exploded = valid.select(*keep, F.posexplode("transactions").alias("position", "t"))
-    return exploded.select(
+def flatten(checked: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """One typed row per element of each valid request, with its list position.
+
+    Rejected requests have no ``transactions``, so they give no rows. They are
+    dropped by their missing position: Spark would move a filter on ``valid``, or
+    on the list, below the validation and so parse and check every body again for it.
+    """
+    exploded = checked.select(*keep, F.posexplode_outer("transactions").alias("position", "t"))
+    return exploded.where(F.col("position").isNotNull()).select(
         *keep,
         F.col("position").cast("int").alias("position"),
         *[F.col(f"t.{column}").alias(column) for _, column, _ in REQUEST_FIELDS],

@@ -74,3 +74,8 @@ def test_scores_do_not_depend_on_partitioning(spark, mid_dir):
     right = {r.customer_id: (r.risk_probability, r.credit_score) for r in b.collect()}
     assert left.keys() == right.keys()
     assert all(abs(left[k][0] - right[k][0]) < 1e-9 and left[k][1] == right[k][1] for k in left)
+
+
+def test_request_bodies_are_parsed_once(spark, small_dir):
+    plan = request_jobs.flatten_requests(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson(") == 1

@@ -141,7 +141,8 @@ def test_retried_copies_score_once(spark, request_table, mid_dir):
     state = load_frozen_state(spark, mid_dir, weights=True)
     scored = request_jobs.score_checked(requests.validate(requests.with_copy_id(request_table)), state)
     pairs = [(r.request_id, r.customer_id) for r in scored.collect()]
-    assert sorted(pairs) == sorted([("ok", "CU1"), ("ok", "CU2"), ("extra-field", "CU1")])
+    once = ["extra-field", "repeated-extra", "repeated-behind"]
+    assert sorted(pairs) == sorted([("ok", "CU1"), ("ok", "CU2"), *((request, "CU1") for request in once)])
     quarantined = requests.quarantine(requests.validate(requests.with_copy_id(request_table)))
     assert quarantined.count() == sum(1 for _, _, reason, _ in CASES if reason)
 
