@@ -1,12 +1,12 @@
 """Licence scanning with a trained paragraph classifier.
 
-Every paragraph (line) of a text is turned into hashed word and word-pair
-counts, and a multinomial logistic regression names its licence family or
+Of every paragraph (line) of a text the words and word pairs that notices have
+are taken, and a multinomial logistic regression names its licence family or
 ``unknown``. A family counts only above a probability that is calibrated on
 held-out ordinary paragraphs, and only if the paragraph holds most words of one
 of the family's notices. The model is trained on the notices below and on
-ordinary paragraphs from a bounded sample of the texts. All steps are DataFrame
-and MLlib operations.
+all ordinary paragraphs of the texts. All steps are DataFrame and MLlib
+operations.
 
 Notices are often wrapped, so neighbouring lines without a blank line between
 them are also read as one. These must hold most word pairs of a notice as well,
@@ -21,9 +21,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,13 +130,12 @@ NOTICES = {
 FAMILIES = tuple(NOTICES)
 UNKNOWN = len(FAMILIES)  # the class of ordinary paragraphs
 
-FEATURES = 1 << 14
-# Ordinary paragraphs come from at most this many documents; every fifth is held out.
-SAMPLED_DOCUMENTS = 200
 # At most this share of held-out ordinary paragraphs may pass for a licence.
 FALSE_SHARE = 0.001
 # Lowest probability of a family, whatever the calibration says.
 LEAST_PROBABILITY = 0.5
+# The calibrated probability is rounded up to a multiple of one over this.
+CHANCE_STEPS = 10_000
 # Share of a notice's words that a paragraph must hold.
 NOTICE_SHARE = 0.8
 # Share of a notice's word pairs that joined lines must hold.
@@ -233,43 +232,84 @@ def _count_notices(found: Column) -> Column:
     return F.aggregate(F.array_sort(found), none, add, lambda seen: seen["n"] + (~seen["single"]).cast("long"))
 
 
-def train_classifier(documents: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> tuple[PipelineModel, float]:
-    """The fitted classifier and the least probability at which a family counts."""
-    spark = documents.sparkSession
-    ids = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled)
-    some = documents.join(F.broadcast(ids.distinct()), "doc_id")  # at most ``sampled`` ids
-    ordinary = (
-        paragraphs(some)
-        .where("paragraph is not null")
-        .distinct()
-        .withColumn("words", F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"))
+def _vocabulary() -> list[str]:
+    """Every word and word pair of the notices."""
+    texts = [_words(notice) for notices in NOTICES.values() for notice in notices]
+    return sorted({w for words in texts for w in words} | {f"{a} {b}" for words in texts for a, b in zip(words, words[1:])})
+
+
+def _term_stages() -> list[Transformer]:
+    """From ``paragraph`` to its ``words``, ``pairs`` and, as ``features``, which notice terms it has."""
+    counter = CountVectorizerModel.from_vocabulary(_vocabulary(), inputCol="terms", outputCol="features")
+    return [
+        RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        counter.setBinary(True),
+    ]
+
+
+def _ordinary_terms(documents: DataFrame, terms: PipelineModel) -> DataFrame:
+    """``features`` of all different paragraphs that hold no notice, with how many train and are held out.
+
+    Most paragraphs share their few notice terms with many others, so this is
+    far smaller than the texts, which are not shuffled.
+    """
+    lines = terms.transform(paragraphs(documents).where("paragraph is not null"))
+    own = F.array(*map(F.lit, sorted({w for term in _vocabulary() for w in term.split()})))
+    digest = F.xxhash64("paragraph").alias("digest")
+    different = lines.select("features", F.array_sort(F.array_intersect("words", own)).alias("words"), digest).distinct()
+    held_out = F.pmod("digest", F.lit(5)) == 0
+    counted = different.groupBy("features", "words").agg(
+        F.count_if(~held_out).alias("n_train"), F.count_if(held_out).alias("n_held_out")
     )
-    for family in FAMILIES:
-        ordinary = ordinary.where(~_holds_family(F.col("words"), family))
-    ordinary = ordinary.select("paragraph", F.lit(float(UNKNOWN)).alias("label")).cache()
-    held_out = F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0
+    # Counts are set to zero, as Spark would move a filter on ``words`` down to every line.
+    notice = reduce(lambda a, b: a | b, (_holds_family(F.col("words"), family) for family in FAMILIES))
+    return counted.select("features", *(F.when(notice, 0).otherwise(F.col(n)).alias(n) for n in ("n_train", "n_held_out")))
+
+
+def _least_probability(chances: DataFrame) -> float:
+    """The least probability that at most ``FALSE_SHARE`` of the held-out paragraphs exceed."""
+    steps = F.ceil(F.col("chance") * CHANCE_STEPS).cast("int")
+    above = F.when(F.col("chance") > LEAST_PROBABILITY, steps).otherwise(0)
+    counts = {r.step: r.n for r in chances.groupBy(above.alias("step")).agg(F.sum("n_held_out").alias("n")).collect()}
+    allowed = FALSE_SHARE * sum(counts.values())
+    for step in sorted(counts, reverse=True):
+        allowed -= counts[step]
+        if allowed < 0:
+            return max(LEAST_PROBABILITY, step / CHANCE_STEPS)
+    return LEAST_PROBABILITY
+
+
+def train_classifier(documents: DataFrame) -> tuple[PipelineModel, float]:
+    """The fitted classifier and the least probability at which a family counts.
+
+    Every paragraph of the texts takes part: four fifths train the model, the
+    others set the probability. All notices together weigh as much as all
+    ordinary paragraphs, however many there are.
+    """
+    spark = documents.sparkSession
+    terms = PipelineModel(stages=_term_stages())
+    ordinary = _ordinary_terms(documents, terms).persist()
     notices = [
         F.struct(F.lit(notice).alias("paragraph"), F.lit(float(k)).alias("label"))
         for k, family in enumerate(FAMILIES)
         for notice in NOTICES[family]
     ]
-    known = spark.range(1).select(F.inline(F.array(*notices)))
-    rows = known.withColumn("weight", F.lit(20.0)).unionByName(
-        ordinary.where(~held_out).withColumn("weight", F.lit(1.0))
+    known = terms.transform(spark.range(1).select(F.inline(F.array(*notices)))).select("features", "label")
+    n_train = ordinary.agg(F.sum("n_train")).first()[0] or 0
+    # Weights are scaled to a mean near one a notice, as regularization is relative to them.
+    share = len(notices) / max(n_train, 1)
+    rows = known.withColumn("weight", F.lit(1.0)).unionByName(
+        ordinary.where("n_train > 0").select(
+            "features", F.lit(float(UNKNOWN)).alias("label"), (F.col("n_train") * share).alias("weight")
+        )
     )
-    model = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=FEATURES),
-            LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, family="multinomial"),
-        ]
-    ).fit(rows.coalesce(1))  # a bounded sample
-    false = model.transform(ordinary.where(held_out)).select(_best_family()[0].alias("chance"))
-    chance = false.agg(F.percentile("chance", F.lit(1 - FALSE_SHARE))).first()[0]
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, family="multinomial").fit(rows)
+    held_out = regression.transform(ordinary.where("n_held_out > 0"))
+    least = _least_probability(held_out.select(_best_family()[0].alias("chance"), "n_held_out"))
     ordinary.unpersist()
-    return model, max(LEAST_PROBABILITY, chance or 0.0)
+    return PipelineModel(stages=[*terms.stages, regression]), least
 
 
 def _best_family() -> tuple[Column, Column]:

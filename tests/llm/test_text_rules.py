@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from scorewright.llm import char_tagger, decontamination, licences, line_quality, personal_data, secrets
@@ -314,6 +315,15 @@ def test_related_licences_are_told_apart(spark):
     assert not any(found[100 + i] for i in range(60))
 
 
+def test_every_text_takes_part_in_training(spark):
+    """Far more texts than notices; each has one line of its own, so leaving any out changes the counts."""
+    texts = [(i, f"{prose(i % 7)}\nIts number {i} is free of charge") for i in range(1000)]
+    terms = PipelineModel(stages=licences._term_stages())
+    counts = licences._ordinary_terms(documents(spark, texts), terms).agg(F.sum(F.expr("n_train + n_held_out"))).first()
+    lines = {line for _, text in texts for line in text.split("\n") if line.strip()}
+    assert counts[0] == len(lines) > 1000
+
+
 def test_second_run_scans_nothing_and_agrees(spark, scratch_dir):
     # Invented texts with an invented key and password.
     odd = [(i, text) for i, text in ODD_TEXTS if i is not None]
