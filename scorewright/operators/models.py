@@ -26,7 +26,8 @@ from scorewright.sources.schemas import MODEL_FEATURES
 
 LABEL = "label"
 FEATURES = "features"
-ROWS_PER_PARTITION = 200_000
+# Small enough for a few hundred thousand customers to keep a cluster's cores busy in every step of a fit.
+ROWS_PER_PARTITION = 25_000
 
 # Candidate grids, in listed order: logistic (penalty, C) and forest (trees, depth).
 LOGISTIC_GRID = [("l1", 0.1), ("l1", 1.0), ("l1", 10.0), ("l2", 0.1), ("l2", 1.0), ("l2", 10.0)]

@@ -21,7 +21,7 @@ from scorewright.sources.state import Center
 from scorewright.workspace import write_and_read
 
 # Rows per partition when pinning the fitting input (makes fits repeatable).
-FIT_ROWS_PER_PARTITION = 250_000
+FIT_ROWS_PER_PARTITION = 50_000
 # Single moves that one pass over the points collects; later passes find the rest.
 MOVES_PER_PASS = 1_000
 # A move must lower the total squared distance by more than this.

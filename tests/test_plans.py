@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from scorewright.operators import models
 from scorewright.plans import customer_jobs, profile_jobs, request_jobs, scoring_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -79,3 +80,8 @@ def test_scores_do_not_depend_on_partitioning(spark, mid_dir):
 def test_request_bodies_are_parsed_once(spark, small_dir):
     plan = request_jobs.flatten_requests(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson(") == 1
+
+
+def test_training_rows_are_dealt_to_many_tasks(spark):
+    rows = spark.range(100_000).withColumnRenamed("id", "customer_id")
+    assert models.pinned(rows, "customer_id", 100_000).rdd.getNumPartitions() == 4
