@@ -28,6 +28,8 @@ LABEL = "label"
 FEATURES = "features"
 # Small enough for a few hundred thousand customers to keep a cluster's cores busy in every step of a fit.
 ROWS_PER_PARTITION = 25_000
+# A logistic fit takes hundreds of short passes, whose cost is mostly that of starting tasks.
+LOGISTIC_ROWS_PER_PARTITION = 250_000
 
 # Candidate grids, in listed order: logistic (penalty, C) and forest (trees, depth).
 LOGISTIC_GRID = [("l1", 0.1), ("l1", 1.0), ("l1", 10.0), ("l2", 0.1), ("l2", 1.0), ("l2", 10.0)]
@@ -39,6 +41,19 @@ def pinned(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
+def for_short_passes(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` in no more partitions than a logistic fit needs, and its number of rows.
+
+    Rows are dealt and sorted by their content, so the same rows give the same fit.
+    """
+    rows = df.count()
+    parts = max(1, math.ceil(rows / LOGISTIC_ROWS_PER_PARTITION))
+    if df.rdd.getNumPartitions() <= parts:
+        return df, rows
+    content = F.xxhash64(*df.columns)
+    return df.repartition(parts, content).sortWithinPartitions(content), rows
+
+
 def prepared(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn(LABEL, F.col(label).cast("double"))
 
@@ -69,7 +84,8 @@ class PenalizedLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol):
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame):
-        n = dataset.count()
+        columns = [self.getOrDefault(self.featuresCol), self.getOrDefault(self.labelCol)]
+        dataset, n = for_short_passes(dataset.select(*columns))
         c = self.getOrDefault(self.C)
         l1 = self.getOrDefault(self.penalty) == "l1"
         lr = LogisticRegression(

@@ -85,3 +85,10 @@ def test_request_bodies_are_parsed_once(spark, small_dir):
 def test_training_rows_are_dealt_to_many_tasks(spark):
     rows = spark.range(100_000).withColumnRenamed("id", "customer_id")
     assert models.pinned(rows, "customer_id", 100_000).rdd.getNumPartitions() == 4
+
+
+def test_logistic_fits_pass_over_few_partitions(spark):
+    rows = spark.range(100_000).withColumnRenamed("id", "customer_id")
+    fitted_on, n = models.for_short_passes(models.pinned(rows, "customer_id", 100_000))
+    assert fitted_on.rdd.getNumPartitions() == 1
+    assert n == fitted_on.distinct().count() == 100_000
