@@ -24,12 +24,14 @@ def customer_rollup(
     keys: Sequence[str] = (KEY,),
     order_col: str = "row_seq",
     keep: Sequence[str] | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key group of clean rows.
 
     ``kept`` is the row with the highest ``order_col`` (the last landed, not
     the latest in time), with the columns ``keep`` or else all; only these are
-    read and shuffled. ``latest_micros`` is the latest event instant.
+    read and shuffled. ``latest_micros`` is the latest event instant. ``extra``
+    are further aggregates to take in the same pass.
     """
     keys = list(keys)
     kept_cols = [c for c in clean.columns if c not in keys and (keep is None or c in keep)]
@@ -42,6 +44,7 @@ def customer_rollup(
         F.sum(amount).alias("total_amount"),
         F.avg(amount).alias("average_amount"),
         F.coalesce(F.stddev_samp(amount), F.lit(0.0)).alias("std_amount"),
+        *extra,
     )
 
 

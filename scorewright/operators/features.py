@@ -31,10 +31,13 @@ KEPT_COLUMNS = (*CATEGORICAL_FEATURES, "amount", "value", "country_code", "fraud
 
 
 def feature_rollup(
-    clean: DataFrame, keys: Sequence[str] = (customers.KEY,), order_col: str = "row_seq"
+    clean: DataFrame,
+    keys: Sequence[str] = (customers.KEY,),
+    order_col: str = "row_seq",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """The customer rollup with just the columns that :func:`engineered_rows` needs."""
-    return customers.customer_rollup(clean, keys, order_col, (*KEPT_COLUMNS, order_col))
+    """The customer rollup with just the columns that :func:`engineered_rows` needs, and ``extra`` aggregates."""
+    return customers.customer_rollup(clean, keys, order_col, (*KEPT_COLUMNS, order_col), extra)
 
 
 def engineered_rows(

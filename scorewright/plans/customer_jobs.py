@@ -185,12 +185,17 @@ def rfm_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineered_customers(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, int]:
-    """Unscaled engineered customer rows, written under ``out``, and the snapshot."""
-    clean = clean_feed(spark, data_dir)
-    snap_row = clean.agg(F.max(F.unix_micros("transaction_start_time")).alias("m")).first()
-    snapshot = int(snap_row.m) + times.MICROS_PER_DAY
-    rows = engineered_rows(feature_rollup(clean), F.lit(snapshot), [KEY])
-    return workspace.write_and_read(rows, f"{out}/engineered"), snapshot
+    """Unscaled engineered customer rows and the snapshot, from a rollup written under ``out``.
+
+    The feed is read once: the rollup also gives the snapshot and, per customer,
+    when the last line landed and a digest of all lines.
+    """
+    digest = F.sum(F.xxhash64("row_seq", KEY, "amount", "transaction_start_time").cast("decimal(38,0)"))
+    landed = [F.max("loaded_at").alias("last_landed"), digest.alias("digest")]
+    rollup = feature_rollup(clean_feed(spark, data_dir), extra=landed)
+    rollup = workspace.write_and_read(rollup, f"{out}/rollup")
+    snapshot = int(rollup.agg(F.max("latest_micros")).first()[0]) + times.MICROS_PER_DAY
+    return engineered_rows(rollup, F.lit(snapshot), [KEY]), snapshot
 
 
 CUSTOMER_FEATURE_COLUMNS = [

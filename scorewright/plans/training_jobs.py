@@ -147,16 +147,18 @@ def registry(spark: SparkSession, data_dir: str, model: str = MODEL_NAME) -> Mod
     return ModelRegistry(spark, workspace.table_dir(spark, "models", feed, model))
 
 
-def data_trained_on(clean: DataFrame) -> str:
+def data_trained_on(rollup: DataFrame) -> str:
     """Which clean lines a model was trained on: how many, the last to land, and a digest of all."""
-    digest = F.sum(F.xxhash64("row_seq", KEY, "amount", "transaction_start_time").cast("decimal(38,0)"))
-    row = clean.agg(F.count(F.lit(1)), F.max("loaded_at").cast("string"), digest).first()
+    row = rollup.agg(F.sum("frequency"), F.max("last_landed").cast("string"), F.sum("digest")).first()
     return f"{row[0]} lines landed by {row[1]}, digest {row[2]}"
 
 
 def record_runs(spark: SparkSession, data_dir: str, runs: list[tuple[str, str, object]], test: DataFrame, out: str) -> DataFrame:
-    """Evaluate each (model, params, fitted) on the holdout, record it and register the good ones."""
-    trained_on = data_trained_on(clean_feed(spark, data_dir))
+    """Evaluate each (model, params, fitted) on the holdout, record it and register the good ones.
+
+    ``out`` is the folder that the models' features were fitted in.
+    """
+    trained_on = data_trained_on(spark.read.parquet(f"{out}/rollup"))
     rows = []
     for name, params, fitted in runs:
         path = f"{out}/models/{uuid.uuid4().hex}"

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from scorewright.operators import sampling
-from scorewright.plans import scoring_jobs, training_jobs
+from scorewright.plans import customer_jobs, scoring_jobs, training_jobs
+from tests.rows import feed, feed_row
 
 
 def test_split_sizes_are_exact_per_class(spark, mid_dir):
@@ -93,3 +94,16 @@ def test_scoring_with_the_registered_model(spark, small_dir):
     assert scored.where("risk_probability < 0 OR risk_probability > 1").count() == 0
     assert scored.where("credit_score < 300 OR credit_score > 850").count() == 0
     assert scored.select("model_version").distinct().count() == 1
+
+
+def test_training_data_is_described_by_the_rollup_it_was_fitted_on(spark, scratch_dir):
+    times = ["2024-01-01T00:00:00Z", "2024-01-03 10:00:00+02:00", "2024-01-02T00:00:00", "not a time"]
+    rows = [feed_row(i, f"CU{i % 2}", t, 10.0 * i) for i, t in enumerate(times)]
+    feed(spark, [*rows, rows[0]]).write.parquet(f"{scratch_dir}/raw_transactions.parquet")
+    clean = customer_jobs.clean_feed(spark, scratch_dir)
+    digest = sum(r[0] for r in clean.select(F.xxhash64("row_seq", "customer_id", "amount", "transaction_start_time")).collect())
+    customers, snapshot = customer_jobs.engineered_customers(spark, scratch_dir, f"{scratch_dir}/out")
+    assert customers.count() == 2
+    assert snapshot == 1_704_355_200_000_000  # 2024-01-04T08:00:00Z
+    trained_on = training_jobs.data_trained_on(spark.read.parquet(f"{scratch_dir}/out/rollup"))
+    assert trained_on == f"4 lines landed by 2024-02-01 00:00:00, digest {digest}"
