@@ -27,7 +27,8 @@ WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 def parse_event_time(text: Column) -> Column:
     """ISO 8601 text to a timestamp instant; null when missing or unparseable."""
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    # Most texts end in Z, which is much cheaper to see than to match.
+    zoned = F.when(text.endswith("Z") | text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_8601), zoned.try_cast("timestamp"))
 
 
