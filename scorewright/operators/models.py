@@ -9,8 +9,9 @@ imputed with training means inside the pipeline.
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
-from pyspark import keyword_only
+from pyspark import inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,7 +19,6 @@ from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ ROWS_PER_PARTITION = 25_000
 # A logistic fit takes hundreds of short passes, whose cost is mostly that of starting tasks.
 LOGISTIC_ROWS_PER_PARTITION = 250_000
 
+FOLDS = 3
 # Candidate grids, in listed order: logistic (penalty, C) and forest (trees, depth).
 LOGISTIC_GRID = [("l1", 0.1), ("l1", 1.0), ("l1", 10.0), ("l2", 0.1), ("l2", 1.0), ("l2", 10.0)]
 FOREST_GRID = [(50, 5), (50, 10), (100, 5), (100, 10)]
@@ -128,11 +129,42 @@ def exact_auc_evaluator() -> BinaryClassificationEvaluator:
     )
 
 
+def fold_aucs(data: DataFrame, est: Estimator, grid: list[dict], fold_col: str, at_once: int) -> list[list[float]]:
+    """AUC of every candidate of ``grid`` (rows) on every fold (columns), fitted on the other folds.
+
+    Folds do not wait for each other: ``at_once`` fits run side by side, whatever their fold.
+    """
+    columns = [FEATURES, LABEL]
+    held_out, others = [], []
+    for fold in range(FOLDS):
+        held_out.append(data.where(F.col(fold_col) == fold).select(*columns).cache())
+        rest = data.where(F.col(fold_col) != fold).select(*columns)
+        if isinstance(est, PenalizedLogisticRegression):
+            # Dealt once here, so that no candidate's fit has to do it again.
+            rest, _ = for_short_passes(rest)
+        others.append(rest.cache())
+    evaluator = exact_auc_evaluator()
+
+    @inheritable_thread_target(data.sparkSession)
+    def auc(job: tuple[int, dict]) -> float:
+        fold, params = job
+        return evaluator.evaluate(est.fit(others[fold], params).transform(held_out[fold]))
+
+    try:
+        with ThreadPool(at_once) as pool:
+            found = pool.map(auc, [(fold, params) for fold in range(FOLDS) for params in grid], chunksize=1)
+    finally:
+        for part in (*held_out, *others):
+            part.unpersist()
+    return [found[i :: len(grid)] for i in range(len(grid))]
+
+
 def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parallelism: int | None = None):
     """Mean 3-fold AUC per candidate of one family; returns (rows, best refit model).
 
-    Candidates are fitted concurrently, by default as many at once as there
-    are candidates or cluster cores, whichever is fewer.
+    ``parallelism`` fits run at once. By default these are all logistic fits, as
+    their short passes leave most cores idle, and as many forests as there are
+    candidates or cluster cores, whichever is fewer.
     """
     features = Pipeline(stages=feature_stages()).fit(train)
     data = features.transform(train)
@@ -140,23 +172,14 @@ def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parall
         est = PenalizedLogisticRegression()
         grid = [{est.penalty: p, est.C: c} for p, c in LOGISTIC_GRID]
         names = [f"penalty={p},C={c:g}" for p, c in LOGISTIC_GRID]
+        at_once = FOLDS * len(grid)
     else:
         est = forest()
         grid = [{est.numTrees: t, est.maxDepth: d} for t, d in FOREST_GRID]
         names = [f"trees={t},depth={d}" for t, d in FOREST_GRID]
-    if parallelism is None:
-        parallelism = max(1, min(len(grid), train.sparkSession.sparkContext.defaultParallelism))
-    cv = CrossValidator(
-        estimator=est,
-        estimatorParamMaps=grid,
-        evaluator=exact_auc_evaluator(),
-        foldCol=fold_col,
-        numFolds=3,
-        parallelism=parallelism,
-        seed=42,
-    )
-    model = cv.fit(data)
-    metrics = list(model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [(family, names[i], float(metrics[i]), i == best) for i in range(len(metrics))]
-    return rows, PipelineModel(stages=[*features.stages, model.bestModel]), grid[best]
+        at_once = max(1, min(len(grid), train.sparkSession.sparkContext.defaultParallelism))
+    aucs = fold_aucs(data, est, grid, fold_col, parallelism or at_once)
+    means = [sum(of_folds) / FOLDS for of_folds in aucs]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    rows = [(family, names[i], float(means[i]), i == best) for i in range(len(means))]
+    return rows, PipelineModel(stages=[*features.stages, est.fit(data, grid[best])]), grid[best]

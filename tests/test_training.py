@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import threading
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from scorewright.operators import sampling
+from scorewright.operators import models, sampling
 from scorewright.plans import customer_jobs, scoring_jobs, training_jobs
+from scorewright.sources.schemas import MODEL_FEATURES
 from tests.rows import feed, feed_row
 
 
@@ -41,6 +45,23 @@ def test_folds_are_balanced(spark, mid_dir):
     assert folds.count() == split.where("split = 'train'").count()
 
 
+def test_logistic_fits_of_all_folds_run_side_by_side(spark, monkeypatch):
+    fits = 3 * len(models.LOGISTIC_GRID)
+    together, calls = threading.Barrier(fits), itertools.count()
+
+    def fit(self, dataset):
+        if next(calls) < fits:
+            together.wait(timeout=60)
+        return LogisticRegression(maxIter=10).fit(dataset)
+
+    monkeypatch.setattr(models.PenalizedLogisticRegression, "_fit", fit)
+    n = F.col("id")
+    values = [(n % (i + 2)).cast("double").alias(c) for i, c in enumerate(MODEL_FEATURES)]
+    rows = spark.range(60).select(*values, (n % 2).cast("double").alias("label"), (n % 3).cast("int").alias("fold"))
+    found, _, _ = models.cross_validate(rows, "logistic_regression")
+    assert [r[2] for r in found] == [1.0] * len(models.LOGISTIC_GRID)
+
+
 def _holdout_auc(spark, predictions, mid_dir):
     from scorewright.operators import metrics
 
