@@ -22,6 +22,7 @@ from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.operators import forests
 from scorewright.sources.schemas import MODEL_FEATURES
 
 LABEL = "label"
@@ -129,6 +130,20 @@ def exact_auc_evaluator() -> BinaryClassificationEvaluator:
     )
 
 
+def shared_fits(grid: list[dict]) -> list[list[int]]:
+    """Places in ``grid`` of the candidates that one fit serves, the one to fit first.
+
+    Forests that differ in depth only share the fit of the deepest.
+    """
+    fits: dict[frozenset, list[int]] = {}
+    depth = {}
+    for i, params in enumerate(grid):
+        named = {param.name: value for param, value in params.items()}
+        depth[i] = named.pop("maxDepth", 0)
+        fits.setdefault(frozenset(named.items()), []).append(i)
+    return [sorted(places, key=lambda i: -depth[i]) for places in fits.values()]
+
+
 def fold_aucs(data: DataFrame, est: Estimator, grid: list[dict], fold_col: str, at_once: int) -> list[list[float]]:
     """AUC of every candidate of ``grid`` (rows) on every fold (columns), fitted on the other folds.
 
@@ -146,17 +161,26 @@ def fold_aucs(data: DataFrame, est: Estimator, grid: list[dict], fold_col: str,
     evaluator = exact_auc_evaluator()
 
     @inheritable_thread_target(data.sparkSession)
-    def auc(job: tuple[int, dict]) -> float:
-        fold, params = job
-        return evaluator.evaluate(est.fit(others[fold], params).transform(held_out[fold]))
+    def aucs(job: tuple[int, list[int]]) -> dict[tuple[int, int], float]:
+        fold, (fitted, *shallower) = job
+        model = est.fit(others[fold], grid[fitted])
+        found = {(fitted, fold): evaluator.evaluate(model.transform(held_out[fold]))}
+        if shallower:
+            trees = forests.saved_trees(model, data)
+            reached = model.setLeafCol(forests.LEAVES).transform(held_out[fold])
+            for i in shallower:
+                votes = forests.votes_at_depth(trees, grid[i][est.maxDepth])
+                found[i, fold] = evaluator.evaluate(reached.select(votes.alias("rawPrediction"), LABEL))
+        return found
 
     try:
         with ThreadPool(at_once) as pool:
-            found = pool.map(auc, [(fold, params) for fold in range(FOLDS) for params in grid], chunksize=1)
+            jobs = [(fold, places) for fold in range(FOLDS) for places in shared_fits(grid)]
+            found = {k: auc for part in pool.map(aucs, jobs, chunksize=1) for k, auc in part.items()}
     finally:
         for part in (*held_out, *others):
             part.unpersist()
-    return [found[i :: len(grid)] for i in range(len(grid))]
+    return [[found[i, fold] for fold in range(FOLDS)] for i in range(len(grid))]
 
 
 def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parallelism: int | None = None):
@@ -164,7 +188,7 @@ def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parall
 
     ``parallelism`` fits run at once. By default these are all logistic fits, as
     their short passes leave most cores idle, and as many forests as there are
-    candidates or cluster cores, whichever is fewer.
+    forests to fit or cluster cores, whichever is fewer.
     """
     features = Pipeline(stages=feature_stages()).fit(train)
     data = features.transform(train)
@@ -177,7 +201,7 @@ def cross_validate(train: DataFrame, family: str, fold_col: str = "fold", parall
         est = forest()
         grid = [{est.numTrees: t, est.maxDepth: d} for t, d in FOREST_GRID]
         names = [f"trees={t},depth={d}" for t, d in FOREST_GRID]
-        at_once = max(1, min(len(grid), train.sparkSession.sparkContext.defaultParallelism))
+        at_once = max(1, min(FOLDS * len(shared_fits(grid)), train.sparkSession.sparkContext.defaultParallelism))
     aucs = fold_aucs(data, est, grid, fold_col, parallelism or at_once)
     means = [sum(of_folds) / FOLDS for of_folds in aucs]
     best = max(range(len(means)), key=lambda i: (means[i], -i))

@@ -6,7 +6,8 @@ import itertools
 import math
 import threading
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from scorewright.operators import models, sampling
@@ -62,6 +63,29 @@ def test_logistic_fits_of_all_folds_run_side_by_side(spark, monkeypatch):
     assert [r[2] for r in found] == [1.0] * len(models.LOGISTIC_GRID)
 
 
+def test_forests_of_two_depths_share_a_fit(spark, monkeypatch):
+    n = F.col("id")
+    values = [F.pmod(F.xxhash64(n, F.lit(i)), F.lit(50)).cast("double").alias(c) for i, c in enumerate(MODEL_FEATURES)]
+    rows = spark.range(600).select(*values, F.pmod(F.hash(n), F.lit(3)).alias("fold"))
+    first, second, third = (F.col(c) for c in MODEL_FEATURES[:3])
+    rows = rows.withColumn("label", (first + second * third / 25 > 60).cast("double")).cache()
+    data = Pipeline(stages=models.feature_stages()).fit(rows).transform(rows)
+    alone = []
+    for trees, depth in [(5, 2), (5, 6)]:
+        aucs = []
+        for fold in range(models.FOLDS):
+            model = models.forest(trees, depth).fit(data.where(F.col("fold") != fold))
+            aucs.append(models.exact_auc_evaluator().evaluate(model.transform(data.where(F.col("fold") == fold))))
+        alone.append(sum(aucs) / models.FOLDS)
+    fits, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, df: fits.append(self.getMaxDepth()) or fit(self, df))
+    monkeypatch.setattr(models, "FOREST_GRID", [(5, 2), (5, 6)])
+    found, _, _ = models.cross_validate(rows, "random_forest")
+    assert [r[2] for r in found] == alone
+    assert len(set(alone)) == 2
+    assert fits[:-1] == [6] * models.FOLDS
+
+
 def _holdout_auc(spark, predictions, mid_dir):
     from scorewright.operators import metrics
 
